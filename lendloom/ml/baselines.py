@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 
 from lendloom.columns import APPLICANT, FEATURES, TARGET
 from lendloom.ml.design_matrix import DesignMatrix, DesignMatrixModel
-from lendloom.ml.model import RiskModel, arrange_for_fitting
+from lendloom.ml.model import RiskModel, arranged_for_fitting
 from lendloom.operators.frames import small_frame, with_constants
 from lendloom.operators.sampling import SEED, with_balanced_weights
-from lendloom.runtime import cached
 
 FOREST_TREES = 300
 FOREST_MIN_LEAF_ROWS = 20
@@ -40,9 +39,9 @@ def fit_on_design_matrix(
     row_count = labelled.count()
     vectors = design.transform(with_balanced_weights(labelled, TARGET))
     vectors = vectors.select(APPLICANT, TARGET, "weight", FEATURES)
+    rows = arranged_for_fitting(vectors, row_count, len(design.states))
     learner = learner_for(row_count).setLabelCol(TARGET).setWeightCol("weight")
-    with cached(arrange_for_fitting(vectors, row_count, len(design.states))) as rows:
-        return RiskModel(design, learner.fit(rows))
+    return RiskModel(design, learner.fit(rows))
 
 
 def fit_logistic(labelled: DataFrame) -> RiskModel:

@@ -1,8 +1,8 @@
 """Gradient-boosted trees on cleaned applicants."""
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, fields
 from typing import Any, Self
 
@@ -10,7 +10,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 
 from lendloom.columns import APPLICANT, TARGET
-from lendloom.ml.model import RiskModel, arrange_for_fitting
+from lendloom.ml.model import RiskModel, arranged_for_fitting
 from lendloom.ml.tree_input import FeatureLayout, TreePreprocessor, TreePreprocessorModel
 from lendloom.operators.frames import require_columns
 from lendloom.operators.sampling import SEED, with_balanced_weights
@@ -89,36 +89,36 @@ class PreparedRows:
         return RiskModel(self.preprocessor, learner.fit(rows))
 
 
-@dataclass(frozen=True)
 class TrainingTable:
-    """Labelled rows, engineered and packed once for any number of folds and trials."""
+    """Cleaned, labelled applicants, engineered and packed once for any number of folds and trials.
+
+    The packed ``rows`` are checkpointed. Otherwise each of a fit's many small jobs would ship the
+    plan of the whole wide table to its tasks, and a lost executor would have to run it again.
+    Use the table in a ``with`` block, whose end frees the vectors cached by ``prepare``.
+    """
+
+    def __init__(self, labelled: DataFrame):
+        require_columns(labelled, (APPLICANT, TARGET), "The training table")
+        self.layout = FeatureLayout.of(labelled)
+        packed = self.layout.pack(labelled, keep=(APPLICANT, TARGET))
+        self.rows = arranged_for_fitting(packed, labelled.count(), len(self.layout.names))
+        self._caches = ExitStack()
 
-    layout: FeatureLayout
-    rows: DataFrame
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._caches.close()
 
     def prepare(self, rows: DataFrame, held_out: str = "false") -> PreparedRows:
         """Split ``rows``, which are this table's with columns added, by a condition."""
         train = rows.where(f"NOT ({held_out})")
         preprocessor = TreePreprocessor.fit_packed(self.layout, train)
-        return PreparedRows(
-            preprocessor, preprocessor.encode(train), preprocessor.encode(rows.where(held_out))
-        )
-
-
-@contextmanager
-def training_table(labelled: DataFrame) -> Iterator[TrainingTable]:
-    """Hold cleaned, labelled applicants ready for boosting during a ``with`` block."""
-    require_columns(labelled, (APPLICANT, TARGET), "The training table")
-    row_count = labelled.count()
-    if row_count == 0:
-        raise ValueError("There are no labelled rows to learn from.")
-    layout = FeatureLayout.of(labelled)
-    packed = layout.pack(labelled, keep=(APPLICANT, TARGET))
-    with cached(arrange_for_fitting(packed, row_count, len(layout.names))) as rows:
-        yield TrainingTable(layout, rows)
+        vectors = self._caches.enter_context(cached(preprocessor.encode(train)))
+        return PreparedRows(preprocessor, vectors, preprocessor.encode(rows.where(held_out)))
 
 
 def fit_boosted(labelled: DataFrame, params: BoostingParams = BoostingParams()) -> RiskModel:
     """Fit preprocessing and boosted trees on all given rows."""
-    with training_table(labelled) as table:
+    with TrainingTable(labelled) as table:
         return table.prepare(table.rows).fit(params)

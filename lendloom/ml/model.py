@@ -18,6 +18,7 @@ from lendloom.functions.sql import quote
 from lendloom.ml.design_matrix import DesignMatrixModel
 from lendloom.ml.persistence import JsonPersistence
 from lendloom.ml.tree_input import TreePreprocessorModel
+from lendloom.runtime import checkpointed
 from lendloom.sources import files
 
 # Each task of a fit sends back a gradient or a set of histograms. Below this many rows, that
@@ -77,12 +78,14 @@ def with_score(
     return classifier.transform(vectors).withColumn(name, vector_to_array("probability")[1])
 
 
-def arrange_for_fitting(rows: DataFrame, row_count: int, width: int) -> DataFrame:
-    """Put training rows in evenly sized partitions, each in key order.
+def arranged_for_fitting(rows: DataFrame, row_count: int, width: int) -> DataFrame:
+    """Checkpoint training rows in evenly sized partitions, each in key order.
 
     Learners draw their random numbers by a row's place. With a fixed place, a partition that is
-    recomputed after a lost executor gets the same draws, and the input order plays no role.
+    reloaded after a lost executor gets the same draws, and the input order plays no role.
     """
+    if row_count == 0:
+        raise ValueError("There are no labelled rows to learn from.")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(
         min(math.ceil(row_count / MIN_ROWS_PER_TASK), cores),
@@ -91,4 +94,4 @@ def arrange_for_fitting(rows: DataFrame, row_count: int, width: int) -> DataFram
     )
     # Declaring both classes saves the learner a pass, and holds even if one of them is absent.
     labelled = rows.withMetadata(TARGET, {"ml_attr": {"type": "nominal", "num_vals": 2}})
-    return labelled.repartition(partitions, APPLICANT).sortWithinPartitions(APPLICANT)
+    return checkpointed(labelled.repartition(partitions, APPLICANT).sortWithinPartitions(APPLICANT))

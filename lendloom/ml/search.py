@@ -17,7 +17,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.columns import APPLICANT, TARGET
-from lendloom.ml.boosting import BoostingParams, PreparedRows, training_table
+from lendloom.ml.boosting import BoostingParams, PreparedRows, TrainingTable
 from lendloom.ml.early_stopping import StoppingRule, fit_until_stopped
 from lendloom.ml.validation import FOLDS
 from lendloom.operators.frames import small_frame
@@ -111,7 +111,7 @@ def validation_split(
     labelled: DataFrame, valid_share: float = 0.2, seed: int = SEED
 ) -> Iterator[PreparedRows]:
     """Hold a stratified split ready for early stopping during a ``with`` block."""
-    with training_table(labelled) as table:
+    with TrainingTable(labelled) as table:
         rows = with_split(table.rows, APPLICANT, TARGET, valid_share, seed)
         yield table.prepare(rows, held_out="split = 'valid'")
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lendloom.columns import APPLICANT, SCORE, TARGET
-from lendloom.ml.boosting import BoostingParams, PreparedRows, training_table
+from lendloom.ml.boosting import BoostingParams, PreparedRows, TrainingTable
 from lendloom.ml.model import RiskModel, with_score
 from lendloom.operators import metrics
 from lendloom.operators.frames import union_all
@@ -98,7 +98,7 @@ class Folds:
 @contextmanager
 def prepared_folds(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Iterator[Folds]:
     """Hold cleaned, labelled applicants ready for cross-validation during a ``with`` block."""
-    with training_table(labelled) as table:
+    with TrainingTable(labelled) as table:
         rows = with_folds(table.rows, APPLICANT, TARGET, folds, seed)
         yield Folds(
             map_concurrently(

@@ -26,7 +26,12 @@ from lendloom.queries.budgets import (
     QUICK_PATIENCE,
     QUICK_SEARCH,
 )
-from lendloom.queries.inputs import raw_train, scratch_store, stored_training_features
+from lendloom.queries.inputs import (
+    raw_train,
+    scratch_store,
+    stored_training_features,
+    training_features,
+)
 from lendloom.sources.schemas import APPLICATION_TABLES
 from lendloom.sources.store import Store
 from lendloom.sources.tables import read_tables
@@ -60,7 +65,7 @@ def compare_baseline_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_validate_oof(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled applicant's out-of-fold score from the full feature table."""
-    features = stored_training_features(spark, folder)
+    features = training_features(spark, folder)
     return validation.validate_model(features, scratch_store(spark), QUICK_BOOSTING)
 
 
@@ -89,7 +94,7 @@ def analyze_model_errors(spark: SparkSession, folder: str) -> DataFrame:
 def early_stopping(spark: SparkSession, folder: str) -> DataFrame:
     """The validation AUC tree by tree, up to where more trees stop helping."""
     rule = StoppingRule(QUICK_MAX_TREES, QUICK_PATIENCE)
-    with validation_split(stored_training_features(spark, folder)) as rows:
+    with validation_split(training_features(spark, folder)) as rows:
         stopped = fit_until_stopped(rows, QUICK_BOOSTING, rule)
     scratch_store(spark).write_model(scoring.MODEL, stopped.model)
     schema = "iteration int, valid_auc double, best_auc double, best_iteration int"
@@ -103,7 +108,7 @@ def parameter_search(spark: SparkSession, folder: str) -> DataFrame:
     The learner has no penalties on leaf values, so ``reg_alpha`` and ``reg_lambda`` are null.
     """
     store = scratch_store(spark)
-    tuning.search_parameters(stored_training_features(spark, folder), store, QUICK_SEARCH)
+    tuning.search_parameters(training_features(spark, folder), store, QUICK_SEARCH)
     return store.read_table(tuning.TRIAL_TABLE).selectExpr(
         "trial_number",
         "rank",
