@@ -93,40 +93,45 @@ def _check_strategy(strategy: str, choices: Sequence[str]) -> None:
 
 
 def _moments(frame: DataFrame, values: Mapping[str, str]) -> dict[str, Row]:
-    cells = {name: f"struct({value} AS number)" for name, value in values.items()}
     formulas = {
-        "total": "count(value)",
-        "present": "count(value.number)",
-        "low": "min(value.number)",
-        "high": "max(value.number)",
-        "mean": "avg(value.number)",
-        "variance": "var_pop(value.number)",
+        # Less the row of nulls that aggregate_each adds.
+        "total": "count(1) - 1",
+        "present": "count(value)",
+        "low": "min(value)",
+        "high": "max(value)",
+        "mean": "avg(value)",
+        "variance": "var_pop(value)",
     }
-    return {row.column_name: row for row in aggregate_each(frame, cells, formulas).collect()}
+    return {row.column_name: row for row in aggregate_each(frame, values, formulas).collect()}
 
 
 def _modes_of_two_valued(
     frame: DataFrame, values: Mapping[str, str], moments: Mapping[str, Row]
 ) -> dict[str, float]:
-    """A column has two values if all equal its minimum or maximum, which takes no shuffle to see."""
-    varying = [moments[name] for name in values if moments[name].low != moments[name].high]
-    if not varying:
-        return {}
+    """The columns in which every value is the minimum or the maximum, with the commoner one."""
     ends = {
-        it.column_name: f"CASE {values[it.column_name]} "
-        f"WHEN {literal(it.low)} THEN 0 WHEN {literal(it.high)} THEN 1 END"
-        for it in varying
+        name: f"CASE {values[name]} WHEN {literal(it.low)} THEN 0 WHEN {literal(it.high)} THEN 1 END"
+        for name, it in moments.items()
+        if _could_be_two_valued(it)
     }
-    counts = aggregate_each(
-        frame, ends, {"lows": "count_if(value = 0)", "highs": "count_if(value = 1)"}
-    )
+    if not ends:
+        return {}
+    counts = aggregate_each(frame, ends, {"at_ends": "count(value)", "highs": "sum(value)"})
     return {
-        name: moments[name].low if lows >= highs else moments[name].high
-        for name, lows, highs in counts.collect()
-        if lows + highs == moments[name].present
+        name: moments[name].high if 2 * highs > at_ends else moments[name].low
+        for name, at_ends, highs in counts.collect()
+        if at_ends == moments[name].present
     }
 
 
+def _could_be_two_valued(moments: Row) -> bool:
+    """Two values have the largest variance that their range and mean allow (Bhatia and Davis)."""
+    if moments.low == moments.high:
+        return False
+    largest = (moments.high - moments.mean) * (moments.mean - moments.low)
+    return not moments.variance < largest / 2
+
+
 def _fill_values(
     frame: DataFrame, values: Mapping[str, str], strategy: str, moments: Mapping[str, Row]
 ) -> dict[str, float]:

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from typing import Any, Self
 
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.columns import FEATURES, NON_FEATURES
@@ -21,13 +21,7 @@ from lendloom.functions.scalar import finite
 from lendloom.functions.sql import array, literal, text_array
 from lendloom.ml.dictionary import CODES, CategoryDictionary
 from lendloom.ml.persistence import JsonPersistence
-from lendloom.operators.frames import (
-    aggregate,
-    aligned_columns,
-    derive,
-    numeric_columns,
-    text_columns,
-)
+from lendloom.operators.frames import aggregate, aligned_columns, numeric_columns, text_columns
 from lendloom.runtime import run_concurrently
 
 MISSING = -1e300
@@ -147,35 +141,30 @@ class TreePreprocessorModel(Model, JsonPersistence):
 
     def encode(self, packed: DataFrame) -> DataFrame:
         """Replace the arrays of a packed table by the vector."""
-        codes = [
-            f"coalesce({CODES}[{place}], {literal(self._missing_code(name))})"
-            for place, name in enumerate(self.layout.texts)
-        ]
+        attributes = {"num_attrs": len(self.slot_owners)}
+        if self.unordered:
+            nominal = [
+                {"idx": self.layout.names.index(name), "num_vals": self.dictionary.sizes[name] + 1}
+                for name in self.unordered
+            ]
+            attributes["attrs"] = {"nominal": nominal}
         markers = [f"double({_NUMBERS}[{slot}] = {literal(MISSING)})" for slot in self.marked]
-        cells = F.expr(f"concat({_NUMBERS}, {array(codes + markers, 'double')})")
-        nominal = [
-            {"idx": self.layout.names.index(name), "num_vals": self.dictionary.sizes[name] + 1}
-            for name in self.unordered
-        ]
-        attributes = {"num_attrs": len(self.slot_owners), "attrs": {"nominal": nominal}}
-        if not nominal:
-            del attributes["attrs"]
-        vector = array_to_vector(cells).alias(FEATURES, metadata={"ml_attr": attributes})
+        vector = array_to_vector(F.expr(self._slots(markers)))
         coded = self.dictionary.with_codes(packed, self.layout.packed_texts)
-        return coded.select("*", vector).drop(_NUMBERS, _TEXTS, CODES)
+        encoded = coded.select("*", vector.alias(FEATURES, metadata={"ml_attr": attributes}))
+        return encoded.drop(_NUMBERS, _TEXTS, CODES)
 
-    def feature_values(self) -> Column:
-        """The vector as an array in the order of ``layout.names``, with null for missing."""
-        codes = F.expr(array(literal(self._missing_code(name)) for name in self.layout.names))
-        values = F.slice(vector_to_array(FEATURES), 1, len(self.layout.names))
-        return F.zip_with(values, codes, lambda value, missing: F.when(value != missing, value))
+    def readable(self, place: str, slot_value: str) -> tuple[str, str]:
+        """Formulas for the name and the value, null if missing, of the feature at ``place``."""
+        missing = array(literal(self._missing_code(name)) for name in self.layout.names)
+        return f"{text_array(self.layout.names)}[{place}]", f"nullif({slot_value}, {missing}[{place}])"
 
     def feature_cells(self, cleaned: DataFrame, keep: Sequence[str]) -> DataFrame:
         """What the model sees, as one ``value`` per row and ``feature``."""
-        cells = self.transform(cleaned).select(
-            *keep, F.posexplode(self.feature_values()).alias("feature", "value")
-        )
-        return derive(cells, {"feature": f"{text_array(self.layout.names)}[feature]"})
+        coded = self.dictionary.with_codes(self.layout.pack(cleaned, keep), self.layout.packed_texts)
+        name, value = self.readable("pos", "col")
+        cells = coded.selectExpr(*keep, f"posexplode({self._slots()})")
+        return cells.selectExpr(*keep, f"{name} AS feature", f"{value} AS value")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.encode(self.layout.pack(dataset))
@@ -195,5 +184,12 @@ class TreePreprocessorModel(Model, JsonPersistence):
         dictionary = CategoryDictionary.load_state(spark, path, state["dictionary"])
         return cls(layout, dictionary, state["marked"], state["unordered"])
 
+    def _slots(self, markers: Sequence[str] = ()) -> str:
+        codes = [
+            f"coalesce({CODES}[{place}], {literal(self._missing_code(name))})"
+            for place, name in enumerate(self.layout.texts)
+        ]
+        return f"concat({_NUMBERS}, {array([*codes, *markers], 'double')})"
+
     def _missing_code(self, name: str) -> float:
         return float(self.dictionary.sizes[name]) if name in self.unordered else MISSING

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from lendloom.functions.aggregates import correlation
 from lendloom.functions.scalar import finite
 from lendloom.functions.sql import array, quote, text_array
-from lendloom.operators.frames import aggregate
+from lendloom.operators.frames import aggregate, packed_cells
 from lendloom.operators.ranking import strongest_first, top
 
 
@@ -42,9 +42,7 @@ def _correlate(
     frame: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]
 ) -> DataFrame:
     """Correlate the listed pairs of column positions in one scan with fixed-size state."""
-    rows = frame.selectExpr(f"{array(finite(quote(name)) for name in columns)} AS cells")
-    # One row of nulls makes every pair appear even if the table is empty.
-    rows = rows.union(frame.sparkSession.range(1, numPartitions=1).selectExpr("NULL"))
+    rows = packed_cells(frame, [finite(quote(name)) for name in columns])
     lefts, rights = (array((str(pair[side]) for pair in pairs), "int") for side in (0, 1))
     values = rows.selectExpr("cells", f"posexplode({lefts}) AS (pair, a)").selectExpr(
         "pair", "cells[a] AS x", f"cells[{rights}[pair]] AS y"

@@ -98,18 +98,28 @@ def to_long(
     return exploded.selectExpr(*kept, f"{text_array(values)}[_slot] AS {name_column}", "value")
 
 
+def packed_cells(frame: DataFrame, formulas: Collection[str]) -> DataFrame:
+    """The formulas as one array column ``cells``, plus one row of nulls.
+
+    The extra row makes aggregates report every formula even for an empty table. The union also
+    keeps the wide projection out of the generated loop that then handles each cell.
+    """
+    nulls = frame.sparkSession.range(1, numPartitions=1)
+    return frame.selectExpr(f"{array(formulas)} AS cells").union(
+        nulls.selectExpr(f"array_repeat(NULL, {len(formulas)})")
+    )
+
+
 def aggregate_each(
     frame: DataFrame, values: Mapping[str, str], formulas: Mapping[str, str]
 ) -> DataFrame:
     """Apply the same aggregates of ``value`` to many columns: one row per ``column_name``.
 
-    The plan holds each aggregate once, however wide the table is. One null is added to every
-    column so that an empty table still reports all of them; the formulas must skip nulls.
+    The plan holds each aggregate once, however wide the table is. The formulas must skip nulls.
     """
-    cells = frame.selectExpr(f"posexplode({array(values.values())}) AS (_slot, value)")
-    padding = frame.sparkSession.range(len(values), numPartitions=1).selectExpr("int(id) AS _slot")
-    padded = cells.unionByName(padding, allowMissingColumns=True)
-    return aggregate(padded, ["_slot"], formulas).selectExpr(
+    cells = packed_cells(frame, values.values())
+    cells = cells.selectExpr("posexplode_outer(cells) AS (_slot, value)")
+    return aggregate(cells, ["_slot"], formulas).selectExpr(
         f"{text_array(values)}[_slot] AS column_name", *map(quote, formulas)
     )
 

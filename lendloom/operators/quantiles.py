@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.sql import array, literal
-from lendloom.operators.frames import aggregate, derive, small_frame
+from lendloom.operators.frames import aggregate, derive, packed_cells, small_frame
 
 _BINS_PER_LOG_UNIT = 64
 _SPLIT_PARTS = 1 << 16
@@ -99,7 +99,7 @@ def _locate(
     """The settled bins of each series."""
     if not series:
         return []
-    values = frame.selectExpr(f"posexplode({array(series)}) AS (series, value)")
+    values = packed_cells(frame, series).selectExpr("posexplode_outer(cells) AS (series, value)")
     values = values.where("value IS NOT NULL")
     wanted = array(array(literal(float(each)) for each in row) for row in probabilities)
     is_wanted = (

@@ -17,8 +17,8 @@ from lendloom.operators.frames import aggregate, finite_values
 
 ALL_STATISTICS = ("mean", "min", "max", "sum", "std")
 
-# Every label becomes two columns. Beyond this many, the column is free text and not a status.
-MAX_STATUS_LABELS = 1000
+# Every label becomes two columns. With more values than this, a column is free text and not a status.
+MAX_STATUSES = 1000
 
 
 @dataclass(frozen=True)
@@ -45,9 +45,9 @@ class StatusPivot:
     def with_labels_found_in(self, rows: DataFrame) -> "StatusPivot":
         """This pivot, widened to every label that occurs in ``rows``."""
         statuses = rows.select(quote(self.column)).dropna().distinct()
-        found = statuses.selectExpr(self.label_formula).distinct().take(MAX_STATUS_LABELS + 1)
-        if len(found) > MAX_STATUS_LABELS:
-            raise ValueError(f"{self.column} has over {MAX_STATUS_LABELS} labels to pivot.")
+        found = statuses.selectExpr(self.label_formula).take(MAX_STATUSES + 1)
+        if len(found) > MAX_STATUSES:
+            raise ValueError(f"{self.column} has over {MAX_STATUSES} statuses to pivot.")
         return replace(self, labels=tuple(sorted({*self.labels, *(row[0] for row in found)})))
 
 

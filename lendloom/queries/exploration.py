@@ -7,15 +7,15 @@ from lendloom.operators import correlation, distributions, profiling
 from lendloom.operators.frames import feature_columns, numeric_columns
 from lendloom.plans import profile
 from lendloom.plans.profile import KEY_CATEGORIES, KEY_NUMBERS
-from lendloom.queries.inputs import raw_train, scratch_store
+from lendloom.queries.inputs import raw_train, scratch_store, spread_train
 from lendloom.sources.schemas import APPLICATION_TABLES
-from lendloom.sources.tables import read_tables
+from lendloom.sources.tables import across_cores, read_tables
 
 
 def profile_applications(spark: SparkSession, folder: str) -> DataFrame:
     """Store every report of this module, and return one summary row per feature."""
     train, test = read_tables(spark, folder, APPLICATION_TABLES).values()
-    return profile.profile_applications(train, test, scratch_store(spark))
+    return profile.profile_applications(across_cores(train, APPLICANT), test, scratch_store(spark))
 
 
 def table_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +31,7 @@ def missing_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_census(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each feature is categorical, binary, of low cardinality or continuous."""
-    train = raw_train(spark, folder)
+    train = spread_train(spark, folder)
     return profiling.column_census(train, feature_columns(train, NON_FEATURES))
 
 
@@ -68,12 +68,12 @@ def class_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty numbers most correlated with payment difficulty."""
-    return correlation.strongest_correlations(_with_target(raw_train(spark, folder)))
+    return correlation.strongest_correlations(_with_target(spread_train(spark, folder)))
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Correlations among the target, the key numbers and the twelve strongest predictors."""
-    train = raw_train(spark, folder)
+    train = spread_train(spark, folder)
     return correlation.correlation_matrix(train, profile.matrix_columns(_with_target(train)))
 
 

@@ -10,7 +10,7 @@ from lendloom.features.history import with_history_features
 from lendloom.runtime import scratch_folder
 from lendloom.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES
 from lendloom.sources.store import Store
-from lendloom.sources.tables import read_table, read_tables
+from lendloom.sources.tables import across_cores, read_table, read_tables
 
 ROW_KEY = (DATASET, APPLICANT)
 
@@ -30,6 +30,16 @@ def raw_applications(spark: SparkSession, folder: str) -> DataFrame:
     return stack_datasets(*read_tables(spark, folder, APPLICATION_TABLES).values())
 
 
+def spread_train(spark: SparkSession, folder: str) -> DataFrame:
+    """``raw_train`` for work on every cell."""
+    return across_cores(raw_train(spark, folder), APPLICANT)
+
+
+def spread_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """``raw_applications`` for work on every cell."""
+    return across_cores(raw_applications(spark, folder), APPLICANT)
+
+
 def history_of_applicants(spark: SparkSession, folder: str, histories: Sequence[str]) -> DataFrame:
     """The key of every train and test applicant with the features of the named histories."""
     tables = read_tables(spark, folder, [*APPLICATION_TABLES, *histories])
@@ -41,13 +51,14 @@ def all_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table of train and test applicants, as a plan."""
     tables = read_tables(spark, folder, [*APPLICATION_TABLES, *HISTORY_TABLES])
     applications = stack_datasets(*(tables.pop(name) for name in APPLICATION_TABLES))
-    return with_history_features(clean(applications), tables)
+    return with_history_features(clean(across_cores(applications, APPLICANT)), tables)
 
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table of the labelled applicants, as a plan."""
     tables = read_tables(spark, folder, ["application_train", *HISTORY_TABLES])
-    return with_history_features(clean(tables.pop("application_train")), tables)
+    train = across_cores(tables.pop("application_train"), APPLICANT)
+    return with_history_features(clean(train), tables)
 
 
 def stored_training_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,14 +10,14 @@ from lendloom.functions.sql import aliased, quote
 from lendloom.ml.design_matrix import DesignMatrix, DesignMatrixModel
 from lendloom.ml.dictionary import CODES, CategoryDictionary
 from lendloom.operators.frames import numeric_columns, text_columns
-from lendloom.queries.inputs import ROW_KEY, raw_applications, raw_train, scratch_store
+from lendloom.queries.inputs import ROW_KEY, scratch_store, spread_applications, spread_train
 
 _IS_TRAIN = f"{DATASET} = 'train'"
 
 
 def fit_preprocessing_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per feature: its role, fill value, indicator and scale, as saved and loaded again."""
-    model = DesignMatrix(scaleNumeric=True).fit(null_placeholders(raw_train(spark, folder)))
+    model = DesignMatrix(scaleNumeric=True).fit(null_placeholders(spread_train(spark, folder)))
     return _reloaded(spark, model).state_table(spark).drop("indicator_scale")
 
 
@@ -47,14 +47,14 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The non-zero cells of the linear model's input, made by the saved preprocessing."""
-    rows = clean(raw_applications(spark, folder))
+    rows = clean(spread_applications(spark, folder))
     model = DesignMatrix(scaleNumeric=True).fit(rows.where(_IS_TRAIN))
     return _reloaded(spark, model).nonzero_cells(rows, ROW_KEY)
 
 
 def category_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Text features as places in the sorted training dictionaries; null if missing or unseen."""
-    rows = null_placeholders(raw_applications(spark, folder))
+    rows = null_placeholders(spread_applications(spark, folder))
     texts = {name: quote(name) for name in text_columns(rows, NON_FEATURES)}
     dictionary = CategoryDictionary.fit(rows.where(_IS_TRAIN), texts)
     codes = {name: f"{CODES}[{place}]" for place, name in enumerate(texts)}
@@ -65,7 +65,7 @@ def _fitted_on(
     spark: SparkSession, folder: str, columns_of: Callable, numeric_fill: str = "median"
 ) -> tuple[DataFrame, DesignMatrixModel]:
     """All applications, and preprocessing that has learned only what one report needs."""
-    rows = null_placeholders(raw_applications(spark, folder))
+    rows = null_placeholders(spread_applications(spark, folder))
     train = rows.where(_IS_TRAIN).selectExpr(*map(quote, columns_of(rows, NON_FEATURES)))
     return rows, DesignMatrix(scaleNumeric=True, numericFill=numeric_fill).fit(train)
 

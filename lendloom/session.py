@@ -4,11 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Fusing a projection of a hundred formulas into one method makes it too long for the JVM to
+# compile, and it then runs several times slower. With this limit Spark splits such stages up.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 RECOMMENDED_SETTINGS = {
+    **WIDE_TABLE_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM does not compile longer methods, so wide stages are faster when split up.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -17,6 +20,14 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has no choice of its own for, and name them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file that ``DataFrame.inputFiles`` has named."""
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
     system, location = _locate(spark, folder)

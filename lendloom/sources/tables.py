@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from lendloom.functions.sql import aliased, quote
 from lendloom.operators.frames import require_columns
 from lendloom.runtime import map_concurrently
+from lendloom.session import WIDE_TABLE_SETTINGS, set_if_unset
 from lendloom.sources import files
 from lendloom.sources.csv_tables import read_csv
 from lendloom.sources.schemas import SCHEMAS
 
+# Table sizes in bytes. Smaller ones are done before a shuffle is; larger ones have many row groups.
+_WORTH_DEALING = range(1 << 20, 256 << 20)
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one input table with lower-case column names and its declared types."""
+    set_if_unset(spark, WIDE_TABLE_SETTINGS)
     path = files.join(folder, find_table(spark, folder, table))
     if path.lower().endswith(".csv"):
         return conform(read_csv(spark, path, SCHEMAS[table].types), table)
@@ -26,6 +31,18 @@ def read_tables(spark: SparkSession, folder: str, tables: Sequence[str]) -> dict
     return dict(zip(tables, frames))
 
 
+def across_cores(table: DataFrame, key: str) -> DataFrame:
+    """Deal a table that is too small to be read in parallel to all cores; leave others alone.
+
+    This pays before work that handles every cell of a row separately.
+    """
+    spark, paths = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) < cores and sum(files.size(spark, path) for path in paths) in _WORTH_DEALING:
+        return table.repartition(cores, key)
+    return table
+
+
 def find_table(spark: SparkSession, folder: str, table: str) -> str:
     """The name under which a table lies in ``folder``. Case is ignored and Parquet preferred."""
     parquet, csv = f"{table}.parquet", f"{table}.csv"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lendloom.functions.sql import quote
+from lendloom.session import set_if_unset
 from lendloom.sources.schemas import SCHEMAS
 from lendloom.sources.store import Store
 
@@ -45,12 +46,9 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", store.path(f"progress/{name}"))
     # A stream copies the session's settings when it starts, so they can be put back right after.
-    settings = store.spark.conf
-    unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
-    for key in unset:
-        settings.set(key, _STATE_SETTINGS[key])
+    applied = set_if_unset(store.spark, _STATE_SETTINGS)
     try:
         return writer.start()
     finally:
-        for key in unset:
-            settings.unset(key)
+        for key in applied:
+            store.spark.conf.unset(key)
