@@ -52,8 +52,9 @@ def by_key(frame: DataFrame, key: str) -> dict:
 
 
 def assert_has(row: dict, **expected) -> None:
-    """The row has these values, numbers up to rounding."""
-    assert {name: row[name] for name in expected} == pytest.approx(expected, rel=1e-6, abs=1e-9)
+    """The row has these values, floats up to rounding."""
+    for name, value in expected.items():
+        assert row[name] == (pytest.approx(value) if isinstance(value, float) else value), name
 
 
 def pairwise_auc(labels, scores) -> float:

@@ -31,7 +31,7 @@ def delivery(table):
 
 
 def test_text_and_doubles_return_unchanged(spark, table, tmp_path):
-    texts = ["a\r\nb", "\r", " padded ", '"', '""', "\\", '\\"', '","', "#", "\0", "﻿𝒳", "na"]
+    texts = ["a\r\nb", "\r", " padded ", '"', '""', "\\", '\\"', '","', "#", "\0", "\ufeff𝒳", "na"]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, INF, -INF, -0.0, 2e23, *[None] * 5]
     rows = table(
         [(text, 2**62 + i, number, None) for i, (text, number) in enumerate(zip(texts, numbers))],

@@ -77,7 +77,7 @@ def test_stages_are_saved_and_loaded_within_a_pipeline(table, tmp_path):
 
 
 def test_inline_and_distributed_dictionaries_agree(table, many_partitions):
-    words = ["b", "", "B", "é", "é", "￿", "𝒳", "it's", "b ", "𝒳", "b"]
+    words = ["b", "", "B", "é", "e\u0301", "\uffff", "𝒳", "it's", "b ", "𝒳", "b"]
     train = table([(word, None) for word in [*words, None]], "word string, blank string")
     texts = {"word": "word", "blank": "blank"}
     inline, distributed = (CategoryDictionary.fit(train, texts, limit) for limit in (100, 2))

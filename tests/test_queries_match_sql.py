@@ -16,7 +16,7 @@ def _stated_queries():
             statements = vars(importlib.import_module(module.name))
             queries = importlib.import_module(module.name.removesuffix("_sql"))
             for name, query in inspect.getmembers(queries, inspect.isfunction):
-                if name.upper() in statements:
+                if query.__module__ == queries.__name__ and name.upper() in statements:
                     yield pytest.param(query, statements[name.upper()], id=name)
 
 
