@@ -53,7 +53,8 @@ def fit_logistic(labelled: DataFrame) -> RiskModel:
             maxIter=MAX_LOGISTIC_ITERATIONS, regParam=1 / row_count, standardization=False
         )
 
-    return fit_on_design_matrix(labelled, DesignMatrix(scaleNumeric=True).fit(labelled), learner_for)
+    design = DesignMatrix(scaleNumeric=True).fit(labelled)
+    return fit_on_design_matrix(labelled, design, learner_for)
 
 
 def fit_forest(labelled: DataFrame, trees: int = FOREST_TREES, seed: int = SEED) -> RiskModel:
@@ -75,11 +76,10 @@ def coefficient_table(labelled: DataFrame) -> DataFrame:
     Every row also has the ``objective`` reached and the ``iterations`` it took. With a single
     class the objective has no minimum, and there are no rows.
     """
-    spark = labelled.sparkSession
+    spark, fit = labelled.sparkSession, "objective double, iterations int"
     row_count, classes = labelled.selectExpr("count(1)", f"count(DISTINCT {TARGET})").first()
     if classes < 2:
-        schema = "position int, feature string, coefficient double, objective double, iterations int"
-        return small_frame(spark, [], schema)
+        return small_frame(spark, [], f"position int, feature string, coefficient double, {fit}")
 
     model = fit_logistic(labelled)
     fitted, summary = model.classifier, model.classifier.summary
@@ -88,8 +88,5 @@ def coefficient_table(labelled: DataFrame) -> DataFrame:
     table = intercept.union(model.preprocessor.slots(spark)).join(
         small_frame(spark, values, "position int, coefficient double"), "position"
     )
-    return with_constants(
-        table,
-        "objective double, iterations int",
-        [summary.objectiveHistory[-1] * row_count, summary.totalIterations],
-    )
+    objective = summary.objectiveHistory[-1] * row_count
+    return with_constants(table, fit, [objective, summary.totalIterations])

@@ -110,7 +110,8 @@ def _modes_of_two_valued(
 ) -> dict[str, float]:
     """The columns in which every value is the minimum or the maximum, with the commoner one."""
     ends = {
-        name: f"CASE {values[name]} WHEN {literal(it.low)} THEN 0 WHEN {literal(it.high)} THEN 1 END"
+        name: f"CASE {values[name]} "
+        f"WHEN {literal(it.low)} THEN 0 WHEN {literal(it.high)} THEN 1 END"
         for name, it in moments.items()
         if _could_be_two_valued(it)
     }

@@ -39,7 +39,7 @@ _PART_CLASSES = {
 
 
 class RiskModel(Model, JsonPersistence):
-    """Adds ``score``, the probability of payment difficulty, to a batch or stream of cleaned rows."""
+    """Adds ``score``, the probability of payment difficulty, to cleaned rows or a stream."""
 
     def __init__(
         self,

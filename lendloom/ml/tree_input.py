@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lendloom.columns import FEATURES, NON_FEATURES
 from lendloom.features.engineered import add_engineered_features
 from lendloom.functions.scalar import finite
-from lendloom.functions.sql import array, literal, text_array
+from lendloom.functions.sql import aliased, array, literal, text_array
 from lendloom.ml.dictionary import CODES, CategoryDictionary
 from lendloom.ml.persistence import JsonPersistence
 from lendloom.operators.frames import aggregate, aligned_columns, numeric_columns, text_columns
@@ -76,9 +76,8 @@ class FeatureLayout:
         numbers = aligned_columns(rows, dict.fromkeys(self.numbers, "double")).values()
         texts = aligned_columns(rows, dict.fromkeys(self.texts, "string")).values()
         filled = (f"coalesce({finite(number)}, {literal(MISSING)})" for number in numbers)
-        return rows.selectExpr(
-            *keep, f"{array(filled, 'double')} AS {_NUMBERS}", f"{array(texts, 'string')} AS {_TEXTS}"
-        )
+        arrays = {_NUMBERS: array(filled, "double"), _TEXTS: array(texts, "string")}
+        return rows.selectExpr(*keep, *aliased(arrays))
 
 
 class TreePreprocessor(Estimator, DefaultParamsReadable, DefaultParamsWritable):
@@ -156,12 +155,14 @@ class TreePreprocessorModel(Model, JsonPersistence):
 
     def readable(self, place: str, slot_value: str) -> tuple[str, str]:
         """Formulas for the name and the value, null if missing, of the feature at ``place``."""
-        missing = array(literal(self._missing_code(name)) for name in self.layout.names)
-        return f"{text_array(self.layout.names)}[{place}]", f"nullif({slot_value}, {missing}[{place}])"
+        names = self.layout.names
+        missing = array(literal(self._missing_code(name)) for name in names)
+        return f"{text_array(names)}[{place}]", f"nullif({slot_value}, {missing}[{place}])"
 
     def feature_cells(self, cleaned: DataFrame, keep: Sequence[str]) -> DataFrame:
         """What the model sees, as one ``value`` per row and ``feature``."""
-        coded = self.dictionary.with_codes(self.layout.pack(cleaned, keep), self.layout.packed_texts)
+        packed = self.layout.pack(cleaned, keep)
+        coded = self.dictionary.with_codes(packed, self.layout.packed_texts)
         name, value = self.readable("pos", "col")
         cells = coded.selectExpr(*keep, f"posexplode({self._slots()})")
         return cells.selectExpr(*keep, f"{name} AS feature", f"{value} AS value")

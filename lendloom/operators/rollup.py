@@ -17,7 +17,7 @@ from lendloom.operators.frames import aggregate, finite_values
 
 ALL_STATISTICS = ("mean", "min", "max", "sum", "std")
 
-# Every label becomes two columns. With more values than this, a column is free text and not a status.
+# Every label becomes two columns. With more values than this, a column is free text.
 MAX_STATUSES = 1000
 
 

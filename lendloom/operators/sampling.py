@@ -55,7 +55,7 @@ def with_stratified_sample(
 
 
 def with_uniform_sample(frame: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
-    """Add ``sampled``: true for ``size`` rows, all equally likely, or for all if there are fewer."""
+    """Add ``sampled``: true for ``size`` rows, all equally likely, or for all of fewer."""
     rows = frame.count()
     parts = _stratified_parts({None: rows}, min(size, rows))
     part = _deal(frame, _lot(key, seed, "uniform sample"), "NULL", parts)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.columns import DATASET, NON_FEATURES, TARGET
+from lendloom.columns import NON_FEATURES, TARGET
+from lendloom.features.cleaning import stack_datasets
 from lendloom.operators import correlation, distributions, profiling
-from lendloom.operators.frames import feature_columns, numeric_columns, union_tagged
+from lendloom.operators.frames import feature_columns, numeric_columns
 from lendloom.operators.joins import attach
 from lendloom.runtime import checkpointed, map_concurrently, run_concurrently
 from lendloom.sources.store import Store
@@ -40,8 +41,7 @@ MATRIX_PREDICTORS = 12
 
 def dataset_overview(train: DataFrame, test: DataFrame) -> DataFrame:
     """The size of both application tables, and the default rate."""
-    tables = {"train": train, "test": test}
-    return union_tagged({name: profiling.overview(it, TARGET) for name, it in tables.items()}, DATASET)
+    return stack_datasets(profiling.overview(train, TARGET), profiling.overview(test, TARGET))
 
 
 def matrix_columns(correlations: DataFrame) -> list[str]:
@@ -73,7 +73,9 @@ def profile_applications(train: DataFrame, test: DataFrame, store: Store) -> Dat
         ),
         "class_box_stats": lambda: distributions.class_box_stats(train, bounds, TARGET),
         "class_histogram": lambda: distributions.class_histogram(train, bounds, TARGET),
-        "default_rate_by_category": lambda: profiling.rate_by_category(train, KEY_CATEGORIES, TARGET),
+        "default_rate_by_category": lambda: profiling.rate_by_category(
+            train, KEY_CATEGORIES, TARGET
+        ),
         "summary": lambda: _summary(census, [missing, described, medians, correlations]),
         "table_overview": lambda: dataset_overview(train, test),
         "missing_summary": lambda: profiling.most_missing(missing),

@@ -13,7 +13,14 @@ from lendloom.features import delinquency
 from lendloom.features.history import INSTALLMENT_ROLLUP, with_payment_behaviour
 from lendloom.operators.frames import aggregate, derive
 from lendloom.operators.joins import attach
-from lendloom.operators.rollup import ALL_STATISTICS, Rollup, accumulate, finish, merge_totals, roll_up
+from lendloom.operators.rollup import (
+    ALL_STATISTICS,
+    Rollup,
+    accumulate,
+    finish,
+    merge_totals,
+    roll_up,
+)
 from lendloom.runtime import cached
 from lendloom.sources.growing_tables import KeyedTable
 from lendloom.sources.store import Store
@@ -81,7 +88,8 @@ class DelinquencyFeatures:
             profiles = delinquency.profile_from_counts(counts, keep=[LAST_DELIVERY])
             features = roll_up(attach(owned, [profiles], CREDIT_RECORD), _PROFILE_ROLLUP)
             features = features.withColumnRenamed(f"bureau_{LAST_DELIVERY}_max", LAST_DELIVERY)
-            self.applicants.upsert(derive(features, {LAST_DELIVERY: f"int({LAST_DELIVERY})"}), delivery)
+            features = derive(features, {LAST_DELIVERY: f"int({LAST_DELIVERY})"})
+            self.applicants.upsert(features, delivery)
 
     def read(self) -> DataFrame:
         """The current features of every applicant who has credit records."""

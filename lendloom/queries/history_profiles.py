@@ -90,7 +90,10 @@ def _amounts(rows: DataFrame) -> list[str]:
 
 
 def _per_table(
-    spark: SparkSession, folder: str, tables: Sequence[str], report: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    folder: str,
+    tables: Sequence[str],
+    report: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     reports = map_concurrently(spark, lambda name: report(read_table(spark, folder, name)), tables)
     return union_tagged(dict(zip(tables, reports)), "source_table")

@@ -46,7 +46,8 @@ def cells(source: str, keep: str, columns: Iterable[str], value_type: str = "DOU
     """A table in long form: the kept columns, ``column_name`` and ``value``."""
     names = list(columns)
     values = ", ".join(f"{name}::{value_type}" for name in names)
-    return f"SELECT {keep}, unnest({names}) AS column_name, unnest([{values}]) AS value FROM {source}"
+    return f"""
+        SELECT {keep}, unnest({names}) AS column_name, unnest([{values}]) AS value FROM {source}"""
 
 
 def all_cells(query: str, keep: str) -> str:

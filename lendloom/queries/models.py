@@ -48,7 +48,7 @@ def forest_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boosted_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of boosted trees on the application's features, and their AUC on the held-out fifth."""
+    """Scores of boosted trees on the form's features, and their AUC on the held-out fifth."""
     return _held_out(spark, folder, partial(fit_boosted, params=QUICK_BOOSTING))
 
 
@@ -59,8 +59,8 @@ def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_baseline_models(spark: SparkSession, folder: str) -> DataFrame:
     """The three model families, ranked on the same held-out applicants."""
-    cleaned = clean(raw_train(spark, folder))
-    return baseline.compare_models(cleaned, scratch_store(spark), QUICK_BOOSTING, QUICK_FOREST_TREES)
+    cleaned, store = clean(raw_train(spark, folder)), scratch_store(spark)
+    return baseline.compare_models(cleaned, store, QUICK_BOOSTING, QUICK_FOREST_TREES)
 
 
 def cross_validate_oof(spark: SparkSession, folder: str) -> DataFrame:

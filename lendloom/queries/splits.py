@@ -55,5 +55,5 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
 def _per_size(
     spark: SparkSession, sizes: Sequence[int], draw: Callable[[int], DataFrame]
 ) -> DataFrame:
-    samples = map_concurrently(spark, draw, sizes)
-    return union_all(it.selectExpr(f"{size} AS sample_size", "*") for size, it in zip(sizes, samples))
+    samples = zip(sizes, map_concurrently(spark, draw, sizes))
+    return union_all(sample.selectExpr(f"{size} AS sample_size", "*") for size, sample in samples)

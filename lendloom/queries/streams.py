@@ -65,7 +65,8 @@ def stream_installment_features(spark: SparkSession, folder: str) -> DataFrame:
 def stream_bureau_delinquency(spark: SparkSession, folder: str) -> DataFrame:
     """Each credit record's owner and delinquency profile after all reports have arrived."""
     table = KeyedTable(scratch_store(spark), "delinquency_profiles", CREDIT_RECORD)
-    reports, bureau = _arrivals(spark, folder, "bureau_balance"), read_table(spark, folder, "bureau")
+    reports = _arrivals(spark, folder, "bureau_balance")
+    bureau = read_table(spark, folder, "bureau")
     histories.stream_delinquency_profiles(reports, bureau, table).awaitTermination()
     return table.read()
 

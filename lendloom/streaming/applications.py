@@ -18,7 +18,7 @@ _SCORES = "streamed_scores"
 def stream_enriched_applications(
     applications: DataFrame, history: DataFrame, table: AppendedTable, every: str | None = None
 ) -> StreamingQuery:
-    """Clean each application, add the applicant's stored ``history`` features and append it once."""
+    """Clean each application, add its stored ``history`` features and append it once."""
 
     def append(batch: DataFrame, number: int) -> None:
         table.append(attach_from_large(clean(batch), history, APPLICANT), number)
@@ -37,7 +37,8 @@ def stream_scores(
     model = RiskModel.load(model_path)
     scores = model.transform(clean(applications)).select(APPLICANT, SCORE)
     writer = with_constants(scores, "trees int", [model.trees]).writeStream
-    return start(writer.format("parquet").option("path", store.path(_SCORES)), store, _SCORES, every)
+    writer = writer.format("parquet").option("path", store.path(_SCORES))
+    return start(writer, store, _SCORES, every)
 
 
 def read_streamed_scores(store: Store) -> DataFrame:

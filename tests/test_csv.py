@@ -46,7 +46,7 @@ def test_reader_drops_the_index_and_infers_undeclared_types(spark, tmp_path, ind
     path = tmp_path / "t.csv"
     path.write_text(f"{index},ID,GAPS,WORD,FLAG\n0,1,NA,XNA,1.0\n1,2,5,None,\n")
     rows = read_csv(spark, str(path), {"flag": "int"})
-    assert rows.dtypes == [("id", "bigint"), ("gaps", "double"), ("word", "string"), ("flag", "int")]
+    assert dict(rows.dtypes) == {"id": "bigint", "gaps": "double", "word": "string", "flag": "int"}
     assert sorted(rows.collect()) == [(1, None, "XNA", 1), (2, 5.0, None, None)]
 
 

@@ -34,7 +34,8 @@ def run_with_a_crash(spark, tiny_folder, store, tmp_path):
         def deliver(*numbers):
             for number in numbers:
                 pq.write_table(rows.take(parts[number]), inbox / f"{number}.parquet")
-            start_stream(read_arrivals(spark, str(inbox), name, files_per_batch=1)).awaitTermination()
+            arrivals = read_arrivals(spark, str(inbox), name, files_per_batch=1)
+            start_stream(arrivals).awaitTermination()
 
         deliver(0, 1)
         (commits,) = Path(store.path("progress")).glob("*/commits")

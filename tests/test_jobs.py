@@ -10,7 +10,7 @@ import pytest
 from lendloom import cli
 from lendloom.ml import search
 from lendloom.ml.model import RiskModel
-from lendloom.operators.frames import MissingColumnsError
+from lendloom.operators.frames import MissingColumnsError, numeric_columns
 from lendloom.plans import ablation, tuning
 from lendloom.plans.feature_table import INPUT_TABLES, build_feature_tables, load_feature_tables
 from lendloom.queries import exploration_sql
@@ -50,7 +50,8 @@ def commits(store):
 
 def export_as_csv(source, target, without=()):
     for name in INPUT_TABLES:
-        rows = pd.read_parquet(f"{source}/{name}.parquet").drop(columns=list(without), errors="ignore")
+        rows = pd.read_parquet(f"{source}/{name}.parquet")
+        rows = rows.drop(columns=list(without), errors="ignore")
         rows.rename(columns=str.upper).to_csv(target / f"{name}.csv", index=False)
 
 
@@ -63,7 +64,7 @@ def test_stored_tables_have_every_feature(features, tiny_folder):
         assert_same_table(stored, expected.select(stored.columns))
 
 
-def test_features_from_and_to_csv_get_columns_for_new_labels(run, store, features, tiny_folder, tmp_path):
+def test_csv_features_get_columns_for_new_labels(run, store, features, tiny_folder, tmp_path):
     export_as_csv(tiny_folder, tmp_path)
     loans = tmp_path / "pos_cash_balance.csv"
     loans.write_text(loans.read_text().replace("Opened", "Just signed"))
@@ -74,7 +75,7 @@ def test_features_from_and_to_csv_get_columns_for_new_labels(run, store, feature
         "pos_cash_contract_status_just_signed_count",
         "pos_cash_contract_status_just_signed_ratio",
     }
-    numbers = [name for name, kind in from_parquet.dtypes if kind != "string" and "opened" not in name]
+    numbers = [name for name in numeric_columns(from_parquet) if "opened" not in name]
     assert_same_table(from_csv.selectExpr(numbers), from_parquet.selectExpr(numbers))
 
 
@@ -167,7 +168,8 @@ def test_tuning_retries_only_what_did_not_finish(planted, store, monkeypatch):
     assert sorted(attempts) == [0, 1, 1, 2]
     (winner,) = [row for row in summary if row.is_winner]
     assert winner.oof_auc == max(row.oof_auc for row in summary) > 0.75
-    assert store.read_json("best_params") == store.read_json("shortlist_params")[winner.candidate - 1]
+    shortlist = store.read_json("shortlist_params")
+    assert store.read_json("best_params") == shortlist[winner.candidate - 1]
     scores = store.read_table("oof_scores").toPandas()
     assert winner.oof_auc == pytest.approx(pairwise_auc(scores.target, scores.oof_pred))
 

@@ -27,7 +27,8 @@ def noisy():
     draw, size = np.random.default_rng(5), 3000
     label = (draw.random(size) < 0.2).astype(np.int32)
     score = np.where(draw.random(size) < 1 / 3, 0.5, draw.normal(label, 1).round(2))
-    return pa.table({"id": np.arange(size), "fold": np.arange(size) % 3, "label": label, "score": score})
+    ids = np.arange(size)
+    return pa.table({"id": ids, "fold": ids % 3, "label": label, "score": score})
 
 
 def test_auc_and_average_precision_by_hand(table):
@@ -59,10 +60,11 @@ def test_curves_match_counting_at_every_threshold(spark, noisy):
 def test_fold_summary_matches_comparing_all_pairs(spark, noisy):
     rows = noisy.to_pandas()
     aucs = [pairwise_auc(fold.label, fold.score) for _, fold in rows.groupby("fold")]
+    pooled = pairwise_auc(rows.label, rows.score)
     summary = by_key(metrics.fold_summary(spark.createDataFrame(noisy), "label", "score"), "fold")
     for fold, auc in enumerate(aucs):
         assert_has(summary[fold], row_count=1000, fold_auc=auc, mean_auc=np.mean(aucs))
-        assert_has(summary[fold], std_auc=np.std(aucs), oof_auc=pairwise_auc(rows.label, rows.score))
+        assert_has(summary[fold], std_auc=np.std(aucs), oof_auc=pooled)
 
 
 @pytest.mark.parametrize("score", ["score", "1 + score * 1e-9"], ids=["spread", "crowded"])

@@ -55,7 +55,7 @@ def test_validation_rows_and_row_order_do_not_reach_the_model(split):
             "occupation_type": "if(split = 'valid', 'acrobat', occupation_type)",
         },
     )
-    first, second = (holdout(rows, fit).scores.where("split = 'train'") for rows in (split, tampered))
+    first, second = (holdout(it, fit).scores.where("split = 'train'") for it in (split, tampered))
     assert_same_table(first, second)
 
 
@@ -167,6 +167,6 @@ def test_shortlist_skips_failures_and_keeps_trial_order_in_ties():
 
 
 def test_parameters_override_defaults_and_unsupported_ones_are_refused():
-    assert BoostingParams.from_dict({"max_depth": 3}) == BoostingParams(n_estimators=300, max_depth=3)
+    assert BoostingParams.from_dict({"max_depth": 3}) == BoostingParams(300, max_depth=3)
     with pytest.raises(ValueError, match="reg_alpha"):
         BoostingParams.from_dict({"reg_alpha": 1.0})

@@ -46,6 +46,7 @@ def test_only_the_needed_columns_are_read(spark, tiny_folder):
 
 @pytest.mark.parametrize("query", [score_quality.roc_auc, score_quality.roc_curve])
 def test_windows_over_scores_are_sliced(spark, tiny_folder, query):
-    windows = re.findall(r"Window .*(?:_score|threshold)#.*", physical_plan(query(spark, tiny_folder)))
+    plan = physical_plan(query(spark, tiny_folder))
+    windows = re.findall(r"Window .*(?:_score|threshold)#.*", plan)
     assert windows
     assert all("_slice#" in window for window in windows)

@@ -21,7 +21,7 @@ TEST = [(6, None, 5, 1, "b"), (7, 0, None, 1, None), (8, 4, 7, 1, "unseen")]
 
 
 def vectors(model, frame):
-    return [it.toArray().tolist() for it in values(model.transform(frame), "features", "sk_id_curr")]
+    return [list(it.toArray()) for it in values(model.transform(frame), "features", "sk_id_curr")]
 
 
 def test_design_matrix_fills_marks_and_encodes(spark, table):

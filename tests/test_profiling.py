@@ -97,8 +97,8 @@ def test_estimated_distinct_counts_of_the_histories(spark, rough_folder):
 def test_errors_are_ranked_by_confidence_and_then_by_key(table):
     rows = [(1, 1, 0.35), (2, 1, 0.4), (3, 1, 0.8), (4, 0, 0.1), (5, 0, 0.5), (0, 1, 0.4)]
     judged = errors.with_verdicts(table(rows, "id int, label int, oof_pred double"), "label")
-    cases = {row.id: (row.error_group, row.rank) for row in errors.error_cases(judged, "id").collect()}
-    assert cases == {
+    cases = errors.error_cases(judged, "id").collect()
+    assert {row.id: (row.error_group, row.rank) for row in cases} == {
         5: ("false_positive", 1),
         1: ("false_negative", 1),
         0: ("false_negative", 2),

@@ -58,7 +58,8 @@ def test_attaching_the_same_features_twice_is_refused(table):
 
 
 def test_all_ways_to_join_keep_every_row(spark):
-    rows = spark.range(300).selectExpr("CASE WHEN id < 100 THEN 1 WHEN id < 290 THEN id END key", "id")
+    hot_or_null = "CASE WHEN id < 100 THEN 1 WHEN id < 290 THEN id END"
+    rows = spark.range(300).selectExpr(f"{hot_or_null} AS key", "id")
     lookup = spark.range(0, 200).selectExpr("id AS key", "-id AS found")
     expected = rows.join(lookup, "key", "left")
     salted = lookup_join(rows, lookup, "key", spread_by="id", max_broadcast_bytes=0)

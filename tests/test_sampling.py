@@ -70,7 +70,8 @@ def test_folds_depend_on_seed_and_key_only(spark):
 
 
 def test_assigning_folds_shuffles_nothing(spark):
-    assert "Exchange" not in physical_plan(sampling.with_folds(population(spark, 99, 9), "id", "label"))
+    folds = sampling.with_folds(population(spark, 99, 9), "id", "label")
+    assert "Exchange" not in physical_plan(folds)
 
 
 def test_balanced_weights(spark):
