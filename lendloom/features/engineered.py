@@ -16,8 +16,14 @@ OUTSIDE_SCORES = ("ext_source_1", "ext_source_2", "ext_source_3")
 # What each outside score is multiplied by.
 SCORE_FACTORS = {"birth": "days_birth", "credit": "amt_credit", "annuity": "amt_annuity"}
 
-# Events with a days_<event> column, which become <event>_years.
-DATED_EVENTS = ("birth", "employed", "registration", "id_publish", "last_phone_change")
+# Day offsets that are also given in years.
+YEARS_SINCE = {
+    "birth_years": "days_birth",
+    "employed_years": "days_employed",
+    "registration_years": "days_registration",
+    "id_publish_years": "days_id_publish",
+    "last_phone_change_years": "days_last_phone_change",
+}
 
 # Ratios within the application form, as name: (numerator, divisor).
 BURDEN_RATIOS = {
@@ -32,33 +38,64 @@ BURDEN_RATIOS = {
     "def_60_social_ratio": ("def_60_cnt_social_circle", "obs_60_cnt_social_circle"),
 }
 
-# Ratios between the totals of one history, as name: (numerator, divisor). The history's prefix
-# goes before all three.
+# Ratios between the totals of one history, as name: (numerator, divisor).
 HISTORY_RATIOS = {
-    "bureau": {
-        "debt_credit_sum_ratio": ("amt_credit_sum_debt_sum", "amt_credit_sum_sum"),
-        "debt_credit_mean_ratio": ("amt_credit_sum_debt_mean", "amt_credit_sum_mean"),
-        "overdue_credit_sum_ratio": ("amt_credit_sum_overdue_sum", "amt_credit_sum_sum"),
-        "annuity_credit_sum_ratio": ("amt_annuity_sum", "amt_credit_sum_sum"),
-    },
-    "previous": {
-        "application_credit_sum_ratio": ("amt_application_sum", "amt_credit_sum"),
-        "goods_credit_sum_ratio": ("amt_goods_price_sum", "amt_credit_sum"),
-        "down_payment_credit_sum_ratio": ("amt_down_payment_sum", "amt_credit_sum"),
-    },
-    "installments": {
-        "payment_instalment_sum_ratio": ("amt_payment_sum", "amt_instalment_sum"),
-        "payment_diff_instalment_sum_ratio": ("payment_difference_sum", "amt_instalment_sum"),
-    },
-    "credit_card": {
-        "balance_limit_sum_ratio": ("amt_balance_sum", "amt_credit_limit_actual_sum"),
-        "drawings_limit_sum_ratio": ("amt_drawings_current_sum", "amt_credit_limit_actual_sum"),
-        "payment_min_sum_ratio": ("amt_payment_current_sum", "amt_inst_min_regularity_sum"),
-    },
-    "pos_cash": {
-        "future_instalment_mean_ratio": ("cnt_instalment_future_mean", "cnt_instalment_mean"),
-        "future_instalment_sum_ratio": ("cnt_instalment_future_sum", "cnt_instalment_sum"),
-    },
+    "bureau_debt_credit_sum_ratio": (
+        "bureau_amt_credit_sum_debt_sum",
+        "bureau_amt_credit_sum_sum",
+    ),
+    "bureau_debt_credit_mean_ratio": (
+        "bureau_amt_credit_sum_debt_mean",
+        "bureau_amt_credit_sum_mean",
+    ),
+    "bureau_overdue_credit_sum_ratio": (
+        "bureau_amt_credit_sum_overdue_sum",
+        "bureau_amt_credit_sum_sum",
+    ),
+    "bureau_annuity_credit_sum_ratio": (
+        "bureau_amt_annuity_sum",
+        "bureau_amt_credit_sum_sum",
+    ),
+    "previous_application_credit_sum_ratio": (
+        "previous_amt_application_sum",
+        "previous_amt_credit_sum",
+    ),
+    "previous_goods_credit_sum_ratio": (
+        "previous_amt_goods_price_sum",
+        "previous_amt_credit_sum",
+    ),
+    "previous_down_payment_credit_sum_ratio": (
+        "previous_amt_down_payment_sum",
+        "previous_amt_credit_sum",
+    ),
+    "installments_payment_instalment_sum_ratio": (
+        "installments_amt_payment_sum",
+        "installments_amt_instalment_sum",
+    ),
+    "installments_payment_diff_instalment_sum_ratio": (
+        "installments_payment_difference_sum",
+        "installments_amt_instalment_sum",
+    ),
+    "credit_card_balance_limit_sum_ratio": (
+        "credit_card_amt_balance_sum",
+        "credit_card_amt_credit_limit_actual_sum",
+    ),
+    "credit_card_drawings_limit_sum_ratio": (
+        "credit_card_amt_drawings_current_sum",
+        "credit_card_amt_credit_limit_actual_sum",
+    ),
+    "credit_card_payment_min_sum_ratio": (
+        "credit_card_amt_payment_current_sum",
+        "credit_card_amt_inst_min_regularity_sum",
+    ),
+    "pos_cash_future_instalment_mean_ratio": (
+        "pos_cash_cnt_instalment_future_mean",
+        "pos_cash_cnt_instalment_mean",
+    ),
+    "pos_cash_future_instalment_sum_ratio": (
+        "pos_cash_cnt_instalment_future_sum",
+        "pos_cash_cnt_instalment_sum",
+    ),
 }
 
 REGION_RATINGS = ("region_rating_client", "region_rating_client_w_city")
@@ -103,10 +140,7 @@ def outside_score_features(columns: Sequence[str]) -> list[Feature]:
 
 def burden_and_tenure_features() -> list[Feature]:
     """Ages in years, credit burden, amounts per person, social circle and region rating."""
-    years = [
-        Feature(f"{event}_years", years_ago(f"days_{event}"), (f"days_{event}",))
-        for event in DATED_EVENTS
-    ]
+    years = [Feature(name, years_ago(days), (days,)) for name, days in YEARS_SINCE.items()]
     gaps = [Feature(name, difference(*pair), pair) for name, pair in DIFFERENCES.items()]
     rating = finite(row_mean([finite(name) for name in REGION_RATINGS]))
     return [
@@ -133,13 +167,7 @@ def flag_count_features(columns: Sequence[str]) -> list[Feature]:
 
 def history_ratio_features() -> list[Feature]:
     """Debt, repayment and utilisation ratios between an applicant's history totals."""
-    return ratios(
-        {
-            f"{prefix}_{name}": (f"{prefix}_{numerator}", f"{prefix}_{divisor}")
-            for prefix, catalogue in HISTORY_RATIOS.items()
-            for name, (numerator, divisor) in catalogue.items()
-        }
-    )
+    return ratios(HISTORY_RATIOS)
 
 
 def _score_statistics(columns: Sequence[str]) -> list[Feature]:

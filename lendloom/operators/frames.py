@@ -98,6 +98,11 @@ def to_long(
     return exploded.selectExpr(*kept, f"{text_array(values)}[_slot] AS {name_column}", "value")
 
 
+def with_null_row(frame: DataFrame) -> DataFrame:
+    """Add a row of nulls, so that a report per column is complete even for an empty table."""
+    return union_all([frame, frame.sparkSession.range(1, numPartitions=1).select()])
+
+
 def packed_cells(frame: DataFrame, formulas: Collection[str]) -> DataFrame:
     """The formulas as one array column ``cells``, plus one row of nulls.
 

@@ -8,7 +8,7 @@ from lendloom.ml.boosting import BoostingParams
 from lendloom.ml.search import SearchBudget
 
 # Few trees call for longer steps, and longer steps for smaller trees.
-QUICK_BOOSTING = BoostingParams(n_estimators=12, num_leaves=16, learning_rate=0.3)
+QUICK_BOOSTING = BoostingParams(n_estimators=10, num_leaves=8, learning_rate=0.5)
 QUICK_FOREST_TREES = 30
 QUICK_SEARCH = SearchBudget(trials=3, max_trees=8, patience=3)
 QUICK_MAX_TREES = 20

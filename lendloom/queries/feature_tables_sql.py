@@ -2,13 +2,19 @@
 
 from lendloom.queries import applications_sql, histories_sql
 from lendloom.queries.feature_tables import PREVIEW_COLUMNS
+from lendloom.queries.files_sql import TEXTS_FROM_CSV
 from lendloom.queries.inputs_sql import TEXT_COLUMNS, all_cells, listed, pearson
 
+_BUREAU = f"""
+    SELECT dataset, sk_id_curr, COLUMNS('_(mean|min|max|sum|std)$'),
+        COLUMNS('_(nunique|count|ratio)$')
+    FROM ({histories_sql.BUREAU_FEATURES})
+    JOIN (SELECT * EXCLUDE (bureau_record_count) FROM ({histories_sql.BUREAU_TWO_LEVEL_FEATURES}))
+        USING (dataset, sk_id_curr)"""
+
 FEATURE_TABLE = f"""
     SELECT * FROM ({applications_sql.CLEAN_APPLICATIONS})
-    JOIN ({histories_sql.BUREAU_FEATURES}) USING (dataset, sk_id_curr)
-    JOIN (SELECT * EXCLUDE (bureau_record_count) FROM ({histories_sql.BUREAU_TWO_LEVEL_FEATURES}))
-        USING (dataset, sk_id_curr)
+    JOIN ({_BUREAU}) USING (dataset, sk_id_curr)
     JOIN ({histories_sql.WIDE_PREVIOUS_FEATURES}) USING (dataset, sk_id_curr)
     JOIN ({histories_sql.POS_CASH_FEATURES}) USING (dataset, sk_id_curr)
     JOIN ({histories_sql.WIDE_CARD_FEATURES}) USING (dataset, sk_id_curr)
@@ -17,6 +23,8 @@ FEATURE_TABLE = f"""
 BUILD_FEATURE_TABLE = f"""
     SELECT dataset, sk_id_curr, target, {listed(PREVIEW_COLUMNS)} FROM ({FEATURE_TABLE})"""
 
+FEATURE_TABLE_CSV_HANDOVER = f"SELECT * REPLACE ({TEXTS_FROM_CSV}) FROM ({FEATURE_TABLE})"
+
 _ENGINEERED = f"""
     SELECT * FROM (SELECT dataset, sk_id_curr, target FROM ({applications_sql.CLEAN_APPLICATIONS}))
     JOIN ({applications_sql.EXTERNAL_SCORE_FEATURES}) USING (dataset, sk_id_curr)

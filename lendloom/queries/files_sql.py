@@ -3,7 +3,7 @@
 from lendloom.queries.inputs_sql import APPLICATIONS, NUMBER_COLUMNS, TEXT_COLUMNS, listed
 
 _TOKENS = "('', 'NA', 'N/A', 'null', 'None', 'NaN')"
-_TEXTS = listed(f"CASE WHEN {it} NOT IN {_TOKENS} THEN {it} END AS {it}" for it in TEXT_COLUMNS)
+TEXTS_FROM_CSV = listed(f"if({it} IN {_TOKENS}, NULL, {it}) AS {it}" for it in TEXT_COLUMNS)
 _NUMBERS = listed(f"if(isnan({it}::DOUBLE), NULL, {it}) AS {it}" for it in NUMBER_COLUMNS)
 
-CSV_TABLE_ROUND_TRIP = f"SELECT * REPLACE ({_TEXTS}, {_NUMBERS}) FROM ({APPLICATIONS})"
+CSV_TABLE_ROUND_TRIP = f"SELECT * REPLACE ({TEXTS_FROM_CSV}, {_NUMBERS}) FROM ({APPLICATIONS})"

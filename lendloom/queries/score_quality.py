@@ -6,7 +6,7 @@ from lendloom.columns import APPLICANT, TARGET
 from lendloom.features.engineered import OUTSIDE_SCORES
 from lendloom.features.history import with_history_features
 from lendloom.operators import metrics
-from lendloom.operators.frames import derive, to_long
+from lendloom.operators.frames import derive, to_long, with_null_row
 from lendloom.queries.inputs import raw_train
 from lendloom.sources.tables import read_tables
 
@@ -53,14 +53,15 @@ def history_feature_auc(spark: SparkSession, folder: str) -> DataFrame:
     histories = ["bureau", "pos_cash_balance", "credit_card_balance", "installments_payments"]
     tables = read_tables(spark, folder, ["application_train", *histories])
     labels = tables.pop("application_train").select(APPLICANT, TARGET)
-    signals = to_long(with_history_features(labels, tables), [TARGET], ARREARS_SIGNALS, "feature")
+    features = with_null_row(with_history_features(labels, tables))
+    signals = to_long(features, [TARGET], ARREARS_SIGNALS, "feature")
     return metrics.roc_auc(signals, TARGET, "value", ["feature"])
 
 
 def _risks(spark: SparkSession, folder: str) -> DataFrame:
     """The outside scores negated, since a low score means high risk."""
     risks = {name: f"-{name}" for name in OUTSIDE_SCORES}
-    return to_long(raw_train(spark, folder), [TARGET], risks, "score_name")
+    return to_long(with_null_row(raw_train(spark, folder)), [TARGET], risks, "score_name")
 
 
 def _counts(spark: SparkSession, folder: str) -> DataFrame:
