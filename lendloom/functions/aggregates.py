@@ -4,18 +4,18 @@ Merging partial moments leaves rounding noise, so a constant column can show a t
 These formulas decide constancy from the minimum and maximum, which are exact.
 """
 
+from lendloom.functions.scalar import is_finite
+
 
 def sample_std(value: str) -> str:
     """Sample standard deviation: null below two values and 0 for equal ones."""
     return f"stddev_samp({value}) * int(min({value}) < max({value}))"
 
 
-def correlation(left: str, right: str) -> str:
-    """Pearson correlation over the rows that have both values; null if either is constant."""
-    x = f"if({right} IS NULL, NULL, {left})"
-    y = f"if({left} IS NULL, NULL, {right})"
-    pearson = f"try_divide(covar_pop({left}, {right}), stddev_pop({x}) * stddev_pop({y}))"
+def correlation(x: str, y: str) -> str:
+    """Pearson correlation of two values that are null in the same rows; null if one is constant."""
+    pearson = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
     return (
-        f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) AND abs({pearson}) < 2 "
+        f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) AND {is_finite(pearson)} "
         f"THEN greatest(-1D, least(1D, {pearson})) END"
     )

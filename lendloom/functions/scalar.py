@@ -6,10 +6,15 @@ DAYS_PER_YEAR = 365.25
 LABEL_SEPARATORS = " -/"
 
 
+def is_finite(value: str) -> str:
+    """Whether the value is neither NaN nor infinite."""
+    # Spark orders NaN above infinity, so one comparison rules out both.
+    return f"abs(double({value})) < double('inf')"
+
+
 def finite(value: str) -> str:
     """The value as a double, or null if it is NaN or infinite."""
-    # Spark orders NaN above infinity, so one comparison rules out both.
-    return f"CASE WHEN abs(double({value})) < double('inf') THEN double({value}) END"
+    return f"if({is_finite(value)}, double({value}), NULL)"
 
 
 def ratio(numerator: str, divisor: str) -> str:

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
+from lendloom.functions.scalar import finite, is_finite
 from lendloom.functions.sql import literal
 from lendloom.ml.dictionary import CategoryDictionary
-from lendloom.operators.frames import aggregate, aggregate_each, finite_values, to_long
+from lendloom.operators.frames import aggregate, aggregate_each, doubles, to_long
 from lendloom.operators.quantiles import medians
 
 NUMBER_STRATEGIES = ("median", "mean", "most_frequent", "constant")
@@ -49,7 +50,7 @@ def fit_numbers(
         _check_strategy(strategy, NUMBER_STRATEGIES)
     if not columns:
         return []
-    values = finite_values(columns)
+    values = doubles(columns)
     moments = _moments(frame, values)
     two_valued = _modes_of_two_valued(frame, values, moments)
 
@@ -102,7 +103,8 @@ def _moments(frame: DataFrame, values: Mapping[str, str]) -> dict[str, Row]:
         "mean": "avg(value)",
         "variance": "var_pop(value)",
     }
-    return {row.column_name: row for row in aggregate_each(frame, values, formulas).collect()}
+    moments = aggregate_each(frame, values, formulas, then=finite("value"))
+    return {row.column_name: row for row in moments.collect()}
 
 
 def _modes_of_two_valued(
@@ -142,7 +144,7 @@ def _fill_values(
         return {name: moments[name].mean for name in values}
     if strategy == "median":
         return medians(frame, values)
-    cells = to_long(frame, [], values, "column_name").where("value IS NOT NULL")
+    cells = to_long(frame, [], values, "column_name").where(is_finite("value"))
     counts = aggregate(cells, ["column_name", "value"], {"size": "count(1)"})
     modes = aggregate(counts, ["column_name"], {"mode": "min_by(value, struct(-size, value))"})
     return dict(map(tuple, modes.collect()))

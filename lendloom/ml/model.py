@@ -12,8 +12,9 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendloom.columns import APPLICANT, SCORE, TARGET
+from lendloom.columns import APPLICANT, SCORE
 from lendloom.functions.sql import quote
 from lendloom.ml.design_matrix import DesignMatrixModel
 from lendloom.ml.persistence import JsonPersistence
@@ -75,7 +76,9 @@ def with_score(
     classifier: ProbabilisticClassificationModel, vectors: DataFrame, name: str = SCORE
 ) -> DataFrame:
     """Add the probability of label 1 to rows that already have their feature vector."""
-    return classifier.transform(vectors).withColumn(name, vector_to_array("probability")[1])
+    # A forest that never saw label 1 has no entry for it.
+    score = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
+    return classifier.transform(vectors).withColumn(name, score)
 
 
 def arranged_for_fitting(rows: DataFrame, row_count: int, width: int) -> DataFrame:
@@ -92,6 +95,4 @@ def arranged_for_fitting(rows: DataFrame, row_count: int, width: int) -> DataFra
         math.ceil(row_count * width / MAX_CELLS_PER_TASK),
         1,
     )
-    # Declaring both classes saves the learner a pass, and holds even if one of them is absent.
-    labelled = rows.withMetadata(TARGET, {"ml_attr": {"type": "nominal", "num_vals": 2}})
-    return checkpointed(labelled.repartition(partitions, APPLICANT).sortWithinPartitions(APPLICANT))
+    return checkpointed(rows.repartition(partitions, APPLICANT).sortWithinPartitions(APPLICANT))

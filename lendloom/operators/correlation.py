@@ -6,9 +6,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from lendloom.functions.aggregates import correlation
-from lendloom.functions.scalar import finite
+from lendloom.functions.scalar import is_finite
 from lendloom.functions.sql import array, quote, text_array
-from lendloom.operators.frames import aggregate, packed_cells
+from lendloom.operators.frames import aggregate, derive, packed_cells
 from lendloom.operators.ranking import strongest_first, top
 
 
@@ -42,13 +42,16 @@ def _correlate(
     frame: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]
 ) -> DataFrame:
     """Correlate the listed pairs of column positions in one scan with fixed-size state."""
-    rows = packed_cells(frame, [finite(quote(name)) for name in columns])
+    rows = packed_cells(frame, [f"double({quote(name)})" for name in columns])
     lefts, rights = (array((str(pair[side]) for pair in pairs), "int") for side in (0, 1))
     values = rows.selectExpr("cells", f"posexplode({lefts}) AS (pair, a)").selectExpr(
         "pair", "cells[a] AS x", f"cells[{rights}[pair]] AS y"
     )
+    complete = f"{is_finite('x')} AND {is_finite('y')}"
     correlated = aggregate(
-        values, ["pair"], {"pair_count": "count(x, y)", "correlation": correlation("x", "y")}
+        derive(values, {side: f"if({complete}, {side}, NULL)" for side in "xy"}),
+        ["pair"],
+        {"pair_count": "count(x)", "correlation": correlation("x", "y")},
     )
     names = text_array(columns)
     return correlated.selectExpr(

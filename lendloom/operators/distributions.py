@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.sql import literal, quote
-from lendloom.operators.frames import aggregate, derive, finite_values, small_frame, to_long
+from lendloom.operators.frames import aggregate, derive, doubles, small_frame, to_long
 from lendloom.operators.quantiles import quantiles
 
 # Whiskers reach this many interquartile ranges beyond the box.
@@ -19,7 +19,7 @@ def quantile_bounds(
     frame: DataFrame, columns: Sequence[str], lower: float = 0.01, upper: float = 0.99
 ) -> Bounds:
     """The two exact quantiles between which each column's values count as typical."""
-    found = quantiles(frame, finite_values(columns), [lower, upper])
+    found = quantiles(frame, doubles(columns), [lower, upper])
     return {name: each.values for name, each in found.items()}
 
 

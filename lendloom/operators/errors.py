@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendloom.functions.scalar import flag
 from lendloom.functions.sql import array, literal, quote, struct, text_array
-from lendloom.operators.frames import aggregate, derive, finite_values, small_frame
+from lendloom.operators.frames import aggregate, derive, doubles, small_frame
 from lendloom.operators.quantiles import medians
 from lendloom.operators.ranking import Order, strongest_first, top, top_per_group, with_rank
 
@@ -62,7 +62,7 @@ def error_summary(judged: DataFrame) -> DataFrame:
 def error_profile(judged: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column, its median overall and in each group, ranked by false-negative gap."""
     series = {}
-    for name, value in finite_values(columns).items():
+    for name, value in doubles(columns).items():
         series[name, "overall"] = value
         for group in ERROR_GROUPS:
             series[name, group] = f"if(error_group = '{group}', {value}, NULL)"

@@ -79,6 +79,11 @@ def aligned_columns(frame: DataFrame, types: Mapping[str, str]) -> dict[str, str
     }
 
 
+def doubles(columns: Iterable[str]) -> dict[str, str]:
+    """Formulas for each column as a double."""
+    return {name: f"double({quote(name)})" for name in columns}
+
+
 def finite_values(columns: Iterable[str]) -> dict[str, str]:
     """Formulas for the finite values of each column."""
     return {name: finite(quote(name)) for name in columns}
@@ -116,14 +121,15 @@ def packed_cells(frame: DataFrame, formulas: Collection[str]) -> DataFrame:
 
 
 def aggregate_each(
-    frame: DataFrame, values: Mapping[str, str], formulas: Mapping[str, str]
+    frame: DataFrame, values: Mapping[str, str], formulas: Mapping[str, str], then: str = "value"
 ) -> DataFrame:
     """Apply the same aggregates of ``value`` to many columns: one row per ``column_name``.
 
-    The plan holds each aggregate once, however wide the table is. The formulas must skip nulls.
+    ``then`` is a formula that each value goes through first. The plan holds it and the aggregates
+    once, however wide the table is. The aggregates must skip nulls.
     """
     cells = packed_cells(frame, values.values())
-    cells = cells.selectExpr("posexplode_outer(cells) AS (_slot, value)")
+    cells = derive(cells.selectExpr("posexplode_outer(cells) AS (_slot, value)"), {"value": then})
     return aggregate(cells, ["_slot"], formulas).selectExpr(
         f"{text_array(values)}[_slot] AS column_name", *map(quote, formulas)
     )

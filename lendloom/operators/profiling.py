@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.aggregates import sample_std
+from lendloom.functions.scalar import finite
 from lendloom.functions.sql import array, literal, quote, struct, text_array
 from lendloom.operators.frames import (
     aggregate,
     aggregate_each,
     derive,
-    finite_values,
+    doubles,
     float_columns,
     small_frame,
     text_columns,
@@ -115,7 +116,7 @@ def percentile_table(
     rank_error: float = 0.0,
 ) -> DataFrame:
     """Per column, ``value_count`` and the named quantiles of its finite values."""
-    found = quantiles(frame, finite_values(columns), list(percentiles.values()), rank_error)
+    found = quantiles(frame, doubles(columns), list(percentiles.values()), rank_error)
     fields = ", ".join(f"{quote(name)} double" for name in percentiles)
     return small_frame(
         frame.sparkSession,
@@ -127,9 +128,8 @@ def percentile_table(
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, range and exact percentiles of each column's finite values."""
     points = {"min": 0.0, **PERCENTILES, "max": 1.0}
-    moments = aggregate_each(
-        frame, finite_values(columns), {"mean": "avg(value)", "std": sample_std("value")}
-    )
+    formulas = {"mean": "avg(value)", "std": sample_std("value")}
+    moments = aggregate_each(frame, doubles(columns), formulas, then=finite("value"))
     described = moments.join(percentile_table(frame, columns, points), "column_name")
     return described.select("column_name", "value_count", "mean", "std", *points)
 
@@ -138,7 +138,7 @@ def medians_by_class(frame: DataFrame, columns: Sequence[str], label: str) -> Da
     """Each column's exact median among rows with label 0 and with label 1."""
     series = {
         (name, value): f"if({quote(label)} = {literal(value)}, {formula}, NULL)"
-        for name, formula in finite_values(columns).items()
+        for name, formula in doubles(columns).items()
         for value in (0, 1)
     }
     found = medians(frame, series)

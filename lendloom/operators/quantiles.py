@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.functions.scalar import is_finite
 from lendloom.functions.sql import array, literal
 from lendloom.operators.frames import aggregate, derive, packed_cells, small_frame
 
@@ -26,7 +27,7 @@ _BIN_CONTENT = {"size": "count(1)", "low": "min(value)", "high": "max(value)"}
 
 @dataclass(frozen=True)
 class Quantiles:
-    """A series' number of non-null values and its quantiles, which are None without values."""
+    """A series' number of finite values and its quantiles, which are None without values."""
 
     count: int
     values: tuple[float | None, ...]
@@ -40,7 +41,7 @@ def quantiles[K: Hashable](
 ) -> dict[K, Quantiles]:
     """Quantiles of each series, interpolated linearly at position ``q * (n - 1)``.
 
-    A series is a formula that yields a finite double, or null for rows to leave out. With a
+    A series is a formula that yields a double; nulls, NaN and infinities are left out. With a
     ``rank_error`` the search stops once each answer is within that share of ``n`` from its true
     rank, which saves scans; the minimum and maximum stay exact.
     """
@@ -100,7 +101,7 @@ def _locate(
     if not series:
         return []
     values = packed_cells(frame, series).selectExpr("posexplode_outer(cells) AS (series, value)")
-    values = values.where("value IS NOT NULL")
+    values = values.where(is_finite("value"))
     wanted = array(array(literal(float(each)) for each in row) for row in probabilities)
     is_wanted = (
         f"exists({wanted}[series], "

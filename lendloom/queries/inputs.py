@@ -40,6 +40,11 @@ def spread_applications(spark: SparkSession, folder: str) -> DataFrame:
     return across_cores(raw_applications(spark, folder), APPLICANT)
 
 
+def cleaned_train(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled applications as the models get them."""
+    return clean(spread_train(spark, folder))
+
+
 def history_of_applicants(spark: SparkSession, folder: str, histories: Sequence[str]) -> DataFrame:
     """The key of every train and test applicant with the features of the named histories."""
     tables = read_tables(spark, folder, [*APPLICATION_TABLES, *histories])

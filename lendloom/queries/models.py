@@ -27,14 +27,13 @@ from lendloom.queries.budgets import (
     QUICK_SEARCH,
 )
 from lendloom.queries.inputs import (
-    raw_train,
+    cleaned_train,
     scratch_store,
     stored_training_features,
     training_features,
 )
-from lendloom.sources.schemas import APPLICATION_TABLES
 from lendloom.sources.store import Store
-from lendloom.sources.tables import read_tables
+from lendloom.sources.tables import read_table
 
 
 def logistic_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,12 +53,12 @@ def boosted_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients of the logistic model fitted on all labelled applicants."""
-    return baselines.coefficient_table(clean(raw_train(spark, folder)))
+    return baselines.coefficient_table(cleaned_train(spark, folder))
 
 
 def compare_baseline_models(spark: SparkSession, folder: str) -> DataFrame:
     """The three model families, ranked on the same held-out applicants."""
-    cleaned, store = clean(raw_train(spark, folder)), scratch_store(spark)
+    cleaned, store = cleaned_train(spark, folder), scratch_store(spark)
     return baseline.compare_models(cleaned, store, QUICK_BOOSTING, QUICK_FOREST_TREES)
 
 
@@ -87,7 +86,7 @@ def feature_split_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def analyze_model_errors(spark: SparkSession, folder: str) -> DataFrame:
     """How misjudged applicants differ in the input columns that matter most to the model."""
-    cleaned = clean(raw_train(spark, folder))
+    cleaned = cleaned_train(spark, folder)
     return diagnosis.diagnose_errors(cleaned, scratch_store(spark), QUICK_BOOSTING)
 
 
@@ -152,8 +151,8 @@ def explain_final_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def shapley_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every test applicant's log-odds as a sum of contributions from the application's features."""
-    train, test = map(clean, read_tables(spark, folder, APPLICATION_TABLES).values())
-    model = fit_boosted(train, QUICK_BOOSTING)
+    model = fit_boosted(cleaned_train(spark, folder), QUICK_BOOSTING)
+    test = clean(read_table(spark, folder, "application_test"))
     return with_constants(attributions(model, test, [APPLICANT]), "trees int", [model.trees])
 
 
@@ -163,13 +162,13 @@ def raw_tables_to_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _held_out(spark: SparkSession, folder: str, fit: Callable[[DataFrame], RiskModel]) -> DataFrame:
-    result = holdout(clean(with_split(raw_train(spark, folder), APPLICANT, TARGET)), fit)
+    result = holdout(with_split(cleaned_train(spark, folder), APPLICANT, TARGET), fit)
     figures = [result.valid_auc(), result.model.trees]
     return with_constants(result.scores, "valid_auc double, trees int", figures)
 
 
 def _importance(spark: SparkSession, folder: str, measure: str) -> DataFrame:
-    with prepared_folds(clean(raw_train(spark, folder))) as folds:
+    with prepared_folds(cleaned_train(spark, folder)) as folds:
         models = folds.fit(QUICK_BOOSTING)
     importances = validation.publish_importance(models, scratch_store(spark), measure)
     return with_constants(importances, "trees int", [QUICK_BOOSTING.n_estimators])

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.columns import APPLICANT, CREDIT_RECORD
-from lendloom.features.cleaning import BASIC_RATIOS, clean
+from lendloom.features.cleaning import BASIC_RATIOS
 from lendloom.features.history import history_features
 from lendloom.ml.boosting import fit_boosted
 from lendloom.operators.rollup import ALL_STATISTICS
 from lendloom.queries.budgets import QUICK_BOOSTING
-from lendloom.queries.inputs import raw_train, scratch_store
+from lendloom.queries.inputs import cleaned_train, scratch_store
 from lendloom.sources import files
 from lendloom.sources.growing_tables import AppendedTable, KeyedTable
 from lendloom.sources.tables import find_table, read_table, read_tables
@@ -88,7 +88,7 @@ def stream_application_features(spark: SparkSession, folder: str) -> DataFrame:
 def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """The test applications' scores, given on arrival by a saved boosted model."""
     store = scratch_store(spark)
-    store.write_model("model", fit_boosted(clean(raw_train(spark, folder)), QUICK_BOOSTING))
+    store.write_model("model", fit_boosted(cleaned_train(spark, folder), QUICK_BOOSTING))
     arriving = _arrivals(spark, folder, "application_test")
     applications.stream_scores(arriving, store.latest("model").path, store).awaitTermination()
     return applications.read_streamed_scores(store)

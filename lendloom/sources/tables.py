@@ -13,7 +13,7 @@ from lendloom.sources.csv_tables import read_csv
 from lendloom.sources.schemas import SCHEMAS
 
 # Table sizes in bytes. Smaller ones are done before a shuffle is; larger ones have many row groups.
-_WORTH_DEALING = range(1 << 20, 256 << 20)
+_WORTH_DEALING = range(4 << 20, 256 << 20)
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

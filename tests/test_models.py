@@ -19,6 +19,12 @@ from tests.support import assert_has, assert_same_table, by_key, pairwise_auc
 
 PARAMS = BoostingParams(n_estimators=4, num_leaves=8, learning_rate=0.3, min_child_samples=5)
 
+for_each_family = pytest.mark.parametrize(
+    "fit",
+    [fit_logistic, partial(fit_forest, trees=8), partial(fit_boosted, params=PARAMS)],
+    ids=["logistic", "forest", "boosted"],
+)
+
 
 @pytest.fixture(scope="module")
 def split(planted):
@@ -30,11 +36,7 @@ def validated(planted):
     return cross_validate(planted, PARAMS, folds=3)
 
 
-@pytest.mark.parametrize(
-    "fit",
-    [fit_logistic, partial(fit_forest, trees=8), partial(fit_boosted, params=PARAMS)],
-    ids=["logistic", "forest", "boosted"],
-)
+@for_each_family
 def test_every_family_learns_the_planted_signal(split, store, fit):
     result = holdout(split, fit)
     valid = result.valid_scores.toPandas()
@@ -46,6 +48,12 @@ def test_every_family_learns_the_planted_signal(split, store, fit):
     assert_same_table(rescored.select(result.scores.columns), result.scores)
 
 
+@for_each_family
+def test_without_any_default_in_training_all_scores_are_low(planted, fit):
+    scored = fit(planted.where("target = 0")).transform(planted)
+    assert scored.where("score < 0.1").count() == 3000
+
+
 def test_validation_rows_and_row_order_do_not_reach_the_model(split):
     fit = partial(fit_boosted, params=replace(PARAMS, subsample=0.7, colsample=0.7, balanced=True))
     tampered = derive(
