@@ -13,19 +13,26 @@ from lendloom.operators.frames import (
     aggregate_each,
     derive,
     doubles,
+    finite_values,
     float_columns,
     small_frame,
     text_columns,
     to_long,
+    with_null_row,
 )
 from lendloom.operators.quantiles import medians, quantiles
 from lendloom.operators.ranking import top, top_per_group
 
 PERCENTILES = {"p1": 0.01, "p5": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
+RANGE_AND_PERCENTILES = {"min": 0.0, **PERCENTILES, "max": 1.0}
 LOW_CARDINALITY_LIMIT = 20
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
-_SKETCH_BITS = 14
+_HLL_BITS = 14
+
+# A KLL sketch of this size is within 0.04% of the true rank 99 times in 100.
+_KLL_SIZE = 8192
+_MERGE_LANES = 256
 
 
 def overview(frame: DataFrame, label: str) -> DataFrame:
@@ -85,7 +92,7 @@ def approx_distinct_counts(frame: DataFrame) -> DataFrame:
         name: f"if({value} IS NULL, NULL, xxhash64({value}))"
         for name, value in _without_nan(frame, frame.columns).items()
     }
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(value, {_SKETCH_BITS}))"
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(value, {_HLL_BITS}))"
     return aggregate_each(
         frame,
         hashes,
@@ -109,14 +116,38 @@ def rate_by_category(
     )
 
 
-def percentile_table(
-    frame: DataFrame,
-    columns: Sequence[str],
-    percentiles: Mapping[str, float],
-    rank_error: float = 0.0,
+def approx_percentiles(
+    frame: DataFrame, columns: Sequence[str], percentiles: Mapping[str, float]
+) -> DataFrame:
+    """``exact_percentiles`` within 0.1% of the rows, from one scan into fixed-size sketches.
+
+    The count and the quantiles 0 and 1 stay exact.
+    """
+    sketches = array(
+        f"kll_sketch_agg_double({value}, {_KLL_SIZE})" for value in finite_values(columns).values()
+    )
+    # Tasks are merged by lane and lanes by column, so that no task gets all sketches.
+    lanes = derive(with_null_row(frame), {"_lane": f"spark_partition_id() % {_MERGE_LANES}"})
+    merged = aggregate(
+        aggregate(lanes, ["_lane"], {"sketches": sketches}).selectExpr("posexplode(sketches)"),
+        ["pos"],
+        {"sketch": f"kll_merge_agg_double(col, {_KLL_SIZE})"},
+    )
+    count = "kll_sketch_get_n_double(sketch)"
+    estimates = {
+        name: f"if({count} > 0, kll_sketch_get_quantile_double(sketch, {literal(float(q))}), NULL)"
+        for name, q in percentiles.items()
+    }
+    return merged.selectExpr(
+        aliased({"column_name": f"{text_array(columns)}[pos]", "value_count": count, **estimates})
+    )
+
+
+def exact_percentiles(
+    frame: DataFrame, columns: Sequence[str], percentiles: Mapping[str, float]
 ) -> DataFrame:
     """Per column, ``value_count`` and the named quantiles of its finite values."""
-    found = quantiles(frame, doubles(columns), list(percentiles.values()), rank_error)
+    found = quantiles(frame, doubles(columns), list(percentiles.values()))
     fields = ", ".join(f"{quote(name)} double" for name in percentiles)
     return small_frame(
         frame.sparkSession,
@@ -127,11 +158,11 @@ def percentile_table(
 
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, range and exact percentiles of each column's finite values."""
-    points = {"min": 0.0, **PERCENTILES, "max": 1.0}
     formulas = {"mean": "avg(value)", "std": sample_std("value")}
     moments = aggregate_each(frame, doubles(columns), formulas, then=finite("value"))
-    described = moments.join(percentile_table(frame, columns, points), "column_name")
-    return described.select("column_name", "value_count", "mean", "std", *points)
+    percentiles = exact_percentiles(frame, columns, RANGE_AND_PERCENTILES)
+    described = moments.join(percentiles, "column_name")
+    return described.select("column_name", "value_count", "mean", "std", *RANGE_AND_PERCENTILES)
 
 
 def medians_by_class(frame: DataFrame, columns: Sequence[str], label: str) -> DataFrame:

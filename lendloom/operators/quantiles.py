@@ -34,20 +34,15 @@ class Quantiles:
 
 
 def quantiles[K: Hashable](
-    frame: DataFrame,
-    series: Mapping[K, str],
-    probabilities: Sequence[float],
-    rank_error: float = 0.0,
+    frame: DataFrame, series: Mapping[K, str], probabilities: Sequence[float]
 ) -> dict[K, Quantiles]:
     """Quantiles of each series, interpolated linearly at position ``q * (n - 1)``.
 
-    A series is a formula that yields a double; nulls, NaN and infinities are left out. With a
-    ``rank_error`` the search stops once each answer is within that share of ``n`` from its true
-    rank, which saves scans; the minimum and maximum stay exact.
+    A series is a formula that yields a double; nulls, NaN and infinities are left out.
     """
     if not all(0 <= probability <= 1 for probability in probabilities):
         raise ValueError(f"Probabilities must lie between 0 and 1: {probabilities}")
-    found = _locate(frame, list(series.values()), [probabilities] * len(series), rank_error)
+    found = _locate(frame, list(series.values()), [probabilities] * len(series))
     return {
         name: Quantiles(
             count=bins[0].total if bins else 0,
@@ -86,22 +81,18 @@ class _Bin(NamedTuple):
     high: float
 
     def hides(self, probabilities: Sequence[float]) -> bool:
+        """Whether the quantiles need a value that the ends of this bin do not tell."""
         positions = [probability * (self.total - 1) for probability in probabilities]
         ranks = [nearest(position) for position in positions for nearest in (math.floor, math.ceil)]
         return self.low < self.high and any(0 < rank - self.start < self.size - 1 for rank in ranks)
 
 
 def _locate(
-    frame: DataFrame,
-    series: Sequence[str],
-    probabilities: Sequence[Sequence[float]],
-    rank_error: float = 0.0,
+    frame: DataFrame, series: Sequence[str], probabilities: Sequence[Sequence[float]]
 ) -> list[list[_Bin]]:
     """The settled bins of each series."""
     if not series:
         return []
-    values = packed_cells(frame, series).selectExpr("posexplode_outer(cells) AS (series, value)")
-    values = values.where(is_finite("value"))
     wanted = array(array(literal(float(each)) for each in row) for row in probabilities)
     is_wanted = (
         f"exists({wanted}[series], "
@@ -109,29 +100,31 @@ def _locate(
     )
 
     settled = [[] for _ in series]
-    histogram = _log_histogram(values, max(_BINS_PER_LOG_UNIT, _resolution_for(rank_error)))
+    histogram = _log_histogram(_values(frame, dict(enumerate(series))))
     while True:
         unsettled = []
         for row in histogram.where(is_wanted).selectExpr(*_Bin._fields).collect():
             found = _Bin(*row)
-            if found.size > rank_error * found.total and found.hides(probabilities[found.series]):
+            if found.hides(probabilities[found.series]):
                 unsettled.append(found)
             else:
                 settled[found.series].append(found)
         if not unsettled:
             return settled
-        histogram = _split_bins(values, unsettled)
+        still_open = {each.series: series[each.series] for each in sorted(unsettled)}
+        histogram = _split_bins(_values(frame, still_open), unsettled)
 
 
-def _resolution_for(rank_error: float) -> int:
-    """First bins so fine that one scan is enough for values spread over a few octaves."""
-    return min(math.ceil(1 / rank_error), 1024) if rank_error else 0
+def _values(frame: DataFrame, series: Mapping[int, str]) -> DataFrame:
+    cells = packed_cells(frame, series.values()).selectExpr("posexplode_outer(cells)")
+    values = cells.selectExpr(f"{array(map(str, series))}[pos] AS series", "col AS value")
+    return values.where(is_finite("value"))
 
 
-def _log_histogram(values: DataFrame, resolution: int) -> DataFrame:
+def _log_histogram(values: DataFrame) -> DataFrame:
     binned = derive(
         values,
-        {"negative": "value < 0", "bin": f"floor(ln(abs(double(value))) * {resolution})"},
+        {"negative": "value < 0", "bin": f"floor(ln(abs(double(value))) * {_BINS_PER_LOG_UNIT})"},
     )
     return derive(
         aggregate(binned, ["series", "negative", "bin"], _BIN_CONTENT),

@@ -19,7 +19,6 @@ TABLES_WITH_AMOUNTS = (
     "credit_card_balance",
     "installments_payments",
 )
-QUANTILE_RANK_ERROR = 0.001
 
 
 def history_key_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,13 +69,13 @@ def describe_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_history_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Percentiles of every amount within 0.1% of the rows, in fewer scans than exact ones."""
-    points = {"min": 0.0, **profiling.PERCENTILES, "max": 1.0}
+    """Percentiles of every amount within 0.1% of the rows, from a single scan."""
+    points = profiling.RANGE_AND_PERCENTILES
     return _per_table(
         spark,
         folder,
         TABLES_WITH_AMOUNTS,
-        lambda rows: profiling.percentile_table(rows, _amounts(rows), points, QUANTILE_RANK_ERROR),
+        lambda rows: profiling.approx_percentiles(rows, _amounts(rows), points),
     )
 
 

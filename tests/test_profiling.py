@@ -21,6 +21,7 @@ def test_every_column_is_reported_even_without_values(table, rows):
         profiling.missing_counts(frame, COLUMNS),
         profiling.medians_by_class(frame, COLUMNS, "label"),
         profiling.approx_distinct_counts(frame.drop("label")),
+        profiling.approx_percentiles(frame, COLUMNS, profiling.PERCENTILES),
         correlation.label_correlations(frame, COLUMNS, "label"),
     ]
     described, *others = (by_key(report, "column_name") for report in reports)

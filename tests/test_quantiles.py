@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lendloom.operators.profiling import approx_percentiles
 from lendloom.operators.quantiles import Quantiles, lower_quantiles, medians, quantiles
 
 PROBABILITIES = [0, 0.01, 0.25, 0.5, 0.731, 0.99, 1]
@@ -11,7 +12,7 @@ PROBABILITIES = [0, 0.01, 0.25, 0.5, 0.731, 0.99, 1]
 
 @pytest.fixture(scope="module")
 def awkward():
-    draw, size = np.random.default_rng(3), 20_001
+    draw, size = np.random.default_rng(3), 200_001
     return {
         "normal": draw.normal(size=size),
         "heavy_tail": draw.lognormal(0, 30, size),
@@ -34,11 +35,13 @@ def test_quantiles_are_exact_on_awkward_distributions(spark, awkward):
 
 def test_estimates_keep_their_rank_error(spark, awkward):
     frame = spark.createDataFrame(pa.table(awkward))
-    found = quantiles(frame, {name: name for name in awkward}, PROBABILITIES, rank_error=0.001)
-    for name, numbers in awkward.items():
-        estimates, size = found[name].values, len(numbers)
+    report = approx_percentiles(frame, list(awkward), {str(q): q for q in PROBABILITIES}).collect()
+    assert len(report) == len(awkward)
+    for name, size, *estimates in report:
+        numbers = awkward[name]
+        assert size == len(numbers)
         assert (estimates[0], estimates[-1]) == (numbers.min(), numbers.max())
-        assert list(estimates) == sorted(estimates)
+        assert estimates == sorted(estimates)
         for probability, estimate in zip(PROBABILITIES, estimates):
             assert (numbers < estimate).sum() <= (probability + 0.001) * size + 1
             assert (numbers <= estimate).sum() >= (probability - 0.001) * size - 1
