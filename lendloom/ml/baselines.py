@@ -22,9 +22,9 @@ MAX_LOGISTIC_ITERATIONS = 1000
 # MLlib's limit on the depth of a tree.
 MAX_DEPTH = 30
 
-# A leaf must also hold this share of the weight. That matters only beyond several hundred
-# thousand rows, where it keeps the model, which every executor needs, from growing with the data.
-FOREST_MIN_LEAF_SHARE = 1 / 50_000
+# A leaf must also hold this share of the weight. That matters only beyond a quarter of a
+# million rows, where it keeps the model, which every executor needs, from growing with the data.
+FOREST_MIN_LEAF_SHARE = 1 / 25_000
 
 
 def fit_on_design_matrix(
@@ -65,6 +65,8 @@ def fit_forest(labelled: DataFrame, trees: int = FOREST_TREES, seed: int = SEED)
         minInstancesPerNode=FOREST_MIN_LEAF_ROWS,
         minWeightFractionPerNode=FOREST_MIN_LEAF_SHARE,
         featureSubsetStrategy="sqrt",
+        # Rows remember their nodes, so the growing forest is not sent out again for every level.
+        cacheNodeIds=True,
         seed=seed,
     )
     return fit_on_design_matrix(labelled, DesignMatrix().fit(labelled), lambda _: learner)

@@ -9,7 +9,7 @@ from lendloom.functions.sql import quote
 from lendloom.operators.frames import derive
 
 MAX_BROADCAST_BYTES = 32 << 20
-SALTS = 64
+SALTS = 1024
 
 
 def attach(parents: DataFrame, summaries: Iterable[DataFrame], key: str) -> DataFrame:
@@ -47,11 +47,15 @@ def lookup_join(
     """Add the columns of a table with one row per key to rows in which a key may dominate.
 
     The lookup table is measured and broadcast if it is small. Otherwise the join is salted: the
-    expression ``spread_by``, which should vary within a key, deals each key's rows to many tasks.
+    expression ``spread_by``, which should vary within a key, deals each key's rows to many tasks,
+    and a lookup row is copied only for the salts that its key has. A stream needs no salt, since
+    the size of its batches can be limited.
     """
     size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), key, "left")
+    if rows.isStreaming:
+        return rows.join(lookup, key, "left")
     salted = derive(rows, {"_salt": f"int(pmod(xxhash64({spread_by}), {SALTS}))"})
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendloom.functions.aggregates import sample_std
 from lendloom.functions.scalar import finite
-from lendloom.functions.sql import array, literal, quote, struct, text_array
+from lendloom.functions.sql import aliased, array, literal, quote, struct, text_array
 from lendloom.operators.frames import (
     aggregate,
     aggregate_each,

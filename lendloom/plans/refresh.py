@@ -12,7 +12,7 @@ from lendloom.columns import APPLICANT, CREDIT_RECORD
 from lendloom.features import delinquency
 from lendloom.features.history import INSTALLMENT_ROLLUP, with_payment_behaviour
 from lendloom.operators.frames import aggregate, derive
-from lendloom.operators.joins import attach
+from lendloom.operators.joins import attach, lookup_join
 from lendloom.operators.rollup import (
     ALL_STATISTICS,
     Rollup,
@@ -80,9 +80,7 @@ class DelinquencyFeatures:
 
         owned = bureau.select(CREDIT_RECORD, APPLICANT)
         if self.applicants.exists():
-            reported = reports.select(CREDIT_RECORD).distinct()
-            owners = owned.join(reported, CREDIT_RECORD, "left_semi").select(APPLICANT).distinct()
-            owned = owned.join(owners, APPLICANT, "left_semi")
+            owned = _of_reported_owners(owned, reports)
         with cached(owned):
             counts = self.records.read(keys=owned)
             profiles = delinquency.profile_from_counts(counts, keep=[LAST_DELIVERY])
@@ -105,3 +103,11 @@ class DelinquencyFeatures:
             [CREDIT_RECORD],
             {**sums, LAST_DELIVERY: f"max({LAST_DELIVERY})"},
         )
+
+
+def _of_reported_owners(owned: DataFrame, reports: DataFrame) -> DataFrame:
+    """All records of the applicants who own a reported one. One owner may have very many."""
+    reported = owned.join(reports.select(CREDIT_RECORD).distinct(), CREDIT_RECORD, "left_semi")
+    owners = reported.selectExpr(APPLICANT, "true AS reported").distinct()
+    marked = lookup_join(owned, owners, APPLICANT, spread_by=CREDIT_RECORD)
+    return marked.where("reported").select(owned.columns)

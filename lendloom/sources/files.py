@@ -4,7 +4,7 @@ import posixpath
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -24,6 +24,11 @@ def size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def source_folders(frame: DataFrame) -> list[str]:
+    """The folders that a frame reads. For a stored table, they tell its version."""
+    return sorted({posixpath.dirname(uri) for uri in frame.inputFiles()})
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
     system, location = _locate(spark, folder)
