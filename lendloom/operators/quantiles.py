@@ -94,6 +94,7 @@ def _locate(
     if not series:
         return []
     wanted = array(array(literal(float(each)) for each in row) for row in probabilities)
+    # A bin is needed if it holds the rank just below or just above the position of a quantile.
     is_wanted = (
         f"exists({wanted}[series], "
         "q -> q * (total - 1) > start - 1 AND q * (total - 1) < start + size)"

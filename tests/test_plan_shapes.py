@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lendloom.queries import applications, histories, inputs, score_quality
+from lendloom.sources.tables import across_cores
 from tests.support import physical_plan
 
 
@@ -39,6 +40,14 @@ def test_counting_applicants_reads_no_history(spark, tiny_folder):
     assert physical_plan(labels).count("FileScan") == 1
 
 
+@pytest.mark.parametrize(("rows", "shuffles"), [(1000, 0), (1_000_000, 1)])
+def test_only_a_sizeable_single_file_is_dealt_to_all_cores(spark, tmp_path, rows, shuffles):
+    path = str(tmp_path / "one file")
+    spark.range(rows, numPartitions=1).selectExpr("xxhash64(id) AS key").write.parquet(path)
+    plan = physical_plan(across_cores(spark.read.parquet(path), "key"))
+    assert plan.count("Exchange") == shuffles
+
+
 def test_only_the_needed_columns_are_read(spark, tiny_folder):
     plan = physical_plan(histories.delinquency_profile(spark, tiny_folder))
     assert "ReadSchema: struct<sk_id_bureau:bigint,status:string>" in plan
