@@ -62,12 +62,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}.")
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that did not exist and have it removed when the application ends."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path with its scheme, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def make_new_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder that did not exist and return its qualified path."""
     system, location = _locate(spark, folder)
     if system.exists(location):
         raise FileExistsError(folder)
     system.mkdirs(location)
+    return qualified(spark, folder)
+
+
+def make_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder that did not exist and have it removed when the application ends."""
+    system, location = _locate(spark, make_new_folder(spark, folder))
     system.deleteOnExit(location)
 
 
