@@ -1,31 +1,38 @@
 """A generative model of noisy voters, which turns their votes into probabilistic labels.
 
-The idea is that of Ratner et al., "Data Programming" (2016). Given the hidden class, each voter
-fires at its own rate and may depend on one other voter. Those dependencies form the tree with the
-most conditional mutual information (Chow and Liu, 1968), so voters that echo each other are not
-counted twice. Expectation-maximisation needs only the number of documents per pattern of votes.
+The idea is that of Ratner et al., "Data Programming" (2016). A document is either negative or one
+of several hidden kinds of positive, since voters specialise: a lexicon for one language is silent
+on the others. Given the kind, each voter fires at its own rate and may depend on one other voter.
+Those dependencies form the tree with the most conditional mutual information (Chow and Liu, 1968),
+so voters that echo each other are not counted twice. Expectation-maximisation fits all of this
+from the number of documents per pattern of votes.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-# What is assumed before any data, with the weight of one document: the share of the positive
-# class, and how often a voter fires in each class.
+# What is assumed before any data, with the weight of one document: the share of positives, and how
+# often a voter fires on a negative and on a positive document.
 _PRIOR_SHARE = 0.1
-_PRIOR_RATES = np.array([0.01, 0.3])
-_MAX_STEPS = 200
+_PRIOR_FALSE_RATE = 0.01
+_PRIOR_TRUE_RATE = 0.3
+_MAX_STEPS = 100
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``rates[c, j, s]`` is the chance that voter ``j`` fires in class ``c`` if its parent said ``s``.
-
-    A voter without a parent is its own, and has the same rate for both ``s``. ``accuracies`` is the
-    chance that a voter is right when it fires, and ``correlations`` holds within the classes.
+    """The fitted model. Kind 0 is the negative class.
+
+    Attributes:
+        shares: The share of documents of each kind.
+        parents: For each voter, the one that it depends on, or itself.
+        rates: The chance that a voter fires, by kind, voter and the vote of its parent.
+        accuracies: The chance that a voter is right when it fires.
+        correlations: The voters' correlation matrix within the kinds.
     """
 
-    share: float
+    shares: np.ndarray
     parents: np.ndarray
     rates: np.ndarray
     accuracies: np.ndarray
@@ -33,48 +40,59 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of the positive class for each row of a 0/1 matrix of votes."""
+        joint = self.likelihoods(votes)
+        return 1 - joint[0] / joint.sum(axis=0)
+
+    def likelihoods(self, votes: np.ndarray) -> np.ndarray:
+        """The joint probability of each kind with each row of votes."""
         rates = self.rates[:, np.arange(len(self.parents)), votes[:, self.parents]]
-        negative, positive = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        log_odds = np.log(self.share / (1 - self.share)) + positive - negative
-        return np.exp(-np.logaddexp(0, -log_odds))
+        return self.shares[:, None] * np.where(votes, rates, 1 - rates).prod(axis=2)
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
     """Fit to patterns of ``votes`` with their ``counts``. ``known`` is a class, or NaN for none."""
-    unknown = np.isnan(known)
-    positive = np.where(unknown, 1 - 0.25 ** votes.sum(axis=1), known)
+    # At first each vote is right three times in four, and the last voter to fire names the kind.
+    last_voter = (votes * np.arange(1, votes.shape[1] + 1)).max(axis=1)
+    seeds = np.unique(last_voter[(last_voter > 0) | (known == 1)])
+    positive = np.where(np.isnan(known), 1 - 0.25 ** votes.sum(axis=1), known)
+    beliefs = np.vstack([1 - positive, positive * (last_voter == seeds[:, None])])
+    possible = np.vstack([known != 1, *[known != 0] * len(seeds)])
     for _ in range(_MAX_STEPS):
-        model = _maximise(votes, counts * np.stack([1 - positive, positive]))
-        previous, positive = positive, np.where(unknown, model.posterior(votes), known)
-        if np.allclose(previous, positive, atol=1e-7):
+        model = _maximise(votes, counts * beliefs)
+        joint = model.likelihoods(votes) * possible
+        previous, beliefs = beliefs, joint / joint.sum(axis=0)
+        if np.allclose(previous, beliefs, atol=1e-6):
             break
     return model
 
 
 def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
-    """The best model for patterns whose ``weights`` are split between the two classes."""
+    """The best model for patterns whose ``weights`` are split between the kinds."""
     voters, sizes = np.arange(votes.shape[1]), weights.sum(axis=1)
     states = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * len(voters))
-    # joint[c, i, a, j, b] is the weight of class c where voter i says a and voter j says b.
+    # joint[k, i, a, j, b] is the weight of kind k where voter i says a and voter j says b.
     joint = np.stack([(states.T * weight) @ states for weight in weights])
-    joint = joint.reshape(2, len(voters), 2, len(voters), 2)
-    alone = (weights @ states).reshape(2, len(voters), 2)
-    unrelated = np.einsum("cia,cjb,c->ciajb", alone, alone, 1 / np.maximum(sizes, 1e-9))
+    joint = joint.reshape(len(sizes), len(voters), 2, len(voters), 2)
+    alone = (weights @ states).reshape(len(sizes), len(voters), 2)
+    unrelated = np.einsum("kia,kjb,k->kiajb", alone, alone, 1 / np.maximum(sizes, 1e-9))
 
     # A dependency must gain more likelihood than the information criterion charges for it.
     gains = (joint * np.log((joint + 1e-9) / (unrelated + 1e-9))).sum(axis=(0, 2, 4))
-    parents = _spanning_forest(gains - np.log(sizes.sum() + 2))
+    parents = _spanning_forest(gains - len(sizes) / 2 * np.log(sizes.sum() + 2))
 
-    overall = (alone[:, :, 1] + _PRIOR_RATES[:, None]) / (sizes[:, None] + 1)
+    is_positive = np.arange(len(sizes)) > 0
+    prior_rates = np.where(is_positive, _PRIOR_TRUE_RATE, _PRIOR_FALSE_RATE)
+    overall = (alone[:, :, 1] + prior_rates[:, None]) / (sizes[:, None] + 1)
     together = joint[:, parents, :, voters, :].transpose(1, 0, 2, 3)
     given_parent = (together[..., 1] + overall[..., None]) / (together.sum(axis=3) + 1)
     rates = np.where((parents == voters)[:, None], overall[..., None], given_parent)
 
-    share = (sizes[1] + _PRIOR_SHARE) / (sizes.sum() + 1)
-    accuracies = share * overall[1] / (share * overall[1] + (1 - share) * overall[0])
+    shares = sizes + np.where(is_positive, _PRIOR_SHARE / len(sizes), 1 - _PRIOR_SHARE)
+    shares /= shares.sum()
+    accuracies = 1 - shares[0] * overall[0] / (shares @ overall)
     covariance = (joint - unrelated)[:, :, 1, :, 1].sum(axis=0)
     spread = np.sqrt(np.maximum(covariance.diagonal(), 1e-9))
-    return LabelModel(share, parents, rates, accuracies, covariance / np.outer(spread, spread))
+    return LabelModel(shares, parents, rates, accuracies, covariance / np.outer(spread, spread))
 
 
 def _spanning_forest(gains: np.ndarray) -> np.ndarray:

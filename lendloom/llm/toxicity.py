@@ -3,7 +3,7 @@
 1. Lexicons and patterns vote on every document. Some are written by hand. Further lexicons are
    drawn from labelled examples, if there are any, which carries the model to other languages.
 2. A generative label model estimates the voters' accuracies and correlations over the whole
-   corpus, and gives each document a probabilistic label.
+   corpus, and gives each document without a label a probabilistic one.
 3. A logistic regression learns those labels from single terms. It also weighs terms that no voter
    knows, so it can go beyond the votes.
 
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +32,8 @@ from lendloom.llm.toxicity_voters import LEXICONS, PATTERNS, terms
 from lendloom.operators.frames import small_frame
 
 _DRAWN_LEXICONS = 6
+# The precision of a normal prior on each weight.
+_PENALTY = 0.05
 _TERMS_HELD = 1 << 19
 _TRAINING_ROWS_PER_TASK = 20_000
 
@@ -188,23 +190,22 @@ def _label(profiles: DataFrame, voters: Sequence[list[int]]) -> tuple[LabelModel
 
 def _fit_classifier(labelled: DataFrame, n_rows: int, n_cues: int) -> tuple[list[float], float]:
     """Weights and intercept of a logistic regression that sees each row in both classes."""
-    n_documents, share = labelled.agg(
-        F.sum("count"), F.sum(F.col("count") * F.col("posterior")) / F.sum("count")
-    ).first()
-    if n_rows < 2:
+    toxic = F.col("count") * F.coalesce("toxic", "posterior")
+    n_documents, share = labelled.agg(F.sum("count"), F.sum(toxic) / F.sum("count")).first()
+    if n_rows < 2 or share in (0, 1):
         share = min(max(share or 0, 1e-9), 1 - 1e-9)
         return [0.0] * n_cues, math.log(share / (1 - share))
 
-    def example(label: float, chance: Column) -> Column:
-        return F.struct(F.lit(label).alias("label"), (F.col("count") * chance).alias("weight"))
+    def example(label: float, weight: Column) -> Column:
+        return F.struct(F.lit(label).alias("label"), weight.alias("weight"))
 
-    present = F.expr(f"transform(sequence(0, {n_cues - 1}), it -> double(array_contains(cues, it)))")
     examples = labelled.repartition(math.ceil(n_rows / _TRAINING_ROWS_PER_TASK)).select(
-        array_to_vector(present).alias("features"),
-        F.inline(F.array(example(1.0, F.col("posterior")), example(0.0, 1 - F.col("posterior")))),
+        F.col("cues").cast("array<string>"),
+        F.inline(F.array(example(1.0, toxic), example(0.0, F.col("count") - toxic))),
     )
+    encoder = CountVectorizerModel.from_vocabulary(list(map(str, range(n_cues))), "cues", "features")
     learner = LogisticRegression(
-        weightCol="weight", regParam=0.05 / n_documents, standardization=False, maxIter=100
+        weightCol="weight", regParam=_PENALTY / n_documents, standardization=False, maxIter=60
     )
-    fitted = learner.fit(examples)
+    fitted = learner.fit(encoder.transform(examples))
     return fitted.coefficients.toArray().tolist(), fitted.intercept
