@@ -38,8 +38,8 @@ STATISTICS = {
     "punctuation": ("asin(sqrt(n_punctuation / word_chars))", 0.05),
     "capitals": ("asin(sqrt(n_capitals / word_chars))", 0.08),
     "digits": ("asin(sqrt(n_digits / word_chars))", 0.10),
-    "repeated_lines": ("asin(sqrt(n_dup_lines / n_lines))", 0.15),
-    "repeated_words": ("asin(sqrt(n_repeat_words / n_words))", 0.15),
+    "repeated_lines": ("asin(sqrt(n_dup_lines / n_lines))", 0.20),
+    "repeated_words": ("asin(sqrt(n_repeat_words / n_words))", 0.20),
 }
 
 # Which byte values count for word_chars, n_symbols, n_capitals, n_digits and n_punctuation.
