@@ -6,6 +6,9 @@ on the others. Given the kind, each voter fires at its own rate and may depend o
 Those dependencies form the tree with the most conditional mutual information (Chow and Liu, 1968),
 so voters that echo each other are not counted twice. Expectation-maximisation fits all of this
 from the number of documents per pattern of votes.
+
+A specialist cannot be told from a bad voter by votes alone. So there are only as many kinds as
+labelled examples show, and a single one without any.
 """
 
 from dataclasses import dataclass
@@ -52,11 +55,12 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
     """Fit to patterns of ``votes`` with their ``counts``. ``known`` is a class, or NaN for none."""
     # At first each vote is right three times in four, and the last voter to fire names the kind.
-    last_voter = (votes * np.arange(1, votes.shape[1] + 1)).max(axis=1)
-    seeds = np.unique(last_voter[(last_voter > 0) | (known == 1)])
     positive = np.where(np.isnan(known), 1 - 0.25 ** votes.sum(axis=1), known)
-    beliefs = np.vstack([1 - positive, positive * (last_voter == seeds[:, None])])
-    possible = np.vstack([known != 1, *[known != 0] * len(seeds)])
+    last_voter = (votes * np.arange(1, votes.shape[1] + 1)).max(axis=1)
+    kind = np.where(np.isin(last_voter, last_voter[known == 1]), last_voter, 0)
+    kinds = np.union1d(kind, [0])
+    beliefs = np.vstack([1 - positive, positive * (kind == kinds[:, None])])
+    possible = np.vstack([known != 1, *[known != 0] * len(kinds)])
     for _ in range(_MAX_STEPS):
         model = _maximise(votes, counts * beliefs)
         joint = model.likelihoods(votes) * possible
