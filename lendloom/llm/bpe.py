@@ -155,7 +155,7 @@ def _checked(definition: str) -> dict:
     settings = json.loads(definition)
     model, decoder = settings["model"], settings["decoder"] or {"type": "ByteLevel"}
     if model["type"] != "BPE" or decoder["type"] != "ByteLevel" or not settings["pre_tokenizer"]:
-        raise ValueError("Expected a BPE model with a pre-tokenizer and no or a byte-level decoder.")
+        raise ValueError("Expected BPE with a pre-tokenizer, and a byte-level decoder or none.")
     if used := [option for option in _UNSUPPORTED if model.get(option)]:
         raise ValueError(f"Unsupported BPE options: {', '.join(used)}")
     return settings

@@ -91,6 +91,6 @@ def _cover(units: np.ndarray, node_of: np.ndarray, radius: float) -> np.ndarray:
 
 
 def _children(level: Level, parents: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The nodes beneath the wanted ones of the sorted ``parents``, and each one's parent's place."""
+    """The nodes beneath the wanted ones of the sorted ``parents``, and their parents' places."""
     nodes = np.flatnonzero(np.isin(level.parents, parents[wanted]))
     return nodes, np.searchsorted(parents, level.parents[nodes])

@@ -42,7 +42,8 @@ def embedding_groups(
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda it: F.abs(it) < float("inf"))
     usable = F.col("label").isNotNull() & finite & F.exists(vector, lambda it: it != 0)
-    rows = embeddings.select("vec_id", "label", "embedding", usable.eqNullSafe(True).alias("usable"))
+    rows = embeddings.select("vec_id", "label", "embedding")
+    rows = rows.withColumn("usable", usable.eqNullSafe(True))
 
     distinct = (
         rows.where("usable")

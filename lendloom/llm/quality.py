@@ -12,6 +12,7 @@ from lendloom.llm.batches import Batches, by_bytes, carried, map_batches
 from lendloom.llm.corpus import DOCUMENT, beside_row, document_order, utf8
 from lendloom.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
 from lendloom.llm.staging import staged
+from lendloom.operators.frames import derive
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -123,11 +124,9 @@ def _verdicts(documents: DataFrame, support: float, confidence: float) -> DataFr
     rows = documents.select("doc_id", *document_order(), _group(), utf8().alias("body"))
     schema = carried(rows, rows.columns[:-1], ", ".join(f"{name} bigint" for name in COUNTS))
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    counted = staged(map_batches(rows, _count_texts, schema)).selectExpr(
-        "*",
-        f"{failed} AS base_failed",
-        *(f"IF({failed}, NULL, {it} / {unit}D) AS {name}" for name, (it, unit) in STATISTICS.items()),
-    )
+    counted = staged(map_batches(rows, _count_texts, schema))
+    scaled = {name: f"IF({failed}, NULL, {it} / {unit})" for name, (it, unit) in STATISTICS.items()}
+    counted = derive(counted, {"base_failed": failed, **scaled})
     names = list(STATISTICS)
     vectors = staged(counted.where("NOT base_failed").select("group", *names).distinct())
     measured = counted.join(fit_mcd(vectors, names, support), "group", "left")

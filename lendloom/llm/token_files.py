@@ -80,8 +80,8 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     manifest = read_manifest(spark, folder)
     shards = manifest.repartition(max(1, manifest.count()))
     task = partial(_read_shards, folder=files.qualified(spark, folder), packed=packed)
-    ids = "binary" if packed else "array<int>"
-    return map_batches(shards, task, f"doc_id bigint, start bigint, n_tokens bigint, token_ids {ids}")
+    ids = "token_ids binary" if packed else "token_ids array<int>"
+    return map_batches(shards, task, f"doc_id bigint, start bigint, n_tokens bigint, {ids}")
 
 
 def map_shard(stem: str, id_type: str) -> tuple[np.memmap, np.memmap]:
@@ -142,7 +142,7 @@ def _read_shards(batches: Batches, folder: str, packed: bool) -> Iterator[list]:
                 raise OSError(f"The files of {stem} do not match the manifest.")
             first = 0
             while first < len(names):
-                after = min(len(names), np.searchsorted(offsets, offsets[first] + _IDS_READ_AT_ONCE))
+                after = np.searchsorted(offsets[:-1], offsets[first] + _IDS_READ_AT_ONCE)
                 own = offsets[first : after + 1] - offsets[first]
                 ids = np.frombuffer(id_file.read_buffer(own[-1] * id_type.itemsize), id_type)
                 starts = shard["base"] + offsets[first:after]

@@ -165,8 +165,9 @@ def _draw_lexicons(profiles: DataFrame, proposed: range) -> dict[str, list[int]]
     This leaves out terms that only keep company with abuse.
     """
     surest = F.array_min(F.filter("cues", lambda it: it.between(proposed.start, proposed.stop - 1)))
-    credits = profiles.where("toxic = 1").groupBy(surest.alias("cue")).agg(F.sum("count").alias("n"))
-    chosen = sorted(row.cue for row in credits.where("cue IS NOT NULL AND n >= 2").collect())
+    examples = profiles.where("toxic = 1").select(surest.alias("cue"), "count").dropna()
+    credited = examples.groupBy("cue").agg(F.sum("count").alias("n")).where("n >= 2")
+    chosen = sorted(row.cue for row in credited.collect())
     n_lexicons = min(_DRAWN_LEXICONS, len(chosen))
     return {f"drawn_{number + 1}": chosen[number::n_lexicons] for number in range(n_lexicons)}
 
@@ -203,7 +204,8 @@ def _fit_classifier(labelled: DataFrame, n_rows: int, n_cues: int) -> tuple[list
         F.col("cues").cast("array<string>"),
         F.inline(F.array(example(1.0, toxic), example(0.0, F.col("count") - toxic))),
     )
-    encoder = CountVectorizerModel.from_vocabulary(list(map(str, range(n_cues))), "cues", "features")
+    numbers = list(map(str, range(n_cues)))
+    encoder = CountVectorizerModel.from_vocabulary(numbers, "cues", "features")
     learner = LogisticRegression(
         weightCol="weight", regParam=_PENALTY / n_documents, standardization=False, maxIter=60
     )

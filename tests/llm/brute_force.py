@@ -47,7 +47,8 @@ def runs_of(mask: list[bool]) -> list[tuple[int, int]]:
 def simhash(text: str | None, width: int = 4) -> int:
     words = words_of(re.sub("[A-Z]", lambda it: it[0].lower(), text or ""))
     starts = range(max(1, len(words) - width + 1) if words else 0)
-    hashes = [xxhash.xxh64(" ".join(words[at : at + width]).encode(), 42).intdigest() for at in starts]
+    shingles = (" ".join(words[at : at + width]) for at in starts)
+    hashes = [xxhash.xxh64(shingle.encode(), 42).intdigest() for shingle in shingles]
     ones = (np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0)
     return sum(1 << bit for bit in range(64) if 2 * ones[bit] > len(hashes))
 

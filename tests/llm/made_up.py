@@ -47,7 +47,7 @@ ODD_DOCUMENTS = [
     document(7, f"{prose(5, 60)} left"),
     document(7, f"{prose(5, 60)} right {prose(6, 200)}"),
     document(8, prose(7, 90), None, None),
-    document(9, "ÀB İ ΟΔΟΣ é \x1c\x85 漢字 😀 it's <|endoftext|> \0 1½"),
+    document(9, "ÀB\u00a0İ ΟΔΟΣ e\u0301 \x1c\x85 漢字 😀 it's <|endoftext|> \0 1½"),
     document(10, "echo " * 300),
     document(2**62, prose(4, 80)),
     document(None, f"{PASSAGE} {prose(8, 100)}"),

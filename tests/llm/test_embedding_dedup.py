@@ -79,5 +79,6 @@ def test_no_rows_give_no_rows(table):
 
 
 def test_query_on_the_sample_embeddings(spark, tiny_folder):
-    rows = [tuple(it.values()) for it in pq.read_table(f"{tiny_folder}/embeddings.parquet").to_pylist()]
+    stored = pq.read_table(f"{tiny_folder}/embeddings.parquet").to_pylist()
+    rows = [tuple(row.values()) for row in stored]
     assert bag(queries.embedding_near_dedup(spark, tiny_folder)) == expected_groups(rows)

@@ -28,7 +28,7 @@ def shared_out(sizes: dict, budget=1.5, max_epochs=2) -> dict:
 
 
 def test_odd_rows_are_planned_and_repeated_with_all_their_columns(corpus):
-    sources = {"": 9000, "Z": 30_000, "￿": 20_000, "𝒳": 25_000, "blank": 0}
+    sources = {"": 9000, "Z": 30_000, "\uffff": 20_000, "𝒳": 25_000, "blank": 0}
     rows = ODD_DOCUMENTS + [document(30, "w " * n, source=it) for it, n in sources.items()]
     sizes = Counter()
     for row in rows:

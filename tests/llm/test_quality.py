@@ -17,7 +17,7 @@ def spaced_out(seed: int) -> str:
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([*" \n\r\x0b\x1c #>é😀", "a ", "b ", "a\n"])).map("".join))
+@given(st.lists(st.sampled_from([*" \n\r\x0b\x1c\u00a0#>é😀", "a ", "b ", "a\n"])).map("".join))
 def test_counts_follow_their_definitions(text):
     assert count_text(text.encode())[:5] == brute_force.base_counts(text)
 
@@ -66,7 +66,8 @@ def test_odd_rows(corpus):
         failed = counts[0] < 50 or 100 * counts[4] > 50 * counts[0]
         expected.append((doc_id, *counts, failed, failed, not failed))
     judged = judge_quality(corpus(ODD_DOCUMENTS)).collect()
-    assert bag((*it[:6], it.base_failed, it.distance is None, it.kept) for it in judged) == bag(expected)
+    found = [(*row[:6], row.base_failed, row.distance is None, row.kept) for row in judged]
+    assert bag(found) == bag(expected)
 
 
 def test_no_rows_give_no_rows(corpus):

@@ -27,7 +27,7 @@ def first_of_group() -> dict[tuple, tuple]:
     return {keys[it]: keys[root] for it, root in brute_force.hamming_components(prints, 4).items()}
 
 
-@pytest.mark.parametrize("text", ["", "a", "A b\tc", "a b c d e", "É é x y z", "a " * 70_000])
+@pytest.mark.parametrize("text", ["", "a", "A b\tc", "a b c d e", "É é\u00a0x y z", "a " * 70_000])
 def test_fingerprint_follows_its_definition(text):
     assert fingerprint(text.encode(), 4) % 2**64 == brute_force.simhash(text)
 

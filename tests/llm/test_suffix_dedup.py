@@ -101,8 +101,9 @@ def test_no_rows_give_no_rows(corpus):
 
 def test_query_on_the_sample_documents(spark, tiny_folder, sample_texts):
     masks = brute_force.repeated_bytes(sample_texts.values(), 100)
+    remains = map(kept_bytes, sample_texts.values(), masks)
     assert any(map(any, masks))
     assert bag(queries.suffix_array_dedup(spark, tiny_folder)) == bag(
         (it, len(mask), sum(mask), len(brute_force.runs_of(mask)), sha256(kept).hexdigest())
-        for it, mask, kept in zip(sample_texts, masks, map(kept_bytes, sample_texts.values(), masks))
+        for it, mask, kept in zip(sample_texts, masks, remains)
     )

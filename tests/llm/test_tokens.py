@@ -24,7 +24,7 @@ from tests.support import physical_plan
 
 for_both = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 
-PIECES = [*" \n\t\r.,!?'<|>aAsΣİ1½é漢😀́ \u0085᠎ 　\x1c", "  ", "'ll", "the"]
+PIECES = [*" \n\t\r.,!?'<|>aAsΣİ1½é漢😀\u0301\u00a0\u0085\u180e\u2003\u3000\x1c", "  ", "'ll", "the"]
 PIECES += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
 tricky_texts = st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8")).map("".join)
 
@@ -108,7 +108,8 @@ def test_byte_level_ids_decode_to_the_same_texts(corpus):
 
 
 def test_null_and_unknown_ids_are_skipped(table):
-    rows = table([(1, None), (2, [320, None, -1, 10**6, 49407])], "doc_id int, token_ids array<int>")
+    lists = [(1, None), (2, [320, None, -1, 10**6, 49407])]
+    rows = table(lists, "doc_id int, token_ids array<int>")
     decoded = bpe.decode(rows.coalesce(1), WORD_TOKENIZER)
     assert bag(decoded) == bag([(1, ""), (2, "a</w> <|endoftext|>")])
 
