@@ -11,6 +11,7 @@ from lendloom.functions.scalar import difference, flag
 from lendloom.operators.frames import derive, numeric_columns, text_columns
 from lendloom.operators.joins import attach
 from lendloom.operators.rollup import ALL_STATISTICS, Rollup, StatusPivot, roll_up
+from lendloom.runtime import map_concurrently
 
 # Each history's status column, and the labels that always get feature columns.
 STATUSES = {
@@ -145,7 +146,11 @@ def history_features(
         "credit_card_balance": lambda rows: card_features(rows, find_labels),
         "installments_payments": installment_features,
     }
-    return {name: recipe(tables[name]) for name, recipe in recipes.items() if name in tables}
+    names = [name for name in recipes if name in tables]
+    if not names:
+        return {}
+    spark = tables[names[0]].sparkSession
+    return dict(zip(names, map_concurrently(spark, lambda it: recipes[it](tables[it]), names)))
 
 
 def with_history_features(

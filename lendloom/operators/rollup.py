@@ -8,17 +8,19 @@ with ``merge_totals`` between them, incremental refreshes.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from lendloom.functions.scalar import status_label
-from lendloom.functions.sql import aliased, literal, quote
-from lendloom.operators.frames import aggregate, finite_values
+from lendloom.functions.sql import aliased, literal, quote, text_array
+from lendloom.operators.frames import aggregate, finite_values, to_long
+from lendloom.operators.ranking import top_per_group
 
 ALL_STATISTICS = ("mean", "min", "max", "sum", "std")
 
-# Every label becomes two columns. With more values than this, a column is free text.
-MAX_STATUSES = 1000
+# Up to this many values, a column's distinct count is kept as a bitmap among the other totals.
+MAX_BITMAP_VALUES = 256
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,15 @@ class StatusPivot:
         """The name of a label's ``count`` or ``ratio`` column."""
         return f"{self.prefix}_{label}_{statistic}"
 
-    def with_labels_found_in(self, rows: DataFrame) -> "StatusPivot":
-        """This pivot, widened to every label that occurs in ``rows``."""
-        statuses = rows.select(quote(self.column)).dropna().distinct()
-        found = statuses.selectExpr(self.label_formula).take(MAX_STATUSES + 1)
-        if len(found) > MAX_STATUSES:
-            raise ValueError(f"{self.column} has over {MAX_STATUSES} statuses to pivot.")
+    def with_labels_found_in(self, rows: DataFrame, max_labels: int | None = None) -> "StatusPivot":
+        """This pivot, widened to every label that occurs in ``rows``.
+
+        Each label becomes two columns. ``max_labels`` refuses a column that proves to be free text.
+        """
+        labels = rows.selectExpr(f"{self.label_formula} AS label").dropna().distinct()
+        found = labels.collect() if max_labels is None else labels.take(max_labels + 1)
+        if max_labels is not None and len(found) > max_labels:
+            raise ValueError(f"{self.column} has over {max_labels} statuses to pivot.")
         return replace(self, labels=tuple(sorted({*self.labels, *(row[0] for row in found)})))
 
 
@@ -75,23 +80,29 @@ class Rollup:
 
 
 def roll_up(rows: DataFrame, rollup: Rollup) -> DataFrame:
-    """One row of features per key."""
-    totals = accumulate(rows, rollup)
-    if rollup.distinct:
-        # Distinct counts shuffle a row per value. In an aggregate of their own they do not drag
-        # the wide totals along, and the join is local since both sides are partitioned by key.
-        counts = {f"{name}__distinct": f"count(DISTINCT {quote(name)})" for name in rollup.distinct}
+    """One row of features per key, from one aggregation.
+
+    For distinct counts, a narrow scan first learns each column's values, and a key then ticks off
+    its own in a bitmap. Columns with too many values for that are counted, just as exactly, in a
+    second aggregation.
+    """
+    listed = _short_value_lists(rows, rollup.distinct)
+    bitmaps = {f"{name}__distinct": _ticked_off(name, values) for name, values in listed.items()}
+    totals = accumulate(rows, rollup, bitmaps)
+    if others := [name for name in rollup.distinct if name not in listed]:
+        counts = {f"{name}__distinct": f"count(DISTINCT {quote(name)})" for name in others}
         totals = totals.join(aggregate(rows, [rollup.key], counts), rollup.key, "left")
     return finish(totals, rollup)
 
 
-def accumulate(rows: DataFrame, rollup: Rollup) -> DataFrame:
-    """Reduce a batch or a stream to mergeable totals per key."""
+def accumulate(rows: DataFrame, rollup: Rollup, also: Mapping[str, str] | None = None) -> DataFrame:
+    """Reduce a batch or a stream to mergeable totals per key, and to the aggregates in ``also``."""
     inputs = finite_values(rollup.measures) | {name: quote(name) for name in rollup.flags}
+    inputs |= {f"{name}__text": f"string({quote(name)})" for name in rollup.distinct}
     if rollup.status:
         inputs["_label"] = rollup.status.label_formula
 
-    totals = _counters(rollup)
+    totals = _counters(rollup) | dict(also or {})
     for name in rollup.measures:
         value = quote(name)
         totals |= {
@@ -163,6 +174,26 @@ def finish(totals: DataFrame, rollup: Rollup, keep: Sequence[str] = ()) -> DataF
     return totals.selectExpr(*map(quote, [rollup.key, *keep]), *aliased(features))
 
 
+def _short_value_lists(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """All values of those columns that have few enough for a bitmap."""
+    if not columns:
+        return {}
+    texts = {name: f"string({quote(name)})" for name in columns}
+    cells = to_long(rows, [], texts, "column_name").dropna().distinct()
+    found = {name: [] for name in columns}
+    for row in top_per_group(cells, ["value"], MAX_BITMAP_VALUES + 1, ["column_name"]).collect():
+        found[row.column_name].append(row.value)
+    return {name: values for name, values in found.items() if len(values) <= MAX_BITMAP_VALUES}
+
+
+def _ticked_off(column: str, values: Sequence[str]) -> str:
+    """An aggregate for how many of ``values`` occur. In each word, bit 0 stands for none."""
+    text = quote(f"{column}__text")
+    places = (f"int(array_position({text_array(some)}, {text}))" for some in batched(values, 63))
+    words = (f"coalesce(bit_or(shiftleft(1L, {place})), 0L) & -2L" for place in places)
+    return " + ".join(["0L", *(f"bit_count({word})" for word in words)])
+
+
 def _counters(rollup: Rollup) -> dict[str, str]:
     """The totals that merge by plain addition."""
     counters = {"_rows": "count(1)"}

@@ -23,6 +23,8 @@ def as_if_large(spark):
         (histories.payment_behaviour, 0),
         (histories.installment_features, 2),
         (histories.pos_cash_features, 2),
+        (histories.bureau_features, 2),
+        (histories.previous_features, 2),
         (histories.history_ratios, 6),
     ],
 )
@@ -32,7 +34,8 @@ def test_each_table_is_shuffled_at_most_once(spark, tiny_folder, query, shuffles
 
 def test_the_feature_table_needs_no_python_and_gathers_no_group(spark, tiny_folder):
     plan = physical_plan(inputs.all_features(spark, tiny_folder))
-    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|collect_|Window", plan)
+    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|collect_|Window|Expand", plan)
+    assert plan.count("FileScan") == 8
 
 
 def test_counting_applicants_reads_no_history(spark, tiny_folder):

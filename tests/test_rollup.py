@@ -1,10 +1,12 @@
 """Rollups, their mergeable totals and the joins that attach them."""
 
 from dataclasses import replace
+from itertools import product
 
 import pytest
 
 from lendloom.operators import rollup
+from lendloom.operators.frames import aggregate
 from lendloom.operators.joins import attach, attach_from_large, lookup_join
 from lendloom.operators.rollup import ALL_STATISTICS, Rollup, StatusPivot
 from tests.support import INF, NAN, assert_has, assert_same_table, by_key, physical_plan
@@ -34,9 +36,24 @@ def test_labels_are_found_and_their_spellings_merged(table):
     assert (features["s_paid_closed_ratio"], features["s_a.`b`_count"]) == (0.5, 1)
 
 
-def test_free_text_is_refused_as_a_status(spark):
+def test_a_limit_on_statuses_counts_labels_and_not_spellings(table):
+    spellings = map("".join, product(*zip("written off", "WRITTEN-OFF")))
+    rows = table(zip(spellings), "status string")
+    assert STATUS.with_labels_found_in(rows, max_labels=1).labels[2:] == ("written_off",)
+    free_text = table(zip(map(str, range(2000))), "status string")
+    assert len(STATUS.with_labels_found_in(free_text).labels) == 2002
     with pytest.raises(ValueError, match="statuses to pivot"):
-        STATUS.with_labels_found_in(spark.range(2000).selectExpr("string(id) AS status"))
+        STATUS.with_labels_found_in(free_text, max_labels=1000)
+
+
+def test_distinct_counts_are_exact_with_and_without_a_bitmap(spark):
+    sizes = (1, 63, 64, rollup.MAX_BITMAP_VALUES, rollup.MAX_BITMAP_VALUES + 1)
+    texts = [f"if(id % 7 = 0, NULL, string(id % {size})) AS of_{size}" for size in sizes]
+    rows = spark.range(3000).selectExpr("int(log2(id + 1)) AS key", "string(NULL) AS blank", *texts)
+    columns = rows.columns[1:]
+    counts = {f"h_{name}_nunique": f"count(DISTINCT {name})" for name in columns}
+    counted = rollup.roll_up(rows, Rollup("key", "h", distinct=columns))
+    assert_same_table(counted, aggregate(rows, ["key"], counts))
 
 
 def test_merged_totals_equal_one_pass_even_far_from_zero(table):
