@@ -32,9 +32,12 @@ def attach_from_large(batch: DataFrame, table: DataFrame, key: str) -> DataFrame
     """``attach`` for a batch that is usually far smaller than the table it takes columns from.
 
     Spark cannot broadcast the kept side of a left join and would shuffle the whole table. It can
-    broadcast the batch's keys, if their size allows, to thin the table out first.
+    broadcast the batch's keys, if their size allows, to thin the table out first. The range of
+    those keys is pushed down to the scan, which skips the rest of a table that is stored by key.
     """
-    return attach(batch, [table.join(batch.select(key), key, "left_semi")], key)
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    near = table.where(F.col(key).between(F.lit(low), F.lit(high)))
+    return attach(batch, [near.join(batch.select(key), key, "left_semi")], key)
 
 
 def lookup_join(

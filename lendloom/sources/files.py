@@ -49,16 +49,22 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears complete or not at all."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    _, draft = _locate(spark, join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}"))
-    stream = system.create(draft, False)
+    draft = join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, location):
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    if not system.rename(_locate(spark, draft)[1], location):
         raise OSError(f"Could not create {path}.")
 
 

@@ -1,26 +1,45 @@
-"""Stored tables that grow by deliveries, where a write costs only as much as its delivery."""
+"""Stored tables that grow by deliveries, where a write costs about as much as its delivery."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendloom.operators.frames import union_all
+from lendloom.functions.sql import quote
+from lendloom.sources import files
 from lendloom.sources.store import Store, Version
 
+_BUCKET, _VERSION = "bucket_no", "_version"
+
+# A layer is merged with those above it as soon as they hold this share of its rows.
+_MERGE_SHARE = 0.5
+
+
+class Layer(NamedTuple):
+    """The rows of one bucket that one version wrote."""
+
+    version: int
+    rows: int
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, kept as a full snapshot plus the rows changed since.
+    """One row per key, stored in hash buckets of the key.
+
+    A bucket is a stack of layers, the newest on top. An upsert writes its rows as one layer in each
+    bucket that they touch. Before that, layers of similar size are merged, so sizes halve upwards
+    and a row is rewritten a logarithmic number of times. Other buckets are left alone. The newest
+    commit lists all live layers, so the cost of a call does not depend on the table's age.
 
-    Reading takes each key's newest row. After ``max_changes`` upserts a new snapshot is written,
-    so no key ever has more than that many rows to choose from.
+    ``buckets`` is fixed by the first upsert, by default to the number of shuffle partitions.
     """
 
     store: Store
     name: str
     key: str
-    max_changes: int = 16
+    buckets: int | None = None
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -32,34 +51,80 @@ class KeyedTable:
         return newest.notes["deliveries"] if newest else []
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys``."""
-        versions = self._live_versions()
-        rows = union_all(
-            self.store.read_parquet([version]).withColumn("_age", F.lit(age))
-            for age, version in enumerate(versions)
-        )
+        """The current rows, or only those whose key occurs in ``keys``, from their buckets alone.
+
+        Before the first upsert the table has no columns yet, and FileNotFoundError is raised.
+        """
+        newest = self.store.latest(self.name)
+        stacks = _stacks(newest.notes)
         if keys is not None:
-            rows = rows.join(keys.select(self.key), self.key, "left_semi")
-        if len(versions) > 1:
-            place = F.row_number().over(Window.partitionBy(self.key).orderBy("_age"))
-            rows = rows.withColumn("_place", place).where("_place = 1")
-        return rows.drop("_age", "_place")
+            keys = keys.select(self.key)
+            wanted = keys.select(self._bucket(newest.notes["buckets"])).distinct().collect()
+            stacks = {bucket: stacks.get(bucket, []) for (bucket,) in wanted}
+        return self._newest_rows(newest, stacks, keys)
 
     def upsert(self, rows: DataFrame, delivery: int | None = None) -> None:
         """Add or replace rows, one per key. The same commit records ``delivery`` as applied."""
-        deliveries = self.deliveries() + ([] if delivery is None else [delivery])
-        earlier = len(self._live_versions())
-        self.store.write_table(self.name, rows, snapshot=earlier == 0, deliveries=deliveries)
-        if earlier >= self.max_changes:
-            self.store.write_table(self.name, self.read(), snapshot=True, deliveries=deliveries)
-
-    def _live_versions(self) -> list[Version]:
-        live = []
-        for version in self.store.versions(self.name):
-            live.append(version)
-            if version.notes["snapshot"]:
-                break
-        return live
+        newest = next(self.store.versions(self.name), None)
+        notes = self._merge_layers(newest).notes if newest else self._first_notes()
+        deliveries = notes["deliveries"] + ([] if delivery is None else [delivery])
+        self._push(rows, _stacks(notes), notes["buckets"], deliveries)
+
+    def _merge_layers(self, newest: Version) -> Version:
+        """Merge the top layers of each bucket where they have grown, and return the new state."""
+        stacks, merged = _stacks(newest.notes), {}
+        for bucket, stack in stacks.items():
+            lowest = len(stack) - 1
+            while lowest and _size(stack[lowest:]) >= _MERGE_SHARE * stack[lowest - 1].rows:
+                lowest -= 1
+            if lowest < len(stack) - 1:
+                stacks[bucket], merged[bucket] = stack[:lowest], stack[lowest:]
+        if not merged:
+            return newest
+        rows = self._newest_rows(newest, merged)
+        self._push(rows, stacks, newest.notes["buckets"], newest.notes["deliveries"])
+        return self.store.latest(self.name)
+
+    def _push(self, rows: DataFrame, stacks: dict, buckets: int, deliveries: list[int]) -> None:
+        """Publish rows as new top layers. They join ``stacks`` once their sizes are known."""
+        number = self.store.last_number(self.name) + 1
+        layer = rows.withColumn(_VERSION, F.lit(number))
+        notes = {"buckets": buckets, "deliveries": deliveries, "schema": layer.schema.jsonValue()}
+        with self.store.publishing(self.name, format="parquet", stacks=stacks, **notes) as path:
+            dealt = layer.withColumn(_BUCKET, self._bucket(buckets))
+            dealt.hint("rebalance", _BUCKET).write.parquet(path, partitionBy=_BUCKET)
+            written = self.store.spark.read.schema(dealt.schema).parquet(path)
+            for bucket, size in written.groupBy(_BUCKET).count().collect():
+                stacks.setdefault(bucket, []).append(Layer(number, size))
+
+    def _first_notes(self) -> dict:
+        buckets = self.buckets or int(self.store.spark.conf.get("spark.sql.shuffle.partitions"))
+        return {"buckets": buckets, "deliveries": [], "stacks": {}}
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(buckets))
+
+    def _newest_rows(
+        self, newest: Version, stacks: Mapping[int, Sequence[Layer]], keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The bottom layers without the keys that occur above, and the newest rows of those."""
+
+        def rows_of(layers: slice) -> DataFrame:
+            paths = [
+                files.join(self.store.version_path(self.name, layer.version), f"{_BUCKET}={bucket}")
+                for bucket, stack in stacks.items()
+                for layer in stack[layers]
+            ]
+            rows = self.store.spark.read.schema(newest.schema).parquet(*paths)
+            return rows if keys is None else rows.join(keys, self.key, "left_semi")
+
+        rows = rows_of(slice(1))
+        if any(len(stack) > 1 for stack in stacks.values()):
+            changes = rows_of(slice(1, None))
+            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_VERSION)))
+            latest = changes.withColumn(_VERSION, age).where(F.col(_VERSION) == 1)
+            rows = rows.join(changes, self.key, "left_anti").unionByName(latest)
+        return rows.select(*(quote(name) for name in newest.schema.names if name != _VERSION))
 
 
 @dataclass(frozen=True)
@@ -73,11 +138,25 @@ class AppendedTable:
         """Store a batch, unless it is a replay of one that is already there."""
         newest = next(self.store.versions(self.name), None)
         if newest is None or newest.notes["batch"] < batch:
-            self.store.write_table(self.name, rows, batch=batch)
+            # Noting the versions that were never finished spares readers a look at each commit.
+            abandoned = newest.notes["abandoned"] if newest else []
+            abandoned += range(newest.number + 1 if newest else 1, self._next_number())
+            self.store.write_table(self.name, rows, batch=batch, abandoned=abandoned)
 
     def read(self) -> DataFrame:
-        """All rows appended so far."""
-        versions = list(self.store.versions(self.name))
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been appended to {self.store.path(self.name)}.")
-        return self.store.read_parquet(versions)
+        """All rows appended so far. Before the first batch, FileNotFoundError is raised."""
+        newest = self.store.latest(self.name)
+        numbers = sorted(set(range(1, newest.number + 1)) - set(newest.notes["abandoned"]))
+        paths = [self.store.version_path(self.name, number) for number in numbers]
+        return self.store.spark.read.schema(newest.schema).parquet(*paths)
+
+    def _next_number(self) -> int:
+        return self.store.last_number(self.name) + 1
+
+
+def _size(layers: Sequence[Layer]) -> int:
+    return sum(layer.rows for layer in layers)
+
+
+def _stacks(notes: Mapping) -> dict[int, list[Layer]]:
+    return {int(bucket): [Layer(*it) for it in stack] for bucket, stack in notes["stacks"].items()}

@@ -7,10 +7,11 @@ and nothing has to be deleted. Each name expects one writer at a time.
 """
 
 import json
+import posixpath
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.ml.util import MLWritable
@@ -32,6 +33,16 @@ class Version:
     path: str
     notes: dict[str, Any]
 
+    @property
+    def number(self) -> int:
+        """The version's place among all that were begun, from 1."""
+        return int(self.path.rpartition("/v")[2])
+
+    @property
+    def schema(self) -> StructType:
+        """The columns of a table."""
+        return StructType.fromJson(self.notes["schema"])
+
 
 @dataclass(frozen=True)
 class Store:
@@ -39,6 +50,7 @@ class Store:
 
     spark: SparkSession
     root: str
+    _last_seen: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def path(self, name: str) -> str:
         """The folder that holds everything stored under ``name``."""
@@ -54,8 +66,8 @@ class Store:
 
     def versions(self, name: str) -> Iterator[Version]:
         """The published versions, newest first."""
-        for number in sorted(self._numbers(name), reverse=True):
-            path = self._version_path(name, number)
+        for number in range(self.last_number(name), 0, -1):
+            path = self.version_path(name, number)
             commit = files.join(path, _COMMIT_FILE)
             if files.exists(self.spark, commit):
                 yield Version(path, json.loads(files.read_text(self.spark, commit)))
@@ -70,7 +82,7 @@ class Store:
     @contextmanager
     def publishing(self, name: str, **notes: Any) -> Iterator[str]:
         """Give a new folder to write to, and publish it if the block ends without an error."""
-        path = self._version_path(name, max(self._numbers(name), default=0) + 1)
+        path = self.version_path(name, self.last_number(name) + 1)
         yield path
         files.write_text(self.spark, files.join(path, _COMMIT_FILE), json.dumps(notes))
 
@@ -106,10 +118,15 @@ class Store:
         """The newest version of a table, in whichever format it was written."""
         return self._read_version(self.latest(name))
 
-    def read_parquet(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows of several Parquet versions, under the schema of the first."""
-        schema = StructType.fromJson(versions[0].notes["schema"])
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+    def publish_partition(self, name: str, table: str, partition: str, schema: StructType) -> None:
+        """Publish one partition, such as 'dataset=train', of a Parquet table without copying it."""
+        version = self.latest(table)
+        if not files.exists(self.spark, folder := files.join(version.path, partition)):
+            files.make_new_folder(self.spark, folder)
+        notes = {"format": "parquet", "schema": schema.jsonValue()}
+        beside = posixpath.relpath(folder, posixpath.dirname(self.path(name)))
+        with self.publishing(name, stored_beside=beside, **notes):
+            pass
 
     def write_json(self, name: str, value: Any) -> None:
         """Publish a small value, such as parameters or a stage's result."""
@@ -137,21 +154,34 @@ class Store:
         """Record what a resumable job was started with, and refuse to resume it differently."""
         if not self.has("settings"):
             self.write_json("settings", settings)
-        elif (pinned := self.read_json("settings")) != json.loads(json.dumps(settings)):
+            return
+        pinned, given = self.read_json("settings"), json.loads(json.dumps(settings))
+        if pinned != given:
+            differing = {name: value for name, value in pinned.items() if given.get(name) != value}
             raise ValueError(
-                f"{self.root} belongs to a run with other settings ({pinned}). "
+                f"{self.root} belongs to a run with other settings or input ({differing}). "
                 "Repeat them to resume that run, or choose a new output folder."
             )
 
-    def _read_version(self, version: Version) -> DataFrame:
-        if version.notes["format"] == "parquet":
-            return self.read_parquet([version])
-        schema = StructType.fromJson(version.notes["schema"])
-        return read_written_csv(self.spark, version.path, schema)
-
-    def _numbers(self, name: str) -> list[int]:
-        matches = map(_VERSION_FOLDER.fullmatch, files.list_names(self.spark, self.path(name)))
-        return [int(match[1]) for match in matches if match]
-
-    def _version_path(self, name: str, number: int) -> str:
+    def last_number(self, name: str) -> int:
+        """The highest version that was begun, or 0. Versions are listed only the first time."""
+        number = self._last_seen.get(name)
+        if not number or not files.exists(self.spark, self.version_path(name, number)):
+            found = map(_VERSION_FOLDER.fullmatch, files.list_names(self.spark, self.path(name)))
+            number = max((int(match[1]) for match in found if match), default=0)
+        while files.exists(self.spark, self.version_path(name, number + 1)):
+            number += 1
+        self._last_seen[name] = number
+        return number
+
+    def version_path(self, name: str, number: int) -> str:
+        """The folder of one version."""
         return files.join(self.path(name), f"v{number:05d}")
+
+    def _read_version(self, version: Version) -> DataFrame:
+        if version.notes["format"] == "csv":
+            return read_written_csv(self.spark, version.path, version.schema)
+        path = version.path
+        if beside := version.notes.get("stored_beside"):
+            path = files.join(posixpath.dirname(posixpath.dirname(path)), beside)
+        return self.spark.read.schema(version.schema).parquet(path)

@@ -7,7 +7,9 @@ import pytest
 
 from lendloom import runtime
 from lendloom.plans.checks import OutputCheckError, check_one_row_each
+from lendloom.sources import files
 from lendloom.sources.growing_tables import AppendedTable, KeyedTable
+from lendloom.sources.store import Store
 from tests.support import assert_same_table
 
 SCHEMA = "key bigint, x int"
@@ -45,22 +47,73 @@ def test_a_job_cannot_be_resumed_with_other_settings(store):
         store.pin_settings(folds=3, columns=("a", "b"))
 
 
-def test_upserts_keep_the_newest_row_across_snapshots(store, table):
-    keyed, expected = KeyedTable(store, "t", "key", max_changes=2), {}
-    for delivery in range(6):
-        changes = {0: delivery, delivery + 1: None}
+def buckets_read(frame):
+    return {Path(uri).parent.name for uri in frame.inputFiles()}
+
+
+def test_upserts_keep_the_newest_row_across_merges(store, table):
+    keyed, expected = KeyedTable(store, "t", "key", buckets=1), {}
+    for delivery, keys in enumerate([range(20), range(6), [0], [0, 20], range(5, 30), []]):
+        changes = {key: None if key == 1 else delivery for key in keys}
         keyed.upsert(table(changes.items(), SCHEMA), delivery)
         expected |= changes
-        assert_same_table(keyed.read(), table(expected.items(), SCHEMA))
+        assert dict(keyed.read().collect()) == expected
+        (stack,) = store.latest("t").notes["stacks"].values()
+        sizes = [rows for _, rows in stack]
+        assert sizes == [[20], [20, 6], [20, 6, 1], [20, 6, 1, 2], [20, 7, 25], [30]][delivery]
     assert keyed.deliveries() == list(range(6))
-    assert sum(version.notes["snapshot"] for version in store.versions("t")) == 3
-    assert keyed.read(keys=table([(0, 0), (99, 0)], SCHEMA)).collect() == [(0, 5)]
-
-
-def test_a_replayed_batch_is_not_appended_again(store, table):
+    assert keyed.read(keys=table([(0, 0), (99, 0)], SCHEMA)).collect() == [(0, 3)]
+
+
+def test_a_one_key_delivery_reads_and_rewrites_one_bucket(store, table):
+    keyed, one = KeyedTable(store, "t", "key", buckets=8), table([(5, -1)], SCHEMA)
+    keyed.upsert(table([(key, 0) for key in range(200)], SCHEMA))
+    for _ in range(3):
+        keyed.upsert(one)
+    assert len(buckets_read(keyed.read())) == 8
+    (bucket,) = buckets_read(keyed.read(keys=one))
+    later = [path for path in Path(store.path("t")).glob("v*/*=*") if path.parent.name != "v00001"]
+    assert [path.name for path in later] == [bucket] * 4
+    assert store.spark.read.parquet(*map(str, later)).count() == 4
+
+
+def test_an_upsert_asks_no_more_of_the_file_system_after_1000_versions(store, table, monkeypatch):
+    keyed, calls, locate = KeyedTable(store, "t", "key", buckets=1), [], files._locate
+    monkeypatch.setattr(files, "_locate", lambda *path: calls.append(path) or locate(*path))
+
+    def calls_of_an_upsert():
+        keyed.exists()
+        calls.clear()
+        keyed.upsert(table([(1, 1)], SCHEMA))
+        assert (store.spark, store.path("t")) not in calls
+        return len(calls)
+
+    for _ in range(2):
+        keyed.upsert(table([(1, 0)], SCHEMA))
+    at_first = calls_of_an_upsert()
+    commit = Path(store.latest("t").path, "_commit.json").read_text()
+    for number in range(5, 1001):
+        Path(store.version_path("t", number)).mkdir()
+        Path(store.version_path("t", number), "_commit.json").write_text(commit)
+    assert calls_of_an_upsert() == at_first
+    assert Store(store.spark, store.root).latest("t").number == 1002
+
+
+def test_a_growing_table_before_and_after_an_empty_first_batch(store, table):
+    keyed = KeyedTable(store, "t", "key")
+    for growing in (keyed, AppendedTable(store, "t")):
+        with pytest.raises(FileNotFoundError, match="no finished output"):
+            growing.read()
+    keyed.upsert(table([], SCHEMA))
+    assert_same_table(keyed.read(), table([], SCHEMA))
+
+
+def test_a_replayed_or_unfinished_batch_is_not_appended_twice(store, table):
     appended = AppendedTable(store, "t")
     for batch in (0, 1, 1, 2):
         appended.append(table([(batch, 0)], SCHEMA), batch)
+        unfinished = store.version_path("t", store.last_number("t") + 1)
+        table([(batch + 1, 0)], SCHEMA).write.parquet(unfinished)
     assert sorted(row.key for row in appended.read().collect()) == [0, 1, 2]
 
 
