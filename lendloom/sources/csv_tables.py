@@ -15,11 +15,18 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# With pruning, the parser would count only the fields that a query uses.
+_STRICT = {"mode": "FAILFAST", "columnPruning": False, "unescapedQuoteHandling": "RAISE_ERROR"}
+
 # What a saved row index is called: Spark's name for an empty first header field, and pandas'.
 _UNNAMED = "_c0"
 _INDEX_NAMES = (_UNNAMED, "Unnamed: 0")
 
 
+class MalformedCsvError(ValueError):
+    """A CSV file cannot be read without guessing."""
+
+
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header and none with a row index."""
     frame.write.options(**_DIALECT, lineSep="\n").csv(path)
@@ -29,17 +36,20 @@ def read_csv(
     spark: SparkSession,
     path: str,
     types: Mapping[str, str] | None = None,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one layout.
 
     Column names become lower case, missing-value tokens become null and a leading row index is
     dropped. Columns named in ``types`` get that type, and a value that does not fit fails the job.
-    The types of all others are inferred in one extra pass.
+    The types of all others are inferred in one extra pass. A record with the wrong number of
+    fields or with broken quoting fails the job too, whichever columns are used.
 
-    ``multiline`` allows line breaks in quoted text, at the price of one task per file.
+    Quoted text may hold line breaks, so each file is one task. Without ``multiline`` such breaks
+    are refused, and large files are split among tasks.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline)
+    _check_quotes_close(spark, path, multiline)
+    reader = spark.read.options(**_DIALECT, **_STRICT, multiLine=multiline)
     header = reader.csv(path).schema
     first, *others = header.names
     names = others if first in _INDEX_NAMES else header.names
@@ -60,6 +70,14 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return _typed(texts, {field.name: field.dataType.simpleString() for field in schema})
 
 
+def _check_quotes_close(spark: SparkSession, path: str, multiline: bool) -> None:
+    """Count quotes in a parallel scan, since the parser lets an open one swallow all the rest."""
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    odd_lines = spark.read.text(path).where(f"({quotes}) % 2 = 1").groupBy("_metadata.file_path")
+    if broken := odd_lines.count().where("count % 2 = 1" if multiline else "true").first():
+        raise MalformedCsvError(f"{broken.file_path} has an unclosed quote.")
+
+
 def _typed(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return texts.selectExpr(aliased({name: _parse(name, types[name]) for name in texts.columns}))
 

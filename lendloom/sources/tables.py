@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lendloom.functions.sql import aliased, quote
 from lendloom.operators.frames import require_columns
 from lendloom.runtime import map_concurrently
-from lendloom.session import WIDE_TABLE_SETTINGS, set_if_unset
 from lendloom.sources import files
 from lendloom.sources.csv_tables import read_csv
 from lendloom.sources.schemas import SCHEMAS
@@ -16,12 +15,14 @@ from lendloom.sources.schemas import SCHEMAS
 _WORTH_DEALING = range(4 << 20, 256 << 20)
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one input table with lower-case column names and its declared types."""
-    set_if_unset(spark, WIDE_TABLE_SETTINGS)
+def read_table(spark: SparkSession, folder: str, table: str, multiline: bool = True) -> DataFrame:
+    """Read one input table with lower-case column names and its declared types.
+
+    ``multiline`` is passed on to ``read_csv``.
+    """
     path = files.join(folder, find_table(spark, folder, table))
     if path.lower().endswith(".csv"):
-        return conform(read_csv(spark, path, SCHEMAS[table].types), table)
+        return conform(read_csv(spark, path, SCHEMAS[table].types, multiline), table)
     return conform(spark.read.parquet(path), table)
 
 
@@ -31,6 +32,13 @@ def read_tables(spark: SparkSession, folder: str, tables: Sequence[str]) -> dict
     return dict(zip(tables, frames))
 
 
+def input_digest(spark: SparkSession, folder: str, tables: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of the tables' files. Their content is not read."""
+    paths = [files.join(folder, find_table(spark, folder, table)) for table in tables]
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def across_cores(table: DataFrame, key: str) -> DataFrame:
     """Deal a table that is too small to be read in parallel to all cores; leave others alone.
 

@@ -14,7 +14,7 @@ from lendloom.functions.csv_text import MISSING_TOKENS, split_fields
 from lendloom.operators.frames import MissingColumnsError
 from lendloom.plans.intake import DELIVERED_COLUMNS, take_in_applications
 from lendloom.queries import files
-from lendloom.sources.csv_tables import read_csv, write_csv
+from lendloom.sources.csv_tables import MalformedCsvError, read_csv, write_csv
 from lendloom.sources.deliveries import infer_file_types, read_delivered_lines
 from lendloom.sources.tables import read_table
 from tests.support import INF, assert_has, assert_same_table, by_key, values
@@ -38,7 +38,7 @@ def test_text_and_doubles_return_unchanged(spark, table, tmp_path):
         "text string, id bigint, number double, blank int",
     )
     write_csv(rows, str(tmp_path / "t"))
-    assert_same_table(read_csv(spark, str(tmp_path / "t"), dict(rows.dtypes), multiline=True), rows)
+    assert_same_table(read_csv(spark, str(tmp_path / "t"), dict(rows.dtypes)), rows)
 
 
 @pytest.mark.parametrize("index", ["", "Unnamed: 0"])
@@ -59,6 +59,30 @@ def test_reader_fails_rather_than_misreads(spark, tmp_path):
         read_csv(spark, str(tmp_path), {"x": "double", "y": "double"}).collect()
 
 
+BUREAU_HEADER = "SK_ID_BUREAU,SK_ID_CURR,CREDIT_ACTIVE,AMT_CREDIT_SUM,CREDIT_TYPE\n"
+
+
+def test_a_quoted_line_break_belongs_to_its_field_or_is_refused(spark, tmp_path):
+    (tmp_path / "bureau.csv").write_text(f'{BUREAU_HEADER}1,10,"Bad\n\ndebt",5.0,x\n2,10,b,7.0,y\n')
+    settings = spark.conf.getAll
+    rows = read_table(spark, str(tmp_path), "bureau")
+    assert rows.collect() == [(1, 10, "Bad\n\ndebt", 5, "x"), (2, 10, "b", 7, "y")]
+    assert spark.conf.getAll == settings
+    with pytest.raises(MalformedCsvError, match="bureau.csv has an unclosed quote"):
+        read_table(spark, str(tmp_path), "bureau", multiline=False)
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize(
+    "line", ["1,10,a,5,000,car", "1,10,a", '1,10,a,5,"car', '1,10,a,5,"x\n3,10,a,5,"y']
+)
+def test_a_broken_record_fails_whichever_columns_are_used(spark, tmp_path, line, multiline):
+    (tmp_path / "bureau.csv").write_text(f"{BUREAU_HEADER}{line}\n2,10,Closed,7,x\n")
+    errors = (Py4JJavaError, PySparkException, MalformedCsvError)
+    with pytest.raises(errors, match="MALFORMED|nclosed quote|nescaped quote"):
+        read_table(spark, str(tmp_path), "bureau", multiline).select("sk_id_curr").collect()
+
+
 def test_tables_are_found_typed_and_checked(spark, tmp_path):
     (tmp_path / "Bureau_Balance.csv").write_text("SK_ID_BUREAU,STATUS\n1,0\n")
     (tmp_path / "bureau.csv").write_text("SK_ID_BUREAU\n1\n")
