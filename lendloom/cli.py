@@ -10,6 +10,7 @@ from lendloom.ml.baselines import FOREST_TREES
 from lendloom.ml.boosting import BoostingParams
 from lendloom.ml.model import RiskModel
 from lendloom.ml.search import SearchBudget
+from lendloom.ml.validation import CONCURRENT_FITS
 from lendloom.plans import (
     ablation,
     baseline,
@@ -18,6 +19,7 @@ from lendloom.plans import (
     feature_table,
     intake,
     profile,
+    raw_tables,
     scoring,
     tuning,
     validation,
@@ -45,9 +47,11 @@ _OPTIONS = {
     "patience": {"default": _BUDGET.patience, "type": int, "help": "trees to wait for a gain"},
     "sample_rows": {"default": _BUDGET.sample_rows, "type": int, "help": "rows that trials use"},
     "shortlist": {"default": _BUDGET.shortlist, "type": int, "help": "trials to confirm"},
+    "concurrent_fits": {"default": CONCURRENT_FITS, "type": int, "help": "fits at a time"},
     "seed": {"default": _BUDGET.seed, "type": int, "help": "seed of all random choices"},
 }
 _SEARCH = ("trials", "max_trees", "patience", "sample_rows", "shortlist", "folds", "seed")
+_FOLDED = ("params", "folds", "concurrent_fits")
 
 
 def _intake(args: argparse.Namespace, store: Store) -> DataFrame:
@@ -55,6 +59,11 @@ def _intake(args: argparse.Namespace, store: Store) -> DataFrame:
     return intake.take_in_applications(read_delivered_lines(store.spark, args.files), store)
 
 
+def _load(args: argparse.Namespace, store: Store) -> DataFrame:
+    """Check the raw CSV tables, store them as typed Parquet tables and report what arrived."""
+    return raw_tables.load_raw_tables(store.spark, args.input, store.root)
+
+
 def _profile(args: argparse.Namespace, store: Store) -> DataFrame:
     """Write the exploration reports on the raw applications."""
     train, test = read_tables(store.spark, args.input, APPLICATION_TABLES).values()
@@ -73,27 +82,34 @@ def _baseline(args: argparse.Namespace, store: Store) -> DataFrame:
     return baseline.compare_models(cleaned, store, _params(args, store), args.forest_trees)
 
 
+def _curves(args: argparse.Namespace, store: Store) -> DataFrame:
+    """Write the ROC and precision-recall curves of the boosted model on held-out applicants."""
+    return baseline.validation_curves(_cleaned_train(args, store), store, _params(args, store))
+
+
 def _diagnose(args: argparse.Namespace, store: Store) -> DataFrame:
     """Show how the applicants that the model misjudges differ."""
-    cleaned = _cleaned_train(args, store)
-    return diagnosis.diagnose_errors(cleaned, store, _params(args, store), args.folds)
+    cleaned, params = _cleaned_train(args, store), _params(args, store)
+    return diagnosis.diagnose_errors(
+        cleaned, store, params, args.folds, concurrent_fits=args.concurrent_fits
+    )
 
 
 def _validate(args: argparse.Namespace, store: Store) -> DataFrame:
     """Cross-validate the boosted model on the feature table."""
-    train = _stored(args, store).train
-    return validation.validate_model(train, store, _params(args, store), args.folds)
+    train, params = _stored(args, store).train, _params(args, store)
+    return validation.validate_model(train, store, params, args.folds, args.concurrent_fits)
 
 
 def _ablate(args: argparse.Namespace, store: Store) -> DataFrame:
     """Measure what each history table adds."""
-    train = _stored(args, store).train
-    return ablation.measure_feature_sets(train, store, _params(args, store), args.folds)
+    train, params = _stored(args, store).train, _params(args, store)
+    return ablation.measure_feature_sets(train, store, params, args.folds, args.concurrent_fits)
 
 
 def _tune(args: argparse.Namespace, store: Store) -> DataFrame:
     """Search boosting parameters and confirm the best by cross-validation."""
-    return tuning.tune(_stored(args, store).train, store, _budget(args))
+    return tuning.tune(_stored(args, store).train, store, _budget(args), args.concurrent_fits)
 
 
 def _score(args: argparse.Namespace, store: Store) -> DataFrame:
@@ -114,21 +130,24 @@ def _explain(args: argparse.Namespace, store: Store) -> DataFrame:
 
 def _run(args: argparse.Namespace, store: Store) -> DataFrame:
     """Build features, tune, score and explain, resuming after the last finished stage."""
-    return end_to_end.run_all(args.input, store, _budget(args), args.explained_rows)
+    budget = _budget(args)
+    return end_to_end.run_all(args.input, store, budget, args.explained_rows, args.concurrent_fits)
 
 
 _JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "intake": (_intake, ["files"]),
+    "load": (_load, ["input"]),
     "profile": (_profile, ["input"]),
     "features": (_features, ["input", "format"]),
     "baseline": (_baseline, ["input", "params", "forest_trees"]),
-    "diagnose": (_diagnose, ["input", "params", "folds"]),
-    "validate": (_validate, ["features", "params", "folds"]),
-    "ablate": (_ablate, ["features", "params", "folds"]),
-    "tune": (_tune, ["features", *_SEARCH]),
+    "curves": (_curves, ["input", "params"]),
+    "diagnose": (_diagnose, ["input", *_FOLDED]),
+    "validate": (_validate, ["features", *_FOLDED]),
+    "ablate": (_ablate, ["features", *_FOLDED]),
+    "tune": (_tune, ["features", *_SEARCH, "concurrent_fits"]),
     "score": (_score, ["features", "params"]),
     "explain": (_explain, ["features", "scoring", "tuning", "explained_rows", "seed"]),
-    "run": (_run, ["input", *_SEARCH, "explained_rows"]),
+    "run": (_run, ["input", *_SEARCH, "explained_rows", "concurrent_fits"]),
 }
 
 

@@ -13,7 +13,7 @@ from lendloom.columns import APPLICANT, FEATURES, TARGET
 from lendloom.ml.design_matrix import DesignMatrix, DesignMatrixModel
 from lendloom.ml.model import RiskModel, arranged_for_fitting
 from lendloom.operators.frames import small_frame, with_constants
-from lendloom.operators.sampling import SEED, with_balanced_weights
+from lendloom.operators.sampling import SEED, with_balanced_weights, with_stratified_sample
 
 FOREST_TREES = 300
 FOREST_MIN_LEAF_ROWS = 20
@@ -22,10 +22,6 @@ MAX_LOGISTIC_ITERATIONS = 1000
 # MLlib's limit on the depth of a tree.
 MAX_DEPTH = 30
 
-# A leaf must also hold this share of the weight. That matters only beyond a quarter of a
-# million rows, where it keeps the model, which every executor needs, from growing with the data.
-FOREST_MIN_LEAF_SHARE = 1 / 25_000
-
 
 def fit_on_design_matrix(
     labelled: DataFrame,
@@ -57,13 +53,20 @@ def fit_logistic(labelled: DataFrame) -> RiskModel:
     return fit_on_design_matrix(labelled, design, learner_for)
 
 
-def fit_forest(labelled: DataFrame, trees: int = FOREST_TREES, seed: int = SEED) -> RiskModel:
-    """Fit a random forest whose trees are limited by their leaf size rather than their depth."""
+def fit_forest(
+    labelled: DataFrame, trees: int = FOREST_TREES, seed: int = SEED, max_rows: int | None = None
+) -> RiskModel:
+    """Fit a random forest whose trees are limited by their leaf size rather than their depth.
+
+    The model therefore grows with the rows. To bound it, ``max_rows`` fits on a stratified sample.
+    """
+    if max_rows is not None:
+        drawn = with_stratified_sample(labelled, APPLICANT, TARGET, max_rows, seed)
+        labelled = drawn.where("sampled").drop("sampled")
     learner = RandomForestClassifier(
         numTrees=trees,
         maxDepth=MAX_DEPTH,
         minInstancesPerNode=FOREST_MIN_LEAF_ROWS,
-        minWeightFractionPerNode=FOREST_MIN_LEAF_SHARE,
         featureSubsetStrategy="sqrt",
         # Rows remember their nodes, so the growing forest is not sent out again for every level.
         cacheNodeIds=True,

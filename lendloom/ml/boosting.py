@@ -1,9 +1,8 @@
 """Gradient-boosted trees on cleaned applicants."""
 
 import math
-from collections.abc import Mapping
-from contextlib import ExitStack
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, fields, replace
 from typing import Any, Self
 
 from pyspark.ml.classification import GBTClassifier
@@ -11,10 +10,9 @@ from pyspark.sql import DataFrame
 
 from lendloom.columns import APPLICANT, TARGET
 from lendloom.ml.model import RiskModel, arranged_for_fitting
-from lendloom.ml.tree_input import FeatureLayout, TreePreprocessor, TreePreprocessorModel
+from lendloom.ml.tree_input import BINS, FeatureCounts, FeatureLayout, TreePreprocessorModel
 from lendloom.operators.frames import require_columns
 from lendloom.operators.sampling import SEED, with_balanced_weights
-from lendloom.runtime import cached
 
 
 @dataclass(frozen=True)
@@ -79,7 +77,7 @@ class PreparedRows:
             minInfoGain=params.min_split_gain,
             subsamplingRate=params.subsample,
             featureSubsetStrategy="all" if params.colsample == 1 else str(params.colsample),
-            maxBins=self.preprocessor.bins,
+            maxBins=BINS,
             seed=params.seed,
         )
         rows = self.train
@@ -89,36 +87,45 @@ class PreparedRows:
         return RiskModel(self.preprocessor, learner.fit(rows))
 
 
+@dataclass(frozen=True)
 class TrainingTable:
-    """Cleaned, labelled applicants, engineered and packed once for any number of folds and trials.
+    """Cleaned, labelled applicants, packed, divided and counted once for any number of fits.
 
     The packed ``rows`` are checkpointed. Otherwise each of a fit's many small jobs would ship the
-    plan of the whole wide table to its tasks, and a lost executor would have to run it again.
-    Use the table in a ``with`` block, whose end frees the vectors cached by ``prepare``.
+    plan of the whole wide table to its tasks, and a lost executor would have to run it again. They
+    are the only copy: a fit encodes them on the fly into the learner's own compact form.
     """
 
-    def __init__(self, labelled: DataFrame):
-        require_columns(labelled, (APPLICANT, TARGET), "The training table")
-        self.layout = FeatureLayout.of(labelled)
-        packed = self.layout.pack(labelled, keep=(APPLICANT, TARGET))
-        self.rows = arranged_for_fitting(packed, labelled.count(), len(self.layout.names))
-        self._caches = ExitStack()
+    layout: FeatureLayout
+    rows: DataFrame
+    part: str
+    counts: FeatureCounts
 
-    def __enter__(self) -> Self:
-        return self
+    @classmethod
+    def of(
+        cls, labelled: DataFrame, divide: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Self:
+        """``divide`` adds a last column that names each row's part, such as its fold."""
+        require_columns(labelled, (APPLICANT, TARGET), "The training table")
+        layout = FeatureLayout.of(labelled)
+        packed = layout.pack(labelled, keep=(APPLICANT, TARGET))
+        rows = arranged_for_fitting(packed, labelled.count(), len(layout.names))
+        rows = divide(rows) if divide else rows.selectExpr("*", "0 AS _part")
+        part = rows.columns[-1]
+        return cls(layout, rows, part, FeatureCounts.of(layout, rows, part))
 
-    def __exit__(self, *_) -> None:
-        self._caches.close()
+    def narrowed(self, layout: FeatureLayout) -> Self:
+        """The same rows and parts with only some of the features. This runs no job."""
+        return replace(self, layout=layout, rows=self.layout.narrow(self.rows, layout))
 
-    def prepare(self, rows: DataFrame, held_out: str = "false") -> PreparedRows:
-        """Split ``rows``, which are this table's with columns added, by a condition."""
-        train = rows.where(f"NOT ({held_out})")
-        preprocessor = TreePreprocessor.fit_packed(self.layout, train)
-        vectors = self._caches.enter_context(cached(preprocessor.encode(train)))
-        return PreparedRows(preprocessor, vectors, preprocessor.encode(rows.where(held_out)))
+    def prepare(self, held_out: int | str | None = None) -> PreparedRows:
+        """Learn the preprocessing from all parts but one, and encode both sides with it."""
+        preprocessor = self.counts.preprocessor(self.layout, held_out)
+        is_held_out = self.rows[self.part].eqNullSafe(held_out)
+        sides = self.rows.where(~is_held_out), self.rows.where(is_held_out)
+        return PreparedRows(preprocessor, *map(preprocessor.encode, sides))
 
 
 def fit_boosted(labelled: DataFrame, params: BoostingParams = BoostingParams()) -> RiskModel:
     """Fit preprocessing and boosted trees on all given rows."""
-    with TrainingTable(labelled) as table:
-        return table.prepare(table.rows).fit(params)
+    return TrainingTable.of(labelled).prepare().fit(params)

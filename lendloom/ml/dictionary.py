@@ -1,6 +1,6 @@
 """The categories that text columns had in training, numbered from 0 in code point order."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -16,7 +16,30 @@ from lendloom.sources import files
 CODES = "_codes"
 MAX_INLINE_CATEGORIES = 2048
 
-_TABLE_SCHEMA = "column_name string, category string, code int"
+CODE_TABLE = "column_name string, category string, code int"
+
+
+def with_listed_codes(frame: DataFrame, texts: Mapping[str, str], table: DataFrame) -> DataFrame:
+    """Add the array ``CODES`` from a table of ``column_name``, ``category`` and ``code``."""
+    codes = [f"_code_{place}" for place in range(len(texts))]
+    for code, (name, text) in zip(codes, texts.items()):
+        entries = table.where(f"column_name = {literal(name)}")
+        frame = lookup_join(
+            derive(frame, {"_category": text}),
+            entries.selectExpr("category AS _category", f"code AS {code}"),
+            "_category",
+            spread_by="*",
+        ).drop("_category")
+    return derive(frame, {CODES: array(codes, "int")}).drop(*codes)
+
+
+def count_categories(
+    frame: DataFrame, texts: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``size`` of each non-null ``category`` of the named text formulas, per group ``by``."""
+    cells = to_long(frame, by, texts, "column_name", "string").where("value IS NOT NULL")
+    keys = [*by, "column_name", "category"]
+    return aggregate(cells.withColumnRenamed("value", "category"), keys, {"size": "count(1)"})
 
 
 @dataclass(frozen=True)
@@ -43,12 +66,14 @@ class CategoryDictionary:
         """Learn the non-null values of each named text formula."""
         if not texts:
             return cls({}, {}, inline={})
-        cells = to_long(frame, [], texts, "column_name").where("value IS NOT NULL")
-        counts = aggregate(
-            cells.withColumnRenamed("value", "category"),
-            ["column_name", "category"],
-            {"size": "count(1)"},
-        )
+        return cls.from_counts(count_categories(frame, texts), list(texts), max_inline)
+
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, texts: Sequence[str], max_inline: int = MAX_INLINE_CATEGORIES
+    ) -> Self:
+        """Learn from one row per ``column_name`` and ``category``, with its ``size``."""
+        counts = counts.select("column_name", "category", "size")
         first = counts.orderBy("category").take(max_inline + 1)
         if len(first) > max_inline:
             return cls._fit_distributed(counts, texts)
@@ -62,7 +87,7 @@ class CategoryDictionary:
         )
 
     @classmethod
-    def _fit_distributed(cls, counts: DataFrame, texts: Mapping[str, str]) -> Self:
+    def _fit_distributed(cls, counts: DataFrame, texts: Sequence[str]) -> Self:
         ranked = checkpointed(with_rank(counts, ["category"], ["column_name"]))
         summary = aggregate(
             ranked,
@@ -84,16 +109,7 @@ class CategoryDictionary:
             ]
             return derive(frame, {CODES: array(codes, "int")})
 
-        codes = [f"_code_{place}" for place in range(len(texts))]
-        for code, (name, text) in zip(codes, texts.items()):
-            entries = self.table.where(f"column_name = {literal(name)}")
-            frame = lookup_join(
-                derive(frame, {"_category": text}),
-                entries.selectExpr("category AS _category", f"code AS {code}"),
-                "_category",
-                spread_by="*",
-            ).drop("_category")
-        return derive(frame, {CODES: array(codes, "int")}).drop(*codes)
+        return with_listed_codes(frame, texts, self.table)
 
     def entries(self, spark: SparkSession) -> DataFrame:
         """The dictionary as rows of ``column_name``, ``category`` and ``code``."""
@@ -104,7 +120,7 @@ class CategoryDictionary:
             for name, categories in self.inline.items()
             for code, category in enumerate(categories)
         ]
-        return small_frame(spark, rows, _TABLE_SCHEMA)
+        return small_frame(spark, rows, CODE_TABLE)
 
     def save_state(self, path: str) -> dict[str, Any]:
         """Write the table, if there is one, below ``path`` and return the rest."""
@@ -117,5 +133,5 @@ class CategoryDictionary:
         """Rebuild a dictionary from what ``save_state`` wrote and returned."""
         if state["inline"] is not None:
             return cls(**state)
-        table = spark.read.schema(_TABLE_SCHEMA).parquet(files.join(path, "categories"))
+        table = spark.read.schema(CODE_TABLE).parquet(files.join(path, "categories"))
         return cls(**state, table=table)

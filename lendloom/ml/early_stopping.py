@@ -4,12 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from lendloom.columns import APPLICANT, TARGET
+from lendloom.columns import TARGET
 from lendloom.ml.boosting import BoostingParams, PreparedRows
 from lendloom.ml.model import RiskModel
-from lendloom.ml.trees import first_trees, staged_log_odds
+from lendloom.ml.trees import staged_log_odds, tree_range
 from lendloom.operators.metrics import roc_auc
 
+# How many iterations are measured in one job.
+BLOCK = 80
+
 
 class Step(NamedTuple):
     """The validation AUC after ``iteration`` trees, and the best so far."""
@@ -56,18 +59,21 @@ class StoppedFit:
 def fit_until_stopped(rows: PreparedRows, params: BoostingParams, rule: StoppingRule) -> StoppedFit:
     """Boost on the training rows until the AUC of the held-out rows stops improving.
 
-    MLlib can neither watch the AUC during a fit nor continue one. So a short model is fitted and
-    all its prefixes are measured in one job; only if the rule has not fired is the length doubled.
-    The same seed repeats the earlier trees, and the total work stays within a small multiple of
-    the stopping point instead of always reaching ``max_trees``.
+    MLlib can neither watch the AUC during a fit nor continue one. So a short model is fitted, and
+    only if the rule has not fired is the length doubled. The same seed repeats the earlier trees,
+    and the total work stays within a small multiple of the stopping point. Each iteration is
+    measured once, and none beyond the block in which the rule fires.
     """
-    trees = min(rule.max_trees, 4 * max(rule.patience, 1))
+    aucs, trees = [], 0
     while True:
-        model = rows.fit(replace(params, n_estimators=trees))
-        staged = staged_log_odds(model, rows.held_out, APPLICANT, TARGET)
-        aucs = roc_auc(staged, TARGET, "log_odds", ["iteration"]).select("iteration", "roc_auc")
-        steps = rule.follow([auc for _, auc in sorted(aucs.collect())])
+        if len(aucs) == trees:
+            trees = min(rule.max_trees, max(2 * trees, 4 * rule.patience, 4))
+            model = rows.fit(replace(params, n_estimators=trees))
+        block = range(len(aucs) + 1, min(len(aucs) + BLOCK, trees) + 1)
+        staged = staged_log_odds(model, rows.held_out, TARGET, block)
+        measured = roc_auc(staged, TARGET, "log_odds", ["iteration"]).select("iteration", "roc_auc")
+        aucs += [auc for _, auc in sorted(measured.collect())]
+        steps = rule.follow(aucs)
         if rule.stops_at(steps[-1]):
-            best = first_trees(staged.sparkSession, model, steps[-1].best_iteration)
+            best = tree_range(staged.sparkSession, model, 0, steps[-1].best_iteration)
             return StoppedFit(steps, best)
-        trees = min(rule.max_trees, 2 * trees)

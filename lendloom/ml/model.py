@@ -26,6 +26,8 @@ from lendloom.sources import files
 # costs more than the rows do. Above this many cells (128 MB), a cached partition is unwieldy.
 MIN_ROWS_PER_TASK = 10_000
 MAX_CELLS_PER_TASK = 1 << 24
+# Beyond this many tasks, they grow to their full size before there are more.
+MAX_SMALL_TASKS = 64
 
 _PART_CLASSES = {
     part_class.__name__: part_class
@@ -85,13 +87,13 @@ def arranged_for_fitting(rows: DataFrame, row_count: int, width: int) -> DataFra
     """Checkpoint training rows in evenly sized partitions, each in key order.
 
     Learners draw their random numbers by a row's place. With a fixed place, a partition that is
-    reloaded after a lost executor gets the same draws, and the input order plays no role.
+    reloaded after a lost executor gets the same draws, and neither the input order nor the size of
+    the cluster plays a role.
     """
     if row_count == 0:
         raise ValueError("There are no labelled rows to learn from.")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(
-        min(math.ceil(row_count / MIN_ROWS_PER_TASK), cores),
+        min(math.ceil(row_count / MIN_ROWS_PER_TASK), MAX_SMALL_TASKS),
         math.ceil(row_count * width / MAX_CELLS_PER_TASK),
         1,
     )

@@ -22,6 +22,7 @@ from lendloom.ml.early_stopping import StoppingRule, fit_until_stopped
 from lendloom.ml.validation import FOLDS
 from lendloom.operators.frames import small_frame
 from lendloom.operators.sampling import SEED, with_split, with_stratified_sample
+from lendloom.runtime import cached
 
 logger = logging.getLogger(__name__)
 
@@ -87,7 +88,10 @@ class Trial:
 
 
 def draw_params(number: int, seed: int) -> BoostingParams:
-    """The parameters of one trial. They depend on its number and the seed alone."""
+    """The parameters of one trial. They depend on its number and the seed alone.
+
+    Class weights are on in every other trial, so that even the shortest search tries both.
+    """
     draw = random.Random(f"{seed}:{number}")
 
     def log_uniform(low: float, high: float) -> float:
@@ -100,7 +104,7 @@ def draw_params(number: int, seed: int) -> BoostingParams:
         subsample=draw.uniform(*SUBSAMPLE),
         colsample=draw.uniform(*COLSAMPLE),
         max_depth=draw.choice(MAX_DEPTHS),
-        balanced=draw.choice((False, True)),
+        balanced=number % 2 == 1,
         min_split_gain=log_uniform(*MIN_SPLIT_GAIN),
         seed=seed,
     )
@@ -110,10 +114,13 @@ def draw_params(number: int, seed: int) -> BoostingParams:
 def validation_split(
     labelled: DataFrame, valid_share: float = 0.2, seed: int = SEED
 ) -> Iterator[PreparedRows]:
-    """Hold a stratified split ready for early stopping during a ``with`` block."""
-    with TrainingTable(labelled) as table:
-        rows = with_split(table.rows, APPLICANT, TARGET, valid_share, seed)
-        yield table.prepare(rows, held_out="split = 'valid'")
+    """Hold a stratified split ready, its training side cached for all fits of a ``with`` block."""
+    table = TrainingTable.of(
+        labelled, lambda rows: with_split(rows, APPLICANT, TARGET, valid_share, seed)
+    )
+    prepared = table.prepare(held_out="valid")
+    with cached(prepared.train):
+        yield prepared
 
 
 def search_sample(labelled: DataFrame, budget: SearchBudget) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The input of boosted trees: engineered features and category codes, neither filled nor scaled.
+"""The input of boosted trees: engineered features and category bins, neither filled nor scaled.
 
 MLlib's trees reject NaN, so a missing number becomes ``MISSING``, which lies below any real value
 and can be split off. The learner only tries splits between its quantile bins, though, and a rare
 ``MISSING`` would share its bin with real values. Such columns get an extra 0/1 marker slot.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, Self
@@ -15,14 +16,15 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendloom.columns import FEATURES, NON_FEATURES
+from lendloom.columns import FEATURES, NON_FEATURES, TARGET
 from lendloom.features.engineered import add_engineered_features
 from lendloom.functions.scalar import is_finite
 from lendloom.functions.sql import aliased, array, literal, text_array
-from lendloom.ml.dictionary import CODES, CategoryDictionary
+from lendloom.ml.category_bins import CategoryBins
+from lendloom.ml.dictionary import CODES, CategoryDictionary, count_categories
 from lendloom.ml.persistence import JsonPersistence
-from lendloom.operators.frames import aggregate, aligned_columns, numeric_columns, text_columns
-from lendloom.runtime import run_concurrently
+from lendloom.operators.frames import aligned_columns, derive, numeric_columns, text_columns
+from lendloom.runtime import checkpointed, run_concurrently
 
 MISSING = -1e300
 BINS = 64
@@ -30,9 +32,6 @@ BINS = 64
 # Missing values fill bins of their own from this share on, even under balanced class weights.
 RARELY_MISSING = 3 / BINS
 
-# The learner needs a bin per category. Text with more categories is split by the order of codes.
-MAX_UNORDERED_CATEGORIES = 255
-
 _NUMBERS, _TEXTS = "_numbers", "_texts"
 
 
@@ -82,93 +81,143 @@ class FeatureLayout:
         }
         return rows.selectExpr(*keep, *aliased(arrays))
 
+    def narrow(self, packed: DataFrame, narrower: Self) -> DataFrame:
+        """Repack this layout's rows for a layout with some of its features."""
+
+        def picked(column: str, ours: Sequence[str], theirs: Sequence[str]) -> str:
+            places = array((str(ours.index(name)) for name in theirs), "int")
+            return f"transform({places}, place -> {column}[place])"
+
+        numbers = picked(_NUMBERS, self.numbers, narrower.numbers)
+        texts = picked(_TEXTS, self.texts, narrower.texts)
+        return derive(packed, {_NUMBERS: numbers, _TEXTS: texts})
+
+
+@dataclass(frozen=True)
+class FeatureCounts:
+    """All that preprocessing learns from, counted once for each part, such as a fold, of a table.
+
+    Attributes:
+        rows: The number of rows by part and label.
+        gaps: The number of missing values by part and number feature.
+        categories: The size of each category by part and label.
+    """
+
+    rows: dict[tuple, int]
+    gaps: dict[tuple, int]
+    categories: DataFrame
+
+    @classmethod
+    def of(cls, layout: FeatureLayout, packed: DataFrame, part: str = "0") -> Self:
+        """Count rows that ``layout`` has packed, by the formula ``part``."""
+        label = TARGET if TARGET in packed.columns else "0"
+        parts = packed.selectExpr(f"{part} AS part", f"{label} AS label", _NUMBERS, _TEXTS)
+        cells = parts.selectExpr("part", f"posexplode({_NUMBERS})").where(F.col("col") == MISSING)
+        rows, gaps, categories = run_concurrently(
+            packed.sparkSession,
+            parts.groupBy("part", "label").count().collect,
+            cells.groupBy("part", "pos").count().collect,
+            lambda: checkpointed(count_categories(parts, layout.packed_texts, ["part", "label"])),
+        )
+        return cls(
+            {(part, label): size for part, label, size in rows},
+            {(part, layout.numbers[slot]): size for part, slot, size in gaps},
+            categories,
+        )
+
+    def preprocessor(
+        self, layout: FeatureLayout, without: int | str | None = None
+    ) -> "TreePreprocessorModel":
+        """Learn from all parts but one, for the counted layout or a narrower one."""
+        labels, missing = Counter(), Counter()
+        for total, counted in ((labels, self.rows), (missing, self.gaps)):
+            for (part, key), size in counted.items():
+                total[key] += size * (part != without)
+        rare = RARELY_MISSING * labels.total()
+        marked = [slot for slot, name in enumerate(layout.numbers) if 0 < missing[name] < rare]
+
+        counts = (
+            self.categories.where(f"NOT part <=> {literal(without)}")
+            .where(F.col("column_name").isin(list(layout.texts)))
+            .groupBy("column_name", "category")
+            .agg(F.expr("sum(size) AS size"), F.expr("sum(size * label) AS positives"))
+        )
+        rate = labels[1] / max(labels.total(), 1)
+        dictionary, bins = run_concurrently(
+            counts.sparkSession,
+            lambda: CategoryDictionary.from_counts(counts, layout.texts),
+            lambda: CategoryBins.from_counts(counts, layout.texts, rate, BINS - 1),
+        )
+        return TreePreprocessorModel(layout, dictionary, bins, marked)
+
 
 class TreePreprocessor(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Learns the columns, categories and missing markers of cleaned training rows."""
 
     def _fit(self, dataset: DataFrame) -> "TreePreprocessorModel":
         layout = FeatureLayout.of(dataset)
-        return self.fit_packed(layout, layout.pack(dataset, keep=()))
-
-    @staticmethod
-    def fit_packed(layout: FeatureLayout, packed: DataFrame) -> "TreePreprocessorModel":
-        """Fit on rows that ``layout`` has already packed."""
-        # The appended slot is missing in every row, and so counts the rows.
-        cells = packed.selectExpr(f"posexplode(array_append({_NUMBERS}, {literal(MISSING)}))")
-        gaps = aggregate(cells.where(F.col("col") == MISSING), ["pos"], {"size": "count(1)"})
-        missing, dictionary = run_concurrently(
-            packed.sparkSession,
-            lambda: dict(map(tuple, gaps.collect())),
-            lambda: CategoryDictionary.fit(packed, layout.packed_texts),
-        )
-        rows = missing.pop(len(layout.numbers), 0)
-        marked = sorted(slot for slot, size in missing.items() if size < RARELY_MISSING * rows)
-        # The learner also has no more bins than rows.
-        widest = min(MAX_UNORDERED_CATEGORIES, rows - 1)
-        unordered = [name for name in layout.texts if 0 < dictionary.sizes[name] <= widest]
-        return TreePreprocessorModel(layout, dictionary, marked, unordered)
+        packed = layout.pack(dataset, keep=[TARGET] if TARGET in dataset.columns else [])
+        return FeatureCounts.of(layout, packed).preprocessor(layout)
 
 
 class TreePreprocessorModel(Model, JsonPersistence):
-    """Adds the engineered columns and the vector ``features``: numbers, codes, then markers.
+    """Adds the engineered columns and the vector ``features``: numbers, bins, then markers.
 
     Attributes:
+        dictionary: The codes by which text is reported.
+        bins: The values by which the learner sees text. Missing and unseen text has one more.
         marked: The slots of the numbers that have a missing marker.
-        unordered: The text features that the learner treats as categorical. Missing and unseen
-            values share one extra category after the known ones.
     """
 
     def __init__(
         self,
         layout: FeatureLayout,
         dictionary: CategoryDictionary,
+        bins: CategoryBins,
         marked: Sequence[int],
-        unordered: Sequence[str],
     ):
         super().__init__()
         self.layout = layout
         self.dictionary = dictionary
+        self.bins = bins
         self.marked = list(marked)
-        self.unordered = list(unordered)
 
     @property
     def slot_owners(self) -> list[int]:
         """For each slot of the vector, the place in ``layout.names`` of the feature behind it."""
         return [*range(len(self.layout.names)), *self.marked]
 
-    @property
-    def bins(self) -> int:
-        """How many bins the learner needs for these vectors."""
-        return max([BINS, *(self.dictionary.sizes[name] + 1 for name in self.unordered)])
-
     def encode(self, packed: DataFrame) -> DataFrame:
         """Replace the arrays of a packed table by the vector."""
+        widths = [self.bins.widths[name] for name in self.layout.texts]
         attributes = {"num_attrs": len(self.slot_owners)}
-        if self.unordered:
-            nominal = [
-                {"idx": self.layout.names.index(name), "num_vals": self.dictionary.sizes[name] + 1}
-                for name in self.unordered
-            ]
+        # A slot with two values splits alike as a number, and then needs no second training row.
+        if nominal := [
+            {"idx": slot, "num_vals": width + 1}
+            for slot, width in enumerate(widths, start=len(self.layout.numbers))
+            if width > 1
+        ]:
             attributes["attrs"] = {"nominal": nominal}
+        bins = [f"coalesce({CODES}[{place}], {width})" for place, width in enumerate(widths)]
         markers = [f"double({_NUMBERS}[{slot}] = {literal(MISSING)})" for slot in self.marked]
-        vector = array_to_vector(F.expr(self._slots(markers)))
+        slots = F.expr(f"concat({_NUMBERS}, {array([*bins, *markers], 'double')})")
+        vector = array_to_vector(slots).alias(FEATURES, metadata={"ml_attr": attributes})
+        binned = self.bins.with_bins(packed, self.layout.packed_texts)
+        return binned.select("*", vector).drop(_NUMBERS, _TEXTS, CODES)
+
+    def with_values(self, packed: DataFrame, name: str) -> DataFrame:
+        """Add an array of the features as they are reported: text as its code, null if missing."""
+        numbers = f"transform({_NUMBERS}, number -> nullif(number, {literal(MISSING)}))"
         coded = self.dictionary.with_codes(packed, self.layout.packed_texts)
-        encoded = coded.select("*", vector.alias(FEATURES, metadata={"ml_attr": attributes}))
-        return encoded.drop(_NUMBERS, _TEXTS, CODES)
-
-    def readable(self, place: str, slot_value: str) -> tuple[str, str]:
-        """Formulas for the name and the value, null if missing, of the feature at ``place``."""
-        names = self.layout.names
-        missing = array(literal(self._missing_code(name)) for name in names)
-        return f"{text_array(names)}[{place}]", f"nullif({slot_value}, {missing}[{place}])"
+        values = f"concat({numbers}, CAST({CODES} AS array<double>))"
+        return derive(coded, {name: values}).drop(CODES)
 
     def feature_cells(self, cleaned: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """What the model sees, as one ``value`` per row and ``feature``."""
-        packed = self.layout.pack(cleaned, keep)
-        coded = self.dictionary.with_codes(packed, self.layout.packed_texts)
-        name, value = self.readable("pos", "col")
-        cells = coded.selectExpr(*keep, f"posexplode({self._slots()})")
-        return cells.selectExpr(*keep, f"{name} AS feature", f"{value} AS value")
+        """The model's features, as one ``value`` per row and ``feature``."""
+        rows = self.with_values(self.layout.pack(cleaned, keep), "_values")
+        name = f"{text_array(self.layout.names)}[pos] AS feature"
+        cells = rows.selectExpr(*keep, "posexplode_outer(_values)")
+        return cells.selectExpr(*keep, name, "col AS value")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.encode(self.layout.pack(dataset))
@@ -178,22 +227,13 @@ class TreePreprocessorModel(Model, JsonPersistence):
             "numbers": list(self.layout.numbers),
             "texts": list(self.layout.texts),
             "dictionary": self.dictionary.save_state(path),
+            "bins": self.bins.save_state(path),
             "marked": self.marked,
-            "unordered": self.unordered,
         }
 
     @classmethod
     def load_state(cls, spark: SparkSession, path: str, state: dict[str, Any]) -> Self:
         layout = FeatureLayout(state["numbers"], state["texts"])
         dictionary = CategoryDictionary.load_state(spark, path, state["dictionary"])
-        return cls(layout, dictionary, state["marked"], state["unordered"])
-
-    def _slots(self, markers: Sequence[str] = ()) -> str:
-        codes = [
-            f"coalesce({CODES}[{place}], {literal(self._missing_code(name))})"
-            for place, name in enumerate(self.layout.texts)
-        ]
-        return f"concat({_NUMBERS}, {array([*codes, *markers], 'double')})"
-
-    def _missing_code(self, name: str) -> float:
-        return float(self.dictionary.sizes[name]) if name in self.unordered else MISSING
+        bins = CategoryBins.load_state(spark, path, state["bins"])
+        return cls(layout, dictionary, bins, state["marked"])

@@ -1,8 +1,8 @@
 """Measuring models on applicants they have not seen."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,9 @@ from lendloom.runtime import checkpointed, map_concurrently
 
 FOLDS = 5
 
+# How many fits share the cluster. Each holds its own binned copy of its training rows.
+CONCURRENT_FITS = 5
+
 
 @dataclass(frozen=True)
 class Holdout:
@@ -77,11 +80,20 @@ class Folds:
     """Stratified folds with their own preprocessing, reusable for any number of parameter sets."""
 
     prepared: Sequence[PreparedRows]
+    concurrent_fits: int
+
+    @classmethod
+    def of(cls, table: TrainingTable, folds: int, concurrent_fits: int) -> Self:
+        """Prepare each fold of a ``folded_table``, without another pass over its rows."""
+        prepared = map_concurrently(table.rows.sparkSession, table.prepare, range(1, folds + 1))
+        return cls(prepared, concurrent_fits)
 
     def fit(self, params: BoostingParams) -> list[RiskModel]:
-        """Fit all folds side by side; model ``i`` has not seen fold ``i + 1``."""
+        """Fit all folds; model ``i`` has not seen fold ``i + 1``."""
         spark = self.prepared[0].train.sparkSession
-        return map_concurrently(spark, lambda fold: fold.fit(params), self.prepared)
+        return map_concurrently(
+            spark, lambda fold: fold.fit(params), self.prepared, self.concurrent_fits
+        )
 
     def cross_validate(self, params: BoostingParams) -> CrossValidation:
         """Fit all folds and score each applicant with the model that left it out."""
@@ -95,23 +107,26 @@ class Folds:
         return CrossValidation(models, checkpointed(scores))
 
 
-@contextmanager
-def prepared_folds(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Iterator[Folds]:
-    """Hold cleaned, labelled applicants ready for cross-validation during a ``with`` block."""
-    with TrainingTable(labelled) as table:
-        rows = with_folds(table.rows, APPLICANT, TARGET, folds, seed)
-        yield Folds(
-            map_concurrently(
-                labelled.sparkSession,
-                lambda fold: table.prepare(rows, held_out=f"fold = {fold}"),
-                range(1, folds + 1),
-            )
-        )
+def folded_table(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED) -> TrainingTable:
+    """Pack cleaned, labelled applicants and deal them into stratified folds."""
+    return TrainingTable.of(labelled, lambda rows: with_folds(rows, APPLICANT, TARGET, folds, seed))
+
+
+def prepare_folds(
+    labelled: DataFrame,
+    folds: int = FOLDS,
+    seed: int = SEED,
+    concurrent_fits: int = CONCURRENT_FITS,
+) -> Folds:
+    """Make cleaned, labelled applicants ready for cross-validation."""
+    return Folds.of(folded_table(labelled, folds, seed), folds, concurrent_fits)
 
 
 def cross_validate(
-    labelled: DataFrame, params: BoostingParams = BoostingParams(), folds: int = FOLDS
+    labelled: DataFrame,
+    params: BoostingParams = BoostingParams(),
+    folds: int = FOLDS,
+    concurrent_fits: int = CONCURRENT_FITS,
 ) -> CrossValidation:
     """Cross-validate the boosted model on folds drawn with the parameters' seed."""
-    with prepared_folds(labelled, folds, params.seed) as prepared:
-        return prepared.cross_validate(params)
+    return prepare_folds(labelled, folds, params.seed, concurrent_fits).cross_validate(params)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from lendloom.columns import APPLICANT, NON_FEATURES, TARGET
 from lendloom.functions.sql import quote, text_array
 from lendloom.ml.boosting import BoostingParams
-from lendloom.ml.validation import FOLDS, cross_validate
+from lendloom.ml.validation import CONCURRENT_FITS, FOLDS, cross_validate
 from lendloom.operators import errors
 from lendloom.operators.frames import feature_columns, numeric_columns, with_constants
 from lendloom.plans.validation import publish_fold_report, publish_importance
@@ -19,13 +19,14 @@ def diagnose_errors(
     params: BoostingParams = BoostingParams(),
     folds: int = FOLDS,
     threshold: float = 0.5,
+    concurrent_fits: int = CONCURRENT_FITS,
 ) -> DataFrame:
     """Cross-validate, trace the important features to ten input columns and profile the errors.
 
     Publishes the ``fold_report``, ``feature_importance``, ``top_features``, all ``error_cases``,
     the ``error_summary``, the ``worst_errors`` and the ``error_profile``, which is returned.
     """
-    result = cross_validate(cleaned, params, folds)
+    result = cross_validate(cleaned, params, folds, concurrent_fits)
     report, importances = run_concurrently(
         store.spark,
         lambda: publish_fold_report(result, store),

@@ -1,15 +1,47 @@
-"""Small budgets, with which the model queries answer in interactive time.
+"""How many trees and trials the model queries spend."""
 
-They shorten the fits and leave the data whole. The jobs in ``lendloom.plans`` and the command line
-default to the full budgets: 300 trees, and 80 trials of up to 2,000 trees.
-"""
+import json
+import os
+from dataclasses import dataclass
+from typing import Self
 
+from lendloom.ml.baselines import FOREST_TREES
 from lendloom.ml.boosting import BoostingParams
+from lendloom.ml.early_stopping import StoppingRule
 from lendloom.ml.search import SearchBudget
 
-# Few trees call for longer steps, and longer steps for smaller trees.
-QUICK_BOOSTING = BoostingParams(n_estimators=10, num_leaves=8, learning_rate=0.5)
-QUICK_FOREST_TREES = 30
-QUICK_SEARCH = SearchBudget(trials=3, max_trees=8, patience=3)
-QUICK_MAX_TREES = 20
-QUICK_PATIENCE = 5
+BUDGET_VARIABLE = "LENDLOOM_BUDGET"
+
+
+@dataclass(frozen=True)
+class Budget:
+    """The counts that a trial run may lower. They default to the full ones, and results show them.
+
+    No budget changes the rows that are used or the shape of a tree.
+    """
+
+    trees: int = BoostingParams.n_estimators
+    forest_trees: int = FOREST_TREES
+    trials: int = SearchBudget.trials
+    max_trees: int = SearchBudget.max_trees
+    patience: int = SearchBudget.patience
+
+    @classmethod
+    def given(cls, budget: Self | None) -> Self:
+        """The caller's budget, else the one in ``$LENDLOOM_BUDGET`` as JSON, else the full one."""
+        return budget or cls(**json.loads(os.environ.get(BUDGET_VARIABLE, "{}")))
+
+    @property
+    def boosting(self) -> BoostingParams:
+        """The default boosted model with this many trees."""
+        return BoostingParams(n_estimators=self.trees)
+
+    @property
+    def stopping(self) -> StoppingRule:
+        """The rule for early stopping."""
+        return StoppingRule(self.max_trees, self.patience)
+
+    @property
+    def search(self) -> SearchBudget:
+        """The default search with these counts."""
+        return SearchBudget(self.trials, self.max_trees, self.patience)

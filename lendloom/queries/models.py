@@ -1,4 +1,7 @@
-"""Fitting, validating, tuning, applying and explaining models, on the quick budgets."""
+"""Fitting, validating, tuning, applying and explaining models.
+
+Each query that grows trees takes a ``Budget``, which defaults to the full one.
+"""
 
 from collections.abc import Callable
 from dataclasses import asdict
@@ -9,23 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from lendloom.columns import APPLICANT, TARGET
 from lendloom.features.cleaning import clean
 from lendloom.ml import baselines
-from lendloom.ml.boosting import fit_boosted
-from lendloom.ml.early_stopping import StoppingRule, fit_until_stopped
+from lendloom.ml.boosting import BoostingParams, fit_boosted
+from lendloom.ml.early_stopping import fit_until_stopped
 from lendloom.ml.explanation import attributions
 from lendloom.ml.model import RiskModel
 from lendloom.ml.search import validation_split
-from lendloom.ml.validation import holdout, prepared_folds
+from lendloom.ml.validation import holdout, prepare_folds
 from lendloom.operators.frames import small_frame, with_constants
 from lendloom.operators.sampling import with_split
 from lendloom.plans import ablation, baseline, diagnosis, end_to_end, scoring, tuning, validation
 from lendloom.plans.feature_table import build_feature_tables
-from lendloom.queries.budgets import (
-    QUICK_BOOSTING,
-    QUICK_FOREST_TREES,
-    QUICK_MAX_TREES,
-    QUICK_PATIENCE,
-    QUICK_SEARCH,
-)
+from lendloom.queries.budgets import Budget
 from lendloom.queries.inputs import (
     cleaned_train,
     scratch_store,
@@ -41,14 +38,20 @@ def logistic_model(spark: SparkSession, folder: str) -> DataFrame:
     return _held_out(spark, folder, baselines.fit_logistic).drop("trees")
 
 
-def forest_model(spark: SparkSession, folder: str) -> DataFrame:
+def forest_model(spark: SparkSession, folder: str, budget: Budget | None = None) -> DataFrame:
     """Scores of a balanced random forest, and their AUC on the held-out fifth."""
-    return _held_out(spark, folder, partial(baselines.fit_forest, trees=QUICK_FOREST_TREES))
+    trees = Budget.given(budget).forest_trees
+    return _held_out(spark, folder, partial(baselines.fit_forest, trees=trees))
 
 
-def boosted_model(spark: SparkSession, folder: str) -> DataFrame:
+def boosted_model(spark: SparkSession, folder: str, budget: Budget | None = None) -> DataFrame:
     """Scores of boosted trees on the form's features, and their AUC on the held-out fifth."""
-    return _held_out(spark, folder, partial(fit_boosted, params=QUICK_BOOSTING))
+    return _held_out(spark, folder, partial(fit_boosted, params=Budget.given(budget).boosting))
+
+
+def boosted_validation_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """The ROC and precision-recall curves of the full boosted model on the held-out fifth."""
+    return baseline.validation_curves(cleaned_train(spark, folder), scratch_store(spark))
 
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,58 +59,67 @@ def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return baselines.coefficient_table(cleaned_train(spark, folder))
 
 
-def compare_baseline_models(spark: SparkSession, folder: str) -> DataFrame:
+def compare_baseline_models(
+    spark: SparkSession, folder: str, budget: Budget | None = None
+) -> DataFrame:
     """The three model families, ranked on the same held-out applicants."""
     cleaned, store = cleaned_train(spark, folder), scratch_store(spark)
-    return baseline.compare_models(cleaned, store, QUICK_BOOSTING, QUICK_FOREST_TREES)
+    budget = Budget.given(budget)
+    return baseline.compare_models(cleaned, store, budget.boosting, budget.forest_trees)
 
 
-def cross_validate_oof(spark: SparkSession, folder: str) -> DataFrame:
+def cross_validate_oof(spark: SparkSession, folder: str, budget: Budget | None = None) -> DataFrame:
     """Every labelled applicant's out-of-fold score from the full feature table."""
     features = training_features(spark, folder)
-    return validation.validate_model(features, scratch_store(spark), QUICK_BOOSTING)
+    return validation.validate_model(features, scratch_store(spark), Budget.given(budget).boosting)
 
 
-def feature_set_ablation(spark: SparkSession, folder: str) -> DataFrame:
+def feature_set_ablation(
+    spark: SparkSession, folder: str, budget: Budget | None = None
+) -> DataFrame:
     """The cross-validated AUC after each history table is added."""
-    features = stored_training_features(spark, folder)
-    return ablation.measure_feature_sets(features, scratch_store(spark), QUICK_BOOSTING)
+    features, store = stored_training_features(spark, folder), scratch_store(spark)
+    return ablation.measure_feature_sets(features, store, Budget.given(budget).boosting)
 
 
-def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+def feature_importance(spark: SparkSession, folder: str, budget: Budget | None = None) -> DataFrame:
     """The application's features, ranked by their split gain in five cross-validated models."""
-    return _importance(spark, folder, "gain")
+    return _importance(spark, folder, "gain", Budget.given(budget))
 
 
-def feature_split_counts(spark: SparkSession, folder: str) -> DataFrame:
+def feature_split_counts(
+    spark: SparkSession, folder: str, budget: Budget | None = None
+) -> DataFrame:
     """The application's features, ranked by how often five cross-validated models split on them."""
-    return _importance(spark, folder, "split")
+    return _importance(spark, folder, "split", Budget.given(budget))
 
 
-def analyze_model_errors(spark: SparkSession, folder: str) -> DataFrame:
+def analyze_model_errors(
+    spark: SparkSession, folder: str, budget: Budget | None = None
+) -> DataFrame:
     """How misjudged applicants differ in the input columns that matter most to the model."""
     cleaned = cleaned_train(spark, folder)
-    return diagnosis.diagnose_errors(cleaned, scratch_store(spark), QUICK_BOOSTING)
+    return diagnosis.diagnose_errors(cleaned, scratch_store(spark), Budget.given(budget).boosting)
 
 
-def early_stopping(spark: SparkSession, folder: str) -> DataFrame:
+def early_stopping(spark: SparkSession, folder: str, budget: Budget | None = None) -> DataFrame:
     """The validation AUC tree by tree, up to where more trees stop helping."""
-    rule = StoppingRule(QUICK_MAX_TREES, QUICK_PATIENCE)
+    rule = Budget.given(budget).stopping
     with validation_split(training_features(spark, folder)) as rows:
-        stopped = fit_until_stopped(rows, QUICK_BOOSTING, rule)
+        stopped = fit_until_stopped(rows, BoostingParams(), rule)
     scratch_store(spark).write_model(scoring.MODEL, stopped.model)
     schema = "iteration int, valid_auc double, best_auc double, best_iteration int"
     steps = small_frame(spark, stopped.steps, schema)
     return with_constants(steps, "max_trees int, patience int", [rule.max_trees, rule.patience])
 
 
-def parameter_search(spark: SparkSession, folder: str) -> DataFrame:
+def parameter_search(spark: SparkSession, folder: str, budget: Budget | None = None) -> DataFrame:
     """Randomly drawn boosting parameters, ranked by validation AUC.
 
     The learner has no penalties on leaf values, so ``reg_alpha`` and ``reg_lambda`` are null.
     """
     store = scratch_store(spark)
-    tuning.search_parameters(training_features(spark, folder), store, QUICK_SEARCH)
+    tuning.search_parameters(training_features(spark, folder), store, Budget.given(budget).search)
     return store.read_table(tuning.TRIAL_TABLE).selectExpr(
         "trial_number",
         "rank",
@@ -129,36 +141,42 @@ def parameter_search(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def tune_and_confirm(spark: SparkSession, folder: str) -> DataFrame:
+def tune_and_confirm(spark: SparkSession, folder: str, budget: Budget | None = None) -> DataFrame:
     """The shortlisted parameter sets with their cross-validated AUCs, and the winner."""
-    return tuning.tune(stored_training_features(spark, folder), scratch_store(spark), QUICK_SEARCH)
+    features = stored_training_features(spark, folder)
+    return tuning.tune(features, scratch_store(spark), Budget.given(budget).search)
 
 
-def fit_and_score(spark: SparkSession, folder: str) -> DataFrame:
+def fit_and_score(spark: SparkSession, folder: str, budget: Budget | None = None) -> DataFrame:
     """Every test applicant's probability of payment difficulty, from the final model."""
     store = scratch_store(spark)
     features = build_feature_tables(folder, store.within("features"), find_labels=False)
-    model = _final_model(features.train, store)
+    model = _final_model(features.train, store, Budget.given(budget))
     scores = scoring.export_scores(model, features.test, store)
     return with_constants(scores, "trees int", [model.trees])
 
 
-def explain_final_model(spark: SparkSession, folder: str) -> DataFrame:
+def explain_final_model(
+    spark: SparkSession, folder: str, budget: Budget | None = None
+) -> DataFrame:
     """The twenty features that move the final model's scores most."""
     store, features = scratch_store(spark), stored_training_features(spark, folder)
-    return scoring.explain_model(_final_model(features, store), features, store)
+    model = _final_model(features, store, Budget.given(budget))
+    return scoring.explain_model(model, features, store)
 
 
-def shapley_values(spark: SparkSession, folder: str) -> DataFrame:
+def shapley_values(spark: SparkSession, folder: str, budget: Budget | None = None) -> DataFrame:
     """Every test applicant's log-odds as a sum of contributions from the application's features."""
-    model = fit_boosted(cleaned_train(spark, folder), QUICK_BOOSTING)
+    model = fit_boosted(cleaned_train(spark, folder), Budget.given(budget).boosting)
     test = clean(read_table(spark, folder, "application_test"))
     return with_constants(attributions(model, test, [APPLICANT]), "trees int", [model.trees])
 
 
-def raw_tables_to_scores(spark: SparkSession, folder: str) -> DataFrame:
+def raw_tables_to_scores(
+    spark: SparkSession, folder: str, budget: Budget | None = None
+) -> DataFrame:
     """Build features, tune, score and explain in one run, and return the test scores."""
-    return end_to_end.run_all(folder, scratch_store(spark), QUICK_SEARCH)
+    return end_to_end.run_all(folder, scratch_store(spark), Budget.given(budget).search)
 
 
 def _held_out(spark: SparkSession, folder: str, fit: Callable[[DataFrame], RiskModel]) -> DataFrame:
@@ -167,13 +185,12 @@ def _held_out(spark: SparkSession, folder: str, fit: Callable[[DataFrame], RiskM
     return with_constants(result.scores, "valid_auc double, trees int", figures)
 
 
-def _importance(spark: SparkSession, folder: str, measure: str) -> DataFrame:
-    with prepared_folds(cleaned_train(spark, folder)) as folds:
-        models = folds.fit(QUICK_BOOSTING)
+def _importance(spark: SparkSession, folder: str, measure: str, budget: Budget) -> DataFrame:
+    models = prepare_folds(cleaned_train(spark, folder)).fit(budget.boosting)
     importances = validation.publish_importance(models, scratch_store(spark), measure)
-    return with_constants(importances, "trees int", [QUICK_BOOSTING.n_estimators])
+    return with_constants(importances, "trees int", [budget.trees])
 
 
-def _final_model(train: DataFrame, store: Store) -> RiskModel:
-    store.write_json("params", asdict(QUICK_BOOSTING))
+def _final_model(train: DataFrame, store: Store, budget: Budget) -> RiskModel:
+    store.write_json("params", asdict(budget.boosting))
     return scoring.fit_final_model(train, store, store.json_path("params"))

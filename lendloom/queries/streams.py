@@ -7,7 +7,7 @@ from lendloom.features.cleaning import BASIC_RATIOS
 from lendloom.features.history import history_features
 from lendloom.ml.boosting import fit_boosted
 from lendloom.operators.rollup import ALL_STATISTICS
-from lendloom.queries.budgets import QUICK_BOOSTING
+from lendloom.queries.budgets import Budget
 from lendloom.queries.inputs import cleaned_train, scratch_store
 from lendloom.sources import files
 from lendloom.sources.growing_tables import AppendedTable, KeyedTable
@@ -76,7 +76,8 @@ def stream_application_features(spark: SparkSession, folder: str) -> DataFrame:
     store = scratch_store(spark)
     tables = read_tables(spark, folder, ["bureau", "installments_payments"])
     bureau, repayment = history_features(tables).values()
-    store.write_table("history", bureau.join(repayment, APPLICANT, "full"))
+    history = bureau.join(repayment, APPLICANT, "full")
+    store.write_table("history", history.sortWithinPartitions(APPLICANT))
 
     table = AppendedTable(store, "enriched_applications")
     applications.stream_enriched_applications(
@@ -85,10 +86,10 @@ def stream_application_features(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().selectExpr(APPLICANT, *PREVIEW_COLUMNS)
 
 
-def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def stream_scoring(spark: SparkSession, folder: str, budget: Budget | None = None) -> DataFrame:
     """The test applications' scores, given on arrival by a saved boosted model."""
-    store = scratch_store(spark)
-    store.write_model("model", fit_boosted(cleaned_train(spark, folder), QUICK_BOOSTING))
+    store, params = scratch_store(spark), Budget.given(budget).boosting
+    store.write_model("model", fit_boosted(cleaned_train(spark, folder), params))
     arriving = _arrivals(spark, folder, "application_test")
     applications.stream_scores(arriving, store.latest("model").path, store).awaitTermination()
     return applications.read_streamed_scores(store)

@@ -2,10 +2,10 @@
 
 import pytest
 
+from lendloom.features import history
 from lendloom.features.cleaning import clean
 from lendloom.features.delinquency import with_delinquency_profile
 from lendloom.features.engineered import add_engineered_features
-from lendloom.features.history import installment_features
 from lendloom.functions.scalar import ratio
 from lendloom.functions.sql import literal, quote
 from lendloom.operators.frames import MissingColumnsError
@@ -15,6 +15,12 @@ from tests.support import INF, NAN, assert_has, assert_same_table, by_key, value
 SCORES = "id int, ext_source_1 double, ext_source_2 double, ext_source_3 double"
 
 
+@pytest.fixture
+def row_of(table):
+    """Builds a frame of one row of doubles."""
+    return lambda **cells: table([cells.values()], ", ".join(f"{name} double" for name in cells))
+
+
 def test_literals_and_names_survive_the_parser(spark):
     odd = ["it's", "back\\slash", "${spark.app.name}", "\n\t\0", "\\u0041", "𝒳", "", None]
     numbers = [-(2**63), 2**63 - 1, 5e-324, -1.7976931348623157e308, 0.1, INF, -INF, True]
@@ -82,6 +88,82 @@ def test_any_number_of_document_flags_is_counted(table):
     assert values(add_engineered_features(rows), "document_flag_count", "id") == [19, 0]
 
 
+def test_the_features_of_one_application(row_of):
+    form = row_of(
+        amt_income_total=500,
+        amt_credit=2000,
+        amt_annuity=100,
+        amt_goods_price=1800,
+        cnt_fam_members=4,
+        cnt_children=1,
+        days_birth=-14_610,
+        days_employed=-730.5,
+        def_30_cnt_social_circle=1,
+        obs_30_cnt_social_circle=5,
+        def_60_cnt_social_circle=0,
+        obs_60_cnt_social_circle=0,
+        region_rating_client=3,
+        region_rating_client_w_city=2,
+        flag_mobil=1,
+        flag_phone=1,
+        flag_email=None,
+        flag_own_car=1,
+        ext_source_2=0.5,
+    )
+    features = add_engineered_features(form).first().asDict()
+    assert_has(features, birth_years=40, employed_years=2, contact_flag_count=2)
+    assert_has(features, payment_rate=0.05, income_credit_ratio=0.25, children_ratio=0.25)
+    assert_has(features, income_per_person=125, credit_per_person=500, annuity_per_person=25)
+    assert_has(features, goods_price_per_person=450, credit_goods_diff=200, income_annuity_diff=400)
+    assert_has(features, def_30_social_ratio=0.2, def_60_social_ratio=None)
+    assert_has(features, region_rating_mean=2.5, region_rating_diff=1)
+    assert_has(features, ext_source_2_birth_prod=-7305, ext_source_2_credit_prod=1000)
+    assert_has(features, ext_source_2_annuity_prod=50)
+
+
+def test_the_features_of_two_earlier_applications(table):
+    previous = table(
+        [(1, "Granted", 120, 100, 80, 20), (1, "Declined", 30, 0, None, None)],
+        "sk_id_curr int, name_contract_status string, amt_application double, amt_credit double, "
+        "amt_goods_price double, amt_down_payment double",
+    )
+    assert_has(
+        add_engineered_features(history.previous_features(previous)).first().asDict(),
+        previous_application_credit_ratio_mean=1.2,
+        previous_goods_credit_ratio_max=0.8,
+        previous_down_payment_credit_ratio_sum=0.2,
+        previous_contract_status_declined_ratio=0.5,
+        previous_name_contract_status_nunique=2,
+        previous_application_credit_sum_ratio=1.5,
+    )
+
+
+def test_the_features_of_two_card_and_loan_months(table):
+    months = table(
+        [
+            (1, "Active", 0, 0, -2, 10, 6, 50, 200, 20, 30, 10),
+            (1, None, 8, 2, -1, 10, 4, 150, 0, 0, 0, 0),
+        ],
+        "sk_id_curr int, name_contract_status string, sk_dpd int, sk_dpd_def int, "
+        "months_balance int, cnt_instalment int, cnt_instalment_future int, amt_balance int, "
+        "amt_credit_limit_actual int, amt_drawings_current int, amt_payment_current int, "
+        "amt_inst_min_regularity int",
+    )
+    both = history.card_features(months).join(history.pos_cash_features(months), "sk_id_curr")
+    assert_has(
+        add_engineered_features(both).first().asDict(),
+        credit_card_credit_utilization_mean=0.25,
+        credit_card_drawing_ratio_max=0.1,
+        credit_card_payment_ratio_sum=3,
+        credit_card_sk_dpd_mean=4,
+        credit_card_balance_limit_sum_ratio=1,
+        pos_cash_sk_dpd_def_max=2,
+        pos_cash_months_balance_min=-2,
+        pos_cash_contract_status_active_ratio=1,
+        pos_cash_future_instalment_mean_ratio=0.5,
+    )
+
+
 def test_the_full_table_has_331_features_and_60_engineered_ones(spark, tiny_folder):
     features = training_features(spark, tiny_folder).drop("sk_id_curr", "target")
     assert len(features.columns) == 331
@@ -96,7 +178,7 @@ def test_unpaid_instalments_count_as_not_late(table):
         "amt_instalment double, amt_payment double",
     )
     assert_has(
-        installment_features(payments).first().asDict(),
+        history.installment_features(payments).first().asDict(),
         installments_payment_late_mean=0.6,
         installments_payment_severe_late_mean=0.2,
         installments_payment_underpaid_sum=0,

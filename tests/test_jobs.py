@@ -1,21 +1,28 @@
 """The batch jobs through the command line: what they publish, and how they resume."""
 
 import json
+import shutil
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from lendloom import cli
+from lendloom.functions.csv_text import MISSING_TOKENS
 from lendloom.ml import search
+from lendloom.ml.boosting import BoostingParams
 from lendloom.ml.model import RiskModel
 from lendloom.operators.frames import MissingColumnsError, numeric_columns
-from lendloom.plans import ablation, tuning
+from lendloom.plans import ablation, baseline, feature_table, scoring, tuning
 from lendloom.plans.feature_table import INPUT_TABLES, build_feature_tables, load_feature_tables
-from lendloom.queries import exploration_sql
+from lendloom.queries import exploration_sql, inputs
 from lendloom.queries.feature_tables_sql import FEATURE_TABLE
 from lendloom.sources.store import Store
+from lendloom.sources.tables import read_table
 from tests.support import assert_has, assert_same_table, by_key, pairwise_auc, run_sql, values
 
 TINY_SEARCH = {"trials": 3, "max_trees": 2, "patience": 1, "shortlist": 2, "folds": 2}
@@ -79,6 +86,54 @@ def test_csv_features_get_columns_for_new_labels(run, store, features, tiny_fold
     assert_same_table(from_csv.selectExpr(numbers), from_parquet.selectExpr(numbers))
 
 
+def test_rough_csv_tables_load_to_the_same_features(spark, run, store, rough_folder, tmp_path):
+    delivered, expected = tmp_path / "delivered", tmp_path / "expected"
+    delivered.mkdir()
+    export_as_csv(rough_folder, delivered)
+    for name in INPUT_TABLES:
+        rows = read_table(spark, rough_folder, name).replace(dict.fromkeys(MISSING_TOKENS))
+        rows.write.parquet(str(expected / f"{name}.parquet"))
+    run("load", input=delivered)
+
+    features = inputs.all_features(spark, store.root)
+    assert_same_table(features, run_sql(str(expected), FEATURE_TABLE).select(features.columns))
+    report = by_key(store.read_table("load_report").where("source_table = 'bureau'"), "column_name")
+    kinds = pd.read_parquet(expected / "bureau.parquet").credit_type
+    assert_has(report["credit_type"], missing_count=kinds.isna().sum(), max=None)
+    assert report["credit_type"]["line_feeds"] == kinds.str.count("\n").sum() > 0
+    with pytest.raises(FileExistsError, match="new output folder"):
+        run("load", input=delivered)
+
+
+def test_a_failed_load_leaves_no_table(run, store, tiny_folder, tmp_path):
+    export_as_csv(tiny_folder, tmp_path)
+    with open(tmp_path / "bureau_balance.csv", "a") as file:
+        file.write("1,0,C,made-up surplus field\n")
+    with pytest.raises((Py4JJavaError, PySparkException), match="bureau_balance.csv"):
+        run("load", input=tmp_path)
+    assert not list(Path(store.root).glob("*.parquet"))
+
+
+def test_features_resume_after_the_bureau_stage_but_not_on_changed_input(
+    store, features, tiny_folder, tmp_path, monkeypatch
+):
+    folder = shutil.copytree(tiny_folder, tmp_path / "input", copy_function=shutil.copyfile)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(feature_table, "attach", lambda *_: 1 / 0)
+        build_feature_tables(str(folder), store)
+    assert not store.has("train")
+
+    resumed = build_feature_tables(str(folder), store)
+    assert store.latest("with_bureau").number == 1
+    assert_same_table(resumed.test, load_feature_tables(features).test)
+    assert not list(Path(store.path("test")).rglob("*.parquet"))
+
+    train = folder / "application_train.parquet"
+    pq.write_table(pq.read_table(train).slice(0, 100), train)
+    with pytest.raises(ValueError, match="other settings or input .*input_files"):
+        build_feature_tables(str(folder), store)
+
+
 def test_a_missing_column_stops_the_run_before_any_work(run, store, tiny_folder, tmp_path):
     export_as_csv(tiny_folder, tmp_path, without=["amt_payment"])
     with pytest.raises(MissingColumnsError, match="installments_payments lacks .* amt_payment"):
@@ -108,6 +163,23 @@ def test_baseline_ranks_the_models_by_their_published_scores(run, store, tiny_fo
     assert store.read_table("precision_recall_curve").count() == own.score.nunique()
 
 
+def test_curves_equal_counting_at_each_threshold(spark, store, small_folder):
+    cleaned = inputs.cleaned_train(spark, small_folder)
+    curves = baseline.validation_curves(cleaned, store, BoostingParams(3, num_leaves=4))
+    scores = store.read_table("valid_scores").toPandas()
+    positives, area, recall = scores.target.sum(), 0, 0
+    rows = sorted(curves.collect(), reverse=True)
+    assert [row.threshold for row in rows] == sorted(set(scores.score), reverse=True)
+    for row in rows:
+        flagged = scores.target[scores.score >= row.threshold]
+        hits, alarms = flagged.sum(), len(flagged) - flagged.sum()
+        rates = (hits / positives, alarms / (len(scores) - positives), flagged.mean())
+        assert row[1:6] == pytest.approx((hits, alarms, *rates))
+        area, recall = area + (row.tpr - recall) * row.precision, row.tpr
+    auc = pairwise_auc(scores.target, scores.score)
+    assert rows[0][6:] == pytest.approx((auc, area, len(scores), 3))
+
+
 def test_validation_publishes_scores_report_and_models(run, store, features, params):
     run("validate", features=features.root, params=params, folds=2)
     scores, report = store.read_table("oof_scores").toPandas(), store.read_json("fold_report")
@@ -131,22 +203,26 @@ def test_diagnosis_profiles_the_errors_it_lists(run, store, small_folder, params
     assert values(store.read_table("top_features"), "rank", "rank") == list(range(1, 21))
 
 
-def test_ablation_skips_finished_stages(run, store, features, params, monkeypatch):
-    widths, cross_validate = [], ablation.cross_validate
+def test_ablation_packs_once_and_skips_finished_stages(run, store, features, params, monkeypatch):
+    tables, cross_validate, pack = [], ablation.Folds.cross_validate, ablation.folded_table
+    widths = []
 
-    def fail_once_on_the_last_stage(rows, *settings):
-        widths.append(len(rows.columns) - 2)
-        if widths[-1] == 331 and widths.count(331) == 1:
+    def fail_once_on_the_last_stage(folds, params):
+        widths.append(len(folds.prepared[0].preprocessor.layout.names))
+        if widths[-1] == 391 and widths.count(391) == 1:
             raise InterruptedError
-        return cross_validate(rows, *settings)
+        return cross_validate(folds, params)
 
-    monkeypatch.setattr(ablation, "cross_validate", fail_once_on_the_last_stage)
+    monkeypatch.setattr(ablation.Folds, "cross_validate", fail_once_on_the_last_stage)
+    monkeypatch.setattr(ablation, "folded_table", lambda *it: tables.append(it) or pack(*it))
     with pytest.raises(InterruptedError):
         run("ablate", features=features.root, params=params, folds=2)
     run("ablate", features=features.root, params=params, folds=2)
 
-    assert sorted(widths) == [96, 126, 194, 223, 285, 331, 331]
-    assert values(store.read_table("ablation"), "num_features", "stage_no") == sorted(set(widths))
+    assert len(tables) == 2
+    assert sorted(widths) == [96 + 50, 126 + 50, 194 + 53, 223 + 55, 285 + 58, 391, 391]
+    counted = values(store.read_table("ablation"), "num_features", "stage_no")
+    assert counted == [96, 126, 194, 223, 285, 331]
 
 
 def test_tuning_retries_only_what_did_not_finish(planted, store, monkeypatch):
@@ -178,10 +254,17 @@ def test_tuning_retries_only_what_did_not_finish(planted, store, monkeypatch):
     assert commits(store.within("candidates")) == confirmed
 
 
-def test_the_whole_run_repeats_nothing_when_restarted(run, store, tiny_folder):
-    run("run", input=tiny_folder, **TINY_SEARCH | {"trials": 1}, explained_rows=50)
+def test_the_whole_run_repeats_nothing_when_restarted(run, store, tiny_folder, monkeypatch):
+    options = {"input": tiny_folder, **TINY_SEARCH, "trials": 1, "explained_rows": 50}
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(scoring, "fit_final_model", lambda *_: 1 / 0)
+        run("run", **options)
+    before_the_stop = commits(store)
+    run("run", **options)
     published = commits(store)
-    run("run", input=tiny_folder, **TINY_SEARCH | {"trials": 1}, explained_rows=50)
+    stages = {path.relative_to(store.root).parts[0] for path in published - before_the_stop}
+    assert stages == {"scoring", "explanation"}
+    run("run", **options)
     assert commits(store) == published
 
     model = store.read_model("scoring/model", RiskModel)

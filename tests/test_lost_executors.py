@@ -3,7 +3,7 @@
 import pytest
 
 from lendloom.ml.boosting import BoostingParams
-from lendloom.ml.validation import prepared_folds
+from lendloom.ml.validation import prepare_folds
 from lendloom.operators import metrics
 from tests.support import assert_same_table
 
@@ -31,9 +31,9 @@ def test_curves_and_aucs_survive(planted, lose_executor, many_partitions):
 
 def test_randomised_fits_are_repeated_exactly(planted, lose_executor):
     params = BoostingParams(n_estimators=2, num_leaves=4, subsample=0.6, colsample=0.6)
-    with prepared_folds(planted, folds=2) as folds:
-        first = folds.cross_validate(params)
-        lose_executor()
-        second = folds.cross_validate(params)
+    folds = prepare_folds(planted, folds=2)
+    first = folds.cross_validate(params)
+    lose_executor()
+    second = folds.cross_validate(params)
     lose_executor()
     assert_same_table(second.scores, first.scores)

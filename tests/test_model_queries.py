@@ -4,11 +4,35 @@ import numpy as np
 import pytest
 
 from lendloom.queries import models, splits, streams
+from lendloom.queries.budgets import BUDGET_VARIABLE, Budget
 from tests.support import assert_same_table, pairwise_auc
 
+SHORT = Budget(trees=4)
+
+
+def test_the_budget_is_full_unless_the_caller_or_the_environment_lowers_it(monkeypatch):
+    monkeypatch.delenv(BUDGET_VARIABLE, raising=False)
+    assert Budget.given(None) == Budget(300, 300, 80, 2000, 80)
+    monkeypatch.setenv(BUDGET_VARIABLE, '{"trials": 3}')
+    assert Budget.given(None) == Budget(300, 300, 3, 2000, 80)
+    assert Budget.given(SHORT) == SHORT
+
+
+def test_sample_and_fold_queries_have_exact_sizes(spark, small_folder):
+    folds = splits.stratified_folds(spark, small_folder).toPandas()
+    assert list(folds.columns) == ["sk_id_curr", "target", "fold"]
+    sizes = folds.groupby(["target", "fold"]).sk_id_curr.nunique().unstack()
+    assert list(sizes.columns) == [1, 2, 3, 4, 5]
+    assert np.ptp(sizes.to_numpy(), axis=1).max() <= 1
+
+    samples = splits.uniform_sample(spark, small_folder).toPandas()
+    assert list(samples.columns) == ["sample_size", "sk_id_curr", "sampled"]
+    drawn = samples.groupby("sample_size").sampled.sum().to_dict()
+    assert drawn == {size: min(size, len(folds)) for size in (3000, 50_000)}
+
 
 def test_boosted_model_ranks_the_applicants_of_the_standard_split(spark, rough_folder):
-    scores = models.boosted_model(spark, rough_folder)
+    scores = models.boosted_model(spark, rough_folder, Budget(trees=10))
     split = splits.stratified_split(spark, rough_folder)
     assert_same_table(scores.select(split.columns), split)
 
@@ -20,7 +44,7 @@ def test_boosted_model_ranks_the_applicants_of_the_standard_split(spark, rough_f
 
 
 def test_split_counts_cover_every_feature(spark, rough_folder):
-    table = models.feature_split_counts(spark, rough_folder).toPandas().sort_values("rank")
+    table = models.feature_split_counts(spark, rough_folder, SHORT).toPandas().sort_values("rank")
     folds = table.filter(like="fold_")
     assert list(table["rank"]) == list(range(1, 96))
     assert table.mean_importance.is_monotonic_decreasing
@@ -29,8 +53,8 @@ def test_split_counts_cover_every_feature(spark, rough_folder):
 
 
 def test_attributions_explain_the_scores_given_on_arrival(spark, rough_folder):
-    cells = models.shapley_values(spark, rough_folder).toArrow().to_pandas()
-    scores = streams.stream_scoring(spark, rough_folder).toPandas().sort_values("sk_id_curr")
+    cells = models.shapley_values(spark, rough_folder, SHORT).toArrow().to_pandas()
+    scores = streams.stream_scoring(spark, rough_folder, SHORT).toPandas().sort_values("sk_id_curr")
     assert len(cells) == 95 * len(scores)
     log_odds = cells.groupby("sk_id_curr").attribution.sum() + cells.base_value[0]
     np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), scores.score)

@@ -6,16 +6,17 @@ from functools import partial
 import numpy as np
 import pytest
 
-from lendloom.ml import search, trees
+from lendloom.ml import early_stopping, search, trees
 from lendloom.ml.baselines import coefficient_table, fit_forest, fit_logistic
-from lendloom.ml.boosting import BoostingParams, fit_boosted
+from lendloom.ml.boosting import BoostingParams, TrainingTable, fit_boosted
 from lendloom.ml.design_matrix import DesignMatrix
 from lendloom.ml.early_stopping import StoppingRule, fit_until_stopped
-from lendloom.ml.model import RiskModel, with_score
+from lendloom.ml.model import RiskModel, arranged_for_fitting, with_score
+from lendloom.ml.tree_input import FeatureLayout
 from lendloom.ml.validation import cross_validate, holdout
 from lendloom.operators.frames import derive
 from lendloom.operators.sampling import with_split
-from tests.support import assert_has, assert_same_table, by_key, pairwise_auc
+from tests.support import assert_has, assert_same_table, by_key, pairwise_auc, physical_plan
 
 PARAMS = BoostingParams(n_estimators=4, num_leaves=8, learning_rate=0.3, min_child_samples=5)
 
@@ -67,6 +68,61 @@ def test_validation_rows_and_row_order_do_not_reach_the_model(split):
     assert_same_table(first, second)
 
 
+def test_text_stays_categorical_at_any_cardinality(spark):
+    def held_out_auc(categories):
+        risk = f"if(pmod(hash(id % {categories}), 2) = 0, 2, 8)"
+        rows = spark.range(20_000).selectExpr(
+            "id AS sk_id_curr",
+            f"string(id % {categories}) AS employer",
+            f"int(pmod(xxhash64(id), 10) < {risk}) AS target",
+        )
+        fit = partial(fit_boosted, params=replace(PARAMS, n_estimators=2))
+        return holdout(with_split(rows, "sk_id_curr", "target"), fit).valid_auc()
+
+    few, one_more, many = map(held_out_auc, (255, 256, 3000))
+    assert few == pytest.approx(0.8, abs=0.02)
+    assert few == pytest.approx(one_more, abs=0.02)
+    assert many > 0.7
+
+
+def test_an_unweighted_model_converges_to_the_default_rate(planted):
+    model = fit_boosted(planted, replace(PARAMS, n_estimators=15, num_leaves=2))
+    means = model.transform(planted).selectExpr("avg(score)", "avg(target)").first()
+    assert means[0] == pytest.approx(means[1], abs=0.01)
+
+
+def test_the_forest_is_bound_by_its_leaf_size_alone(planted):
+    forest = fit_forest(planted, trees=1, max_rows=100).classifier
+    assert (forest.getMinInstancesPerNode(), forest.getMinWeightFractionPerNode()) == (20, 0)
+    assert 1 < forest.totalNumNodes < 10
+
+
+def test_the_partitions_of_a_fit_follow_from_its_size_and_not_from_the_cores(planted):
+    assert arranged_for_fitting(planted, 370_000, 10).rdd.getNumPartitions() == 37
+
+
+def test_a_narrowed_table_equals_one_packed_from_fewer_columns(planted):
+    fewer = planted.drop("ext_source_2", "occupation_type")
+    narrowed = TrainingTable.of(planted).narrowed(FeatureLayout.of(fewer))
+    assert narrowed.prepare().train.collect() == TrainingTable.of(fewer).prepare().train.collect()
+
+
+def test_gains_of_two_stumps_worked_out_by_hand(spark, table):
+    cells = [(0, 0, 0)] * 3 + [(0, 1, 1)] + [(1, 0, 1)] * 3 + [(1, 1, 1)]
+    schema = "sk_id_curr int, x int, y int, target int"
+    rows = table([(key, *it) for key, it in enumerate(cells)], schema)
+    model = fit_boosted(rows, BoostingParams(2, num_leaves=2, min_child_samples=1))
+    gains = dict(trees.importance(spark, model).collect())
+
+    # A gain is the drop in the squared error of the gradients 4 * label / (1 + exp(2 * label * f)),
+    # for labels of -1 and 1. At f = 0 they are -2 and 2, and x parts them into means of -1 and 2.
+    assert gains["x"] == pytest.approx(4 * 1.5**2 + 4 * 1.5**2)
+    # Then f is -0.5 or 1, and y parts six rows from two.
+    wrong, right, sure = 4 / (1 + np.exp([-1, 1, 2]))
+    gap = (wrong + sure) / 2 - (3 * sure - 3 * right) / 6
+    assert gains["y"] == pytest.approx(6 * 2 / 8 * gap**2)
+
+
 def test_logistic_fit_reaches_the_minimum_that_newton_finds(planted):
     rows = DesignMatrix(scaleNumeric=True).fit(planted).transform(planted).collect()
     x = np.array([[1, *row.features.toArray()] for row in rows])
@@ -156,12 +212,33 @@ def test_early_stopping_keeps_the_model_of_the_best_iteration(planted, store):
     assert_same_table(kept.transform(planted), refitted.transform(planted))
 
 
+def test_iterations_are_measured_once_and_without_a_shuffle(spark, planted, monkeypatch):
+    blocks = []
+
+    def noting(model, vectors, label, iterations):
+        blocks.append((iterations, model, trees.staged_log_odds(model, vectors, label, iterations)))
+        return blocks[-1][2]
+
+    monkeypatch.setattr(early_stopping, "BLOCK", 2)
+    monkeypatch.setattr(early_stopping, "staged_log_odds", noting)
+    with search.validation_split(planted) as rows:
+        fit_until_stopped(rows, replace(PARAMS, num_leaves=2), StoppingRule(5, patience=5))
+    assert [list(iterations) for iterations, *_ in blocks] == [[1, 2], [3, 4], [5]]
+
+    _, model, staged = blocks[1]
+    assert "Exchange" not in physical_plan(staged)
+    direct = with_score(trees.tree_range(spark, model, 0, 4).classifier, rows.held_out)
+    summed = staged.where("iteration = 4").selectExpr("target", "1 / (1 + exp(-log_odds)) AS score")
+    assert_same_table(summed, direct.select("target", "score"))
+
+
 def test_trials_are_distinct_repeatable_and_within_their_ranges():
     drawn = [search.draw_params(number, seed=42) for number in range(80)]
     assert len(set(drawn)) == 80
     assert drawn[7] == search.draw_params(7, seed=42) != search.draw_params(7, seed=1)
     assert all(24 <= it.num_leaves <= 72 and 0.008 <= it.learning_rate <= 0.035 for it in drawn)
     assert {it.depth for it in drawn} == {4, 5, 6, 7}
+    assert {it.balanced for it in drawn[:2]} == {False, True}
 
 
 def test_shortlist_skips_failures_and_keeps_trial_order_in_ties():

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
+from lendloom.ml.category_bins import CategoryBins
 from lendloom.ml.design_matrix import DesignMatrix, DesignMatrixModel
 from lendloom.ml.dictionary import CODES, MAX_INLINE_CATEGORIES, CategoryDictionary
 from lendloom.ml.tree_input import EngineeredFeatures, TreePreprocessor, TreePreprocessorModel
@@ -92,6 +93,17 @@ def test_inline_and_distributed_dictionaries_agree(table, many_partitions):
     assert codes[0]["new"][CODES] == codes[0][None][CODES] == [None, None]
 
 
+@pytest.mark.parametrize("max_inline", [100, 2])
+def test_categories_are_binned_by_their_default_rate(table, max_inline):
+    seen = [("a", 10, 9), ("b", 10, 0), ("c", 10, 6), ("d", 10, 1), ("rare", 2, 2)]
+    schema = "column_name string, category string, size bigint, positives bigint"
+    counts = table([("word", *row) for row in seen], schema)
+    bins = CategoryBins.from_counts(counts, ["word", "blank"], 0.4, bins=3, max_inline=max_inline)
+    assert bins.widths == {"word": 3, "blank": 1}
+    rows = bins.with_bins(table(zip([*"abcd", "rare", "unseen"]), "word string"), {"word": "word"})
+    assert values(rows, CODES, "word") == [[2], [1], [2], [1], [0], [None]]
+
+
 def test_models_with_a_large_dictionary_are_saved_and_applied(spark, store):
     size = MAX_INLINE_CATEGORIES + 50
     rows = spark.range(size).selectExpr("id AS sk_id_curr", "format_string('%05d', id) AS word")

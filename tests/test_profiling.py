@@ -123,3 +123,20 @@ def test_features_are_traced_to_the_first_matching_input(table):
     ranked = table(enumerate(features), "rank int, feature string")
     traced = errors.trace_to_inputs(ranked, ["amt", "amt_credit", "score_2"])
     assert values(traced, "column_name", "position") == ["score_2", "amt_credit", "amt"]
+
+
+def test_reports_on_four_rows_worked_out_by_hand(table):
+    frame = table(ROWS, SCHEMA).selectExpr("*", "if(y > 2, 'high', NULL) AS word")
+    assert profiling.overview(frame, "label").collect() == [(4, 6, 0.5)]
+    missing = profiling.most_missing(profiling.missing_counts(frame, COLUMNS), 2)
+    assert missing.collect() == [("blank", 1, 3, 75), ("x", 2, 1, 25)]
+    assert sorted(profiling.rate_by_category(frame, ["word"], "label").collect()) == [
+        ("word", 1, "high", 3, pytest.approx(200 / 3)),
+        ("word", 2, None, 1, 0),
+    ]
+
+
+def test_a_box_plot_worked_out_by_hand(table):
+    frame = table([(1, x) for x in (1, 2, 3, 4, 8, 999)], "label int, x double")
+    boxes = distributions.class_box_stats(frame, {"x": (0.0, 100.0)}, "label")
+    assert boxes.collect() == [("x", 1, 5, 2, 3, 4, 1, 4, 1)]
