@@ -7,14 +7,14 @@ counted over the whole corpus. Text is cut out and grouped only for the anchors
 and a judge then compares the real text inside each group. No repeat can be missed this way.
 
 A group that would be too large is dealt into shares. A window that is the first in its share is
-still in doubt, and takes part in another round in which each window is its own anchor. Each round
-divides the copies of a window by the size of a share.
+still in doubt, and takes part in another pass with longer anchors; from the third pass on, each
+window is its own anchor. Each pass divides the copies of a window by the size of a share.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import count, pairwise
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +115,10 @@ class Windows:
         """The most windows that can share one anchor."""
         return self.size - self.anchor + 1
 
+    def anchor_lengths(self) -> Iterator[int]:
+        """The anchor of each pass. The second lets most windows in doubt go in groups."""
+        return chain([self.anchor, self.size - self.per_passage // 4], repeat(self.size))
+
 
 def repeated_spans(pieces: DataFrame, windows: Windows, judge: Judge) -> DataFrame:
     """The maximal runs of units covered by repeated windows: ``spans`` by ``rank`` and ``tie``.
@@ -123,8 +127,7 @@ def repeated_spans(pieces: DataFrame, windows: Windows, judge: Judge) -> DataFra
     offset in its document. Each window must lie in one piece. Spans are sorted and half-open.
     """
     found = []
-    for seed in count():
-        anchor = windows.size if seed else windows.anchor
+    for seed, anchor in enumerate(windows.anchor_lengths()):
         groups = _grouped_passages(pieces, windows, anchor, seed)
         task = partial(_judge_groups, windows=windows, judge=judge)
         judged = map_batches(groups, task, f"{_PLACE_DDL}, stop bigint, body binary")
@@ -165,6 +168,8 @@ def _grouped_passages(pieces: DataFrame, windows: Windows, anchor: int, seed: in
     task = partial(_list_anchors, unit=windows.unit, size=windows.size, anchor=anchor, seed=seed)
     schema = f"anchor bigint, {_PLACE_DDL}, first int, length int, lead int"
     anchors = map_batches(pieces, task, schema)
+    # They are needed twice. Those of the whole corpus are cheaper to find again than to store.
+    anchors = staged(anchors) if seed else anchors
 
     # Rivals are what can repeat one another. Those of one document share their fate otherwise.
     rival = _PLACE if windows.within_documents else DOCUMENT
