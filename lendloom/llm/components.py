@@ -1,9 +1,9 @@
 """Connected components of a graph that is too large for one machine.
 
-Each round hooks every node to its smallest neighbour, lets it jump to that neighbour's own hook,
+Each pass hooks every node to its smallest neighbour, lets it jump to that neighbour's own hook,
 and moves all other links up to the hooks of their ends (Liu and Tarjan, "Simple Concurrent Labeling
 Algorithms for Connected Components", 2019). The number of links never grows. Tasks also contract
-the links that they happen to hold, which settles most graphs in one or two rounds.
+the links that they happen to hold, which settles most graphs in one or two passes.
 """
 
 from collections.abc import Iterator

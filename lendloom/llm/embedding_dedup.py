@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lendloom.llm.components import spanning_links, with_component_id
 from lendloom.llm.cover_tree import SLACK, CoverTree, chord, close_pairs
-from lendloom.llm.staging import staged, staged_with
+from lendloom.llm.staging import regrouped, staged, staged_with
 
 _MAX_CHILDREN = 16
 
@@ -102,11 +102,11 @@ def _split(points: DataFrame, crowded: DataFrame, max_cell: int, depth: int) ->
     """Move the points of crowded cells to the nearest of a few of them, which a hash picks."""
     lot = F.xxhash64("node", F.lit(depth))
     n_children = F.least(F.ceil(1.5 * F.col("size") / max_cell), F.lit(_MAX_CHILDREN))
+    members = points.join(crowded.select("cell", "size"), "cell")
     centers = staged(
-        points.join(crowded.select("cell", "size"), "cell")
-        .groupBy("cell", F.pmod(lot, n_children))
+        regrouped(members, "cell", F.pmod(lot, n_children))
         .agg(_unit(F.min_by("embedding", lot)).alias("center"))
-        .groupBy("cell")
+        .groupBy("key.cell")
         .agg(F.collect_list("center").alias("centers"))
     )
 

@@ -1,6 +1,7 @@
 """Intermediate results that outlive executors."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
+from pyspark.sql import functions as F
 
 from lendloom.runtime import scratch_folder
 from lendloom.session import set_if_unset
@@ -32,3 +33,11 @@ def staged_with(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, object]
     seen = Observation()
     table = staged(frame.observe(seen, aggregate.alias("value")))
     return table, seen.get["value"]
+
+
+def regrouped(joined: DataFrame, *keys: Column | str) -> GroupedData:
+    """Group by a struct ``key`` of columns that include the key of a join just before.
+
+    With plain columns Spark would reuse the join's partitioning, and could not split a hot key.
+    """
+    return joined.groupBy(F.struct(*keys).alias("key"))

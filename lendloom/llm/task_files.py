@@ -1,9 +1,11 @@
 """Files that tasks write and read themselves, on any file system that Arrow can open."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -38,4 +40,5 @@ def opened(uri: str) -> pa.NativeFile:
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:"):
         return fs.LocalFileSystem(use_mmap=True), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri)
+    # Arrow knows Hadoop's s3a as s3, and wants what Hadoop leaves plain to be percent-encoded.
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))

@@ -6,13 +6,13 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.llm.batches import Batches, by_bytes, map_batches
-from lendloom.llm.staging import staged
+from lendloom.llm.staging import regrouped, staged
 from lendloom.llm.task_files import creating, opened, partition_name
 from lendloom.llm.warc_members import (
     DamagedArchiveError,
@@ -96,12 +96,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the payload of a response with its digest, or null if there is none."""
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = staged(records.where(is_revisit).drop("payload"))
-    payloads = staged(
-        records.where("record_type = 'response'")
-        .join(revisits.select("payload_digest").distinct(), "payload_digest")
-        .groupBy("payload_digest")
-        .agg(F.min("payload").alias("payload"))
-    )
+    wanted = staged(revisits.select("payload_digest").distinct())
+    responses = records.where("record_type = 'response'").join(wanted, "payload_digest")
+    payloads = regrouped(responses, "payload_digest").agg(F.min("payload").alias("payload"))
+    payloads = staged(payloads.select("key.*", "payload"))
     return records.where(~is_revisit).unionByName(revisits.join(payloads, "payload_digest", "left"))
 
 
@@ -144,7 +142,7 @@ def _record_id(page_id: int | None, digest: str) -> str:
 
 def _read_ranges(batches: Batches) -> Iterator[list]:
     for part in (row for batch in batches for row in batch.to_pylist()):
-        path, rows, held = unquote(part["path"]), [], 0
+        path, rows, held = part["path"], [], 0
         with opened(path) as file:
             try:
                 for member in members_starting_in(file, part["start"], part["stop"]):

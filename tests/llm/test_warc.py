@@ -69,7 +69,7 @@ def test_a_failed_attempt_leaves_no_file_and_a_repeated_one_no_second(tmp_path):
 
 
 def test_odd_pages_return_from_split_files(spark, table, tmp_path):
-    folder, pages = tmp_path / "100% a crawl", with_clashing_columns(table(ODD_PAGES, PAGES))
+    folder, pages = tmp_path / "a%20b crawl", with_clashing_columns(table(ODD_PAGES, PAGES))
     when = datetime(2020, 1, 2, tzinfo=UTC)
     assert write_warc(pages.coalesce(2), str(folder), captured=when) == len(ODD_PAGES)
     plain = b"".join(gzip.decompress(path.read_bytes()) for path in folder.glob("*.warc.gz"))
