@@ -112,11 +112,13 @@ class FeatureCounts:
         """Count rows that ``layout`` has packed, by the formula ``part``."""
         label = TARGET if TARGET in packed.columns else "0"
         parts = packed.selectExpr(f"{part} AS part", f"{label} AS label", _NUMBERS, _TEXTS)
-        cells = parts.selectExpr("part", f"posexplode({_NUMBERS})").where(F.col("col") == MISSING)
+        # Before a plain explode Spark would test the array for emptiness, and planning that filter
+        # through a hundred formulas takes minutes.
+        cells = parts.selectExpr("part", f"posexplode_outer({_NUMBERS})")
         rows, gaps, categories = run_concurrently(
             packed.sparkSession,
             parts.groupBy("part", "label").count().collect,
-            cells.groupBy("part", "pos").count().collect,
+            cells.where(F.col("col") == MISSING).groupBy("part", "pos").count().collect,
             lambda: checkpointed(count_categories(parts, layout.packed_texts, ["part", "label"])),
         )
         return cls(
