@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.llm.batches import Batches, carried, map_batches
-from lendloom.llm.staging import staged, staged_with
+from lendloom.llm.staging import regrouped, staged, staged_with
 
 _ESTIMATE = "center array<double>, whitening array<double>, log_det double"
 _BANDS_PER_DOUBLING = 16
@@ -33,17 +33,17 @@ def fit_mcd(rows: DataFrame, columns: Sequence[str], support: float = 0.75) -> D
     """``group, center, whitening, log_det`` for each value of the column ``group``.
 
     An estimate rests on the share ``support`` of its rows. Steps run from two starts around the
-    mean, one with the classical scatter and one round, and the lower determinant wins.
+    mean, one with the classical scatter and one spherical, and the lower determinant wins.
     ``whitening`` is the lower triangle, row by row, of the scatter's inverse Cholesky factor.
     """
     if not 0.5 <= support <= 1:
         raise ValueError("support must lie between 0.5 and 1.")
-    fresh = rows.withColumns({"round": F.lit(False), "log_det": F.lit(math.inf)})
+    fresh = rows.withColumns({"spherical": F.lit(False), "log_det": F.lit(math.inf)})
     classical = _refit(fresh, F.lit(0), columns, 1.0)
     identity = F.lit(np.eye(len(columns))[np.tril_indices(len(columns))].tolist())
     moving = staged(
-        classical.withColumn("round", F.explode(F.lit([False, True])))
-        .withColumn("whitening", F.when(F.col("round"), identity).otherwise(F.col("whitening")))
+        classical.withColumn("spherical", F.explode(F.lit([False, True])))
+        .withColumn("whitening", F.when(F.col("spherical"), identity).otherwise(F.col("whitening")))
         .withColumn("log_det", F.lit(math.inf))
     )
 
@@ -93,10 +93,11 @@ def _refit(rows: DataFrame, band: Column, columns: Sequence[str], support: float
     """New estimates from the innermost bands; ``previous`` is the old log-determinant."""
     products = [f"{columns[i]} * {columns[j]}" for i, j in zip(*np.tril_indices(len(columns)))]
     moments = F.array(*(F.expr(f"sum({term})") for term in ("1D", *columns, *products)))
-    keys = ["group", "round", "previous"]
+    keys = ["group", "spherical", "previous"]
     bands = (
-        rows.groupBy("group", "round", F.col("log_det").alias("previous"), band.alias("band"))
+        regrouped(rows.withColumn("previous", F.col("log_det")), *keys, band.alias("band"))
         .agg(moments.alias("moments"))
+        .select("key.*", "moments")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("band", "moments"))).alias("bands"))
         .select(*keys, F.flatten("bands.moments").alias("moments"))
