@@ -2,14 +2,13 @@
 
 import string
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.llm.batches import Batches, by_bytes, carried, map_batches
-from lendloom.llm.corpus import DOCUMENT, beside_row, document_order, utf8
+from lendloom.llm.corpus import beside_row, utf8
 from lendloom.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
 from lendloom.llm.staging import staged
 from lendloom.operators.frames import derive
@@ -75,19 +74,22 @@ def judge_quality(
     flood of them cannot become the norm. A document that is alone in its group is kept. No rows
     give no rows. Other columns are ignored.
     """
-    verdicts = _verdicts(documents, support, confidence)
+    counted = staged(documents.select("doc_id", *_group_and_counts()))
+    verdicts = _judged(counted, _norms(counted, support), confidence)
     return verdicts.select("doc_id", *COUNTS, "base_failed", "distance", "kept")
 
 
 def without_low_quality(
     documents: DataFrame, support: float = 0.75, confidence: float = 0.9999
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    keys = [*DOCUMENT, "group"]
-    verdicts = _verdicts(documents, support, confidence)
-    rejected = staged(verdicts.where(~F.col("kept")).select(*keys).distinct())
-    rows = beside_row(documents, *document_order(), _group())
-    return rows.join(rejected, keys, "left_anti").select("row.*")
+    """The rows that ``judge_quality`` keeps, with all their columns.
+
+    Texts are counted a second time on their way out. That spares them a shuffle to meet their
+    verdicts, unless there are too many languages and sources to broadcast an estimate for each.
+    """
+    norms = _norms(staged(documents.select(*_group_and_counts())), support)
+    verdicts = _judged(beside_row(documents, *_group_and_counts()), norms, confidence)
+    return verdicts.select(F.inline(F.when(F.col("kept"), F.array("row"))))
 
 
 def count_text(text: bytes) -> tuple[int, ...]:
@@ -110,27 +112,30 @@ def _repeat_words(words: list[bytes]) -> int:
     return int(np.minimum(np.diff(starts), 3).sum()) + 3
 
 
-def _group() -> Column:
-    return F.struct(F.col("lang").cast("string"), F.col("source").cast("string")).alias("group")
+def _group_and_counts() -> list[Column]:
+    @F.arrow_udf(", ".join(f"{name} bigint" for name in COUNTS))
+    def count_texts(bodies: pa.Array) -> pa.Array:
+        counts = np.array([count_text(body.as_py()) for body in bodies], np.int64)
+        return pa.StructArray.from_arrays(list(counts.reshape(-1, len(COUNTS)).T), COUNTS)
 
+    group = F.struct(F.col("lang").cast("string"), F.col("source").cast("string"))
+    return [group.alias("group"), count_texts(utf8()).alias("counts")]
 
-def _count_texts(batches: Batches) -> Iterator[list]:
-    for batch in by_bytes(batches, "body", 1 << 22):
-        counts = np.array(list(map(count_text, batch["body"].to_pylist())))
-        yield [*batch.columns[:-1], *counts.T]
 
-
-def _verdicts(documents: DataFrame, support: float, confidence: float) -> DataFrame:
-    rows = documents.select("doc_id", *document_order(), _group(), utf8().alias("body"))
-    schema = carried(rows, rows.columns[:-1], ", ".join(f"{name} bigint" for name in COUNTS))
+def _with_statistics(counted: DataFrame) -> DataFrame:
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    counted = staged(map_batches(rows, _count_texts, schema))
     scaled = {name: f"IF({failed}, NULL, {it} / {unit})" for name, (it, unit) in STATISTICS.items()}
-    counted = derive(counted, {"base_failed": failed, **scaled})
-    names = list(STATISTICS)
-    vectors = staged(counted.where("NOT base_failed").select("group", *names).distinct())
-    measured = counted.join(fit_mcd(vectors, names, support), "group", "left")
-    typical = F.col("distance") <= chi_square_quantile(confidence, len(names))
-    return measured.withColumn("distance", squared_distance(names)).withColumn(
-        "kept", ~F.col("base_failed") & typical
-    )
+    return derive(counted.select("*", "counts.*"), {"base_failed": failed, **scaled})
+
+
+def _norms(counted: DataFrame, support: float) -> DataFrame:
+    passed = _with_statistics(counted).where("NOT base_failed")
+    vectors = staged(passed.select("group", *STATISTICS).distinct())
+    return fit_mcd(vectors, list(STATISTICS), support)
+
+
+def _judged(counted: DataFrame, norms: DataFrame, confidence: float) -> DataFrame:
+    measured = _with_statistics(counted).join(norms, "group", "left")
+    measured = measured.withColumn("distance", squared_distance(list(STATISTICS)))
+    typical = F.col("distance") <= chi_square_quantile(confidence, len(STATISTICS))
+    return measured.withColumn("kept", ~F.col("base_failed") & typical)

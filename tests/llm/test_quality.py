@@ -10,6 +10,7 @@ from lendloom.llm.quality import count_text, judge_quality, without_low_quality
 from lendloom.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_DOCUMENTS, bag, document, prose
+from tests.support import physical_plan
 
 
 def spaced_out(seed: int) -> str:
@@ -56,6 +57,8 @@ def test_junk_goes_and_each_source_has_its_own_norm(corpus):
     tables = [document(it, spaced_out(it), source="tables") for it in range(40, 46)]
     flood = [document(it, junk[it % 3]) for it in range(100, 160)]
     kept = without_low_quality(corpus(clean + tables + flood + [document(200, prose(0, 49))]))
+    plan = physical_plan(kept)
+    assert (plan.count("ArrowEvalPython"), plan.count("hashpartitioning")) == (1, 0)
     assert bag(kept) == bag(corpus(clean + tables))
 
 
