@@ -138,6 +138,15 @@ def repeated_spans(pieces: DataFrame, windows: Windows, judge: Judge) -> DataFra
         pieces = judged.where("body IS NOT NULL").drop("stop")
 
 
+def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add their ``repeated_spans`` to rows that have the columns of ``document_order``.
+
+    Spans grow with the corpus, so they are never broadcast. A hash join leaves the texts unsorted.
+    """
+    joined = rows.join(spans.hint("shuffle_hash"), list(DOCUMENT), "left")
+    return joined.withColumn("spans", F.coalesce("spans", F.array()))
+
+
 def find_anchors(
     symbols: np.ndarray, offsets: np.ndarray, size: int, anchor: int, seed: int
 ) -> tuple[np.ndarray, ...]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lendloom.llm.batches import flat_bytes
 from lendloom.llm.corpus import DOCUMENT, beside_row, document_order, utf8
-from lendloom.llm.passages import Bytes, Windows, repeated_spans
+from lendloom.llm.passages import Bytes, Windows, repeated_spans, with_spans
 from lendloom.llm.staging import staged
 from lendloom.llm.suffix_sort import SuffixSorter
 
@@ -55,7 +55,7 @@ def deduplicate_bytes(
     no rows.
     """
     rows = documents.select("doc_id", *document_order(), utf8().alias("body"))
-    found = _with_spans(rows, repeated_byte_spans(documents, min_bytes, max_group))
+    found = with_spans(rows, repeated_byte_spans(documents, min_bytes, max_group))
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, it: n + it.stop - it.start)
     return found.select(
         "doc_id",
@@ -74,7 +74,7 @@ def without_repeated_bytes(documents: DataFrame, min_bytes: int = 100) -> DataFr
     All other columns, and null or empty texts, stay as they are.
     """
     rows = beside_row(documents, *document_order())
-    found = _with_spans(rows, repeated_byte_spans(documents, min_bytes))
+    found = with_spans(rows, repeated_byte_spans(documents, min_bytes))
     whole_characters = F.transform(
         "spans",
         lambda it: F.struct(
@@ -114,12 +114,6 @@ def _repeated_windows(
     return repeated
 
 
-def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    return rows.join(spans, list(DOCUMENT), "left").withColumn(
-        "spans", F.coalesce("spans", F.array())
-    )
-
-
 def _text_outside_spans() -> Column:
     """The bytes of ``body`` that no span covers, typed as a string."""
     starts = F.array_prepend(F.col("spans.stop"), F.lit(0).cast("bigint"))
