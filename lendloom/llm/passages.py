@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain, pairwise, repeat
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -180,12 +181,13 @@ def _grouped_passages(pieces: DataFrame, windows: Windows, anchor: int, seed: in
     # They are needed twice. Those of the whole corpus are cheaper to find again than to store.
     anchors = staged(anchors) if seed else anchors
 
-    # Rivals are what can repeat one another. Those of one document share their fate otherwise.
+    # Rivals are what can repeat one another. If those are documents, each stays in one share with
+    # all its passages, and a share must hold several for the passes to come to an end.
     rival = _PLACE if windows.within_documents else DOCUMENT
     rivals = F.count("*") if windows.within_documents else F.count_distinct(F.xxhash64(*rival))
-    shared = anchors.groupBy("anchor").agg(rivals.alias("rivals")).where("rivals > 1")
-    shares = F.ceil(F.col("rivals") / windows.max_group).cast("int")
-    shared = staged(shared.select("anchor", shares.alias("shares")))
+    shares = F.least(F.count("*") / windows.max_group, rivals / max(2, isqrt(windows.max_group)))
+    counted = anchors.groupBy("anchor").agg(rivals.alias("rivals"), F.ceil(shares).alias("shares"))
+    shared = staged(counted.where("rivals > 1").selectExpr("anchor", "int(shares)"))
 
     cuts = F.collect_set(F.struct("anchor", "first", "length", "lead", "shares"))
     wanted = staged(anchors.join(shared, "anchor").groupBy(*_PLACE).agg(cuts.alias("cuts")))
