@@ -11,10 +11,11 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendloom.llm.batches import Batches, by_bytes, carried, map_batches
 from lendloom.llm.corpus import DOCUMENT, document_order, utf8
-from lendloom.llm.passages import Windows, Words, repeated_spans
+from lendloom.llm.passages import Windows, Words, repeated_spans, with_spans
 from lendloom.llm.relative_lz import Reference, copied_windows
 from lendloom.llm.staging import staged
 
@@ -41,9 +42,12 @@ def deduplicate_substrings(
     """
     windows = Windows(Words, min_words, max(1, min_words // 4), False, max_group)
     rows = documents.select("doc_id", *document_order(), utf8().alias("body"))
-    pieces = rows.selectExpr(*DOCUMENT, "0L AS start", "body")
+    # Spark would drop a constant start from grouping keys but not from join keys, and then shuffle
+    # the texts for each.
+    start = F.explode(F.array(F.lit(0).cast("bigint"))).alias("start")
+    pieces = rows.select(*DOCUMENT, start, "body")
     spans = staged(repeated_spans(pieces, windows, _copied_windows))
-    found = rows.join(spans, list(DOCUMENT), "left").select("doc_id", "body", "spans")
+    found = with_spans(rows, spans).select("doc_id", "body", "spans")
     return map_batches(found, _remove_spans, carried(found, ["doc_id"], _RESULT))
 
 
@@ -84,10 +88,10 @@ def _remove_spans(batches: Batches) -> Iterator[list]:
         results = []
         for body, spans in zip(batch["body"].to_pylist(), batch["spans"].to_pylist()):
             words, kept, resume = body.split(), [], 0
-            for span in spans or ():
+            for span in spans:
                 kept += words[resume : span["start"]]
                 resume = span["stop"]
             kept += words[resume:]
             text = b" ".join(kept).decode(errors="replace")
-            results.append((len(words), len(words) - len(kept), spans or [], text))
+            results.append((len(words), len(words) - len(kept), spans, text))
         yield [batch["doc_id"], *map(list, zip(*results))]
