@@ -2,12 +2,16 @@
 
 The upper levels of the tree are tables. Spark splits each label's vectors around centres until
 every cell fits a task, and carries along only the pairs of cells that their covering radii cannot
-rule out. Each remaining pair is one task's work, which goes on down two cover trees in memory.
+decide. Cells that are too far apart are dropped. Cells so close that all their vectors must link
+are linked as a whole, which spares a large group of near copies from being compared pair by pair.
+Each remaining pair is one task's work, which goes on down cover trees in memory.
 
 Pruning needs structure. For vectors that fill many dimensions evenly no exact method can skip much,
 and the number of cell pairs grows with the square of a label's size. Memory stays bounded anyway.
 """
 
+from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -53,7 +57,7 @@ def embedding_groups(
     nodes = staged(distinct.withColumn("node", F.monotonically_increasing_id()))
     root = F.concat_ws("/", F.hex(F.col("label").cast("string")), F.size("embedding"))
     points = nodes.select("node", "weight", "embedding", root.alias("cell"))
-    found = staged(_search(*_cell_pairs(points, threshold, max_cell), threshold))
+    found = staged(reduce(DataFrame.union, _links_by_depth(points, threshold, max_cell)))
 
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_others"))
     n_links = F.coalesce("n_others", F.lit(0)) + F.col("weight") - 1
@@ -69,45 +73,96 @@ def embedding_groups(
     return together.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _cell_pairs(points: DataFrame, threshold: float, max_cell: int) -> tuple[DataFrame, DataFrame]:
-    """Split cells until none is crowded. Returns the points and the cell pairs to search."""
-    crowded = F.col("size") > max_cell
+def _links_by_depth(points: DataFrame, threshold: float, max_cell: int) -> Iterator[DataFrame]:
+    """Split cells until none is crowded. Yields tables like that of ``_search``, which add up."""
+    reach = float(chord(threshold))
+    crowded, in_core = F.col("size") > max_cell, F.col("gap") <= reach / 3
     points = points.withColumns({"parent": F.col("cell"), "gap": F.lit(2.0)})
-    cells, n_crowded = staged_with(_cells(points), F.count_if(crowded))
+    cells, n_crowded = staged_with(_cells(points, in_core), F.count_if(crowded))
     pairs = cells.selectExpr("cell AS left", "cell AS right")
     for depth in count():
         if not n_crowded:
-            return points, pairs
-        points = staged(_split(points, cells.where(crowded), max_cell, depth))
-        cells, n_crowded = staged_with(_cells(points), F.count_if(crowded))
-        ours, theirs = cells.alias("ours"), cells.alias("theirs")
-        reach = F.col("ours.radius") + F.col("theirs.radius") + float(chord(threshold)) + SLACK
-        pairs = staged(
-            pairs.join(ours, F.col("left") == F.col("ours.parent"))
-            .join(theirs, F.col("right") == F.col("theirs.parent"))
-            .where("left != right OR ours.cell <= theirs.cell")
-            .where(_distance(F.col("ours.center"), F.col("theirs.center")) <= reach)
-            .selectExpr("ours.cell AS left", "theirs.cell AS right")
-        )
+            break
+        points = staged(_split(points, cells.where(crowded), in_core, max_cell, depth))
+        cells, n_crowded = staged_with(_cells(points, in_core), F.count_if(crowded))
+        pairs, n_sure = staged_with(_child_pairs(pairs, cells, reach), F.count_if("sure"))
+        if n_sure:
+            yield _link_whole_cells(points, cells, pairs.where("sure"))
+        pairs = pairs.where("NOT sure").drop("sure")
+    yield _search(points, pairs, threshold)
 
 
-def _cells(points: DataFrame) -> DataFrame:
-    """Each cell's size, centre and covering radius. ``gap`` is a point's distance to its centre."""
-    center = _unit(F.min_by("embedding", "gap")).alias("center")
-    size, radius = F.count("*").alias("size"), F.max("gap").alias("radius")
-    return points.groupBy("cell", "parent").agg(size, center, radius)
+def _cells(points: DataFrame, in_core: Column) -> DataFrame:
+    """Each cell's sizes, smallest node, centre and covering radius.
 
+    ``gap`` is a point's distance to the vector that its cell was formed around. A tie may have sent
+    that vector to another cell, so the nearest point is the centre and adds its gap to the radius.
+    """
+    return points.groupBy("cell", "parent").agg(
+        F.count("*").alias("size"),
+        F.count_if(in_core).alias("core_size"),
+        F.sum("weight").alias("n_rows"),
+        F.min("node").alias("head"),
+        _unit(F.min_by("embedding", "gap")).alias("center"),
+        (F.min("gap") + F.max("gap")).alias("radius"),
+    )
 
-def _split(points: DataFrame, crowded: DataFrame, max_cell: int, depth: int) -> DataFrame:
-    """Move the points of crowded cells to the nearest of a few of them, which a hash picks."""
+
+def _child_pairs(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
+    """The pairs of children that can hold a link, and whether they are ``sure`` to hold all."""
+    distance = _distance(F.col("ours.center"), F.col("theirs.center"))
+    radii = F.col("ours.radius") + F.col("theirs.radius") + SLACK
+    return (
+        pairs.join(cells.alias("ours"), F.col("left") == F.col("ours.parent"))
+        .join(cells.alias("theirs"), F.col("right") == F.col("theirs.parent"))
+        .where("left != right OR ours.cell <= theirs.cell")
+        .where(distance - radii <= reach)
+        .withColumn("sure", distance + radii <= reach)
+        .selectExpr("ours.cell AS left", "theirs.cell AS right", "sure")
+    )
+
+
+def _link_whole_cells(points: DataFrame, cells: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Count the links of cell pairs that are linked throughout, and span them by their heads."""
+    both_ways = pairs.selectExpr("left AS cell", "right AS other").union(
+        pairs.where("left != right").select("right", "left")
+    )
+    others = cells.selectExpr("cell AS other", "head AS other_head", "n_rows")
+    partners = both_ways.join(others, "other")
+    totals = partners.groupBy("cell").agg(
+        F.min("other_head").alias("other_head"),
+        F.sum("n_rows").alias("n_rows"),
+        F.count_if(F.col("cell") == F.col("other")).alias("with_itself"),
+    )
+    members = points.join(staged(totals), "cell").selectExpr(
+        "node", "other_head AS parent", "n_rows - with_itself * weight AS n_links"
+    )
+    heads = partners.join(cells.select("cell", "head"), "cell")
+    return members.union(heads.selectExpr("head", "other_head", "0L"))
+
+
+def _split(
+    points: DataFrame, crowded: DataFrame, in_core: Column, max_cell: int, depth: int
+) -> DataFrame:
+    """Move the points of crowded cells to the nearest of a few of them, which a hash picks.
+
+    A large core of points near the centre is split apart from the rest, so its cells are narrow.
+    """
+    has_core = F.col("core_size") > max_cell / 2
+    size = F.when(in_core, F.col("core_size")).otherwise(F.col("size") - F.col("core_size"))
+    parts = points.join(crowded.select("cell", "size", "core_size"), "cell", "left").withColumns(
+        {
+            "part": F.concat_ws("/", "cell", F.when(has_core & in_core, "core")),
+            "size": F.when(has_core, size).otherwise(F.col("size")),
+        }
+    )
     lot = F.xxhash64("node", F.lit(depth))
     n_children = F.least(F.ceil(1.5 * F.col("size") / max_cell), F.lit(_MAX_CHILDREN))
-    members = points.join(crowded.select("cell", "size"), "cell")
     centers = staged(
-        regrouped(members, "cell", F.pmod(lot, n_children))
+        regrouped(parts.where("core_size IS NOT NULL"), "part", F.pmod(lot, n_children))
         .agg(_unit(F.min_by("embedding", lot)).alias("center"))
-        .groupBy("key.cell")
-        .agg(F.collect_list("center").alias("centers"))
+        .groupBy("key.part")
+        .agg(F.sort_array(F.collect_list("center")).alias("centers"))
     )
 
     def option(center: Column, child: Column) -> Column:
@@ -116,14 +171,14 @@ def _split(points: DataFrame, crowded: DataFrame, max_cell: int, depth: int) ->
         return F.struct(gap.alias("gap"), tie.alias("tie"), child.alias("child"))
 
     return (
-        points.join(centers, "cell", "left")
+        parts.join(centers, "part", "left")
         .withColumn("unit", F.explode(F.array(_unit(F.col("embedding")))))
         .withColumn("nearest", F.array_min(F.transform("centers", option)))
         .select(
             "node",
             "weight",
             "embedding",
-            F.concat_ws("/", "cell", "nearest.child").alias("cell"),
+            F.concat_ws("/", "part", "nearest.child").alias("cell"),
             F.col("cell").alias("parent"),
             F.coalesce("nearest.gap", "gap").alias("gap"),
         )

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lendloom.llm import embedding_dedup, queries
 from lendloom.llm.cover_tree import CoverTree, close_pairs
@@ -24,6 +25,20 @@ def expected_groups(rows):
     return bag((it, n_links, group, it == group) for it, (n_links, group) in groups.items())
 
 
+@pytest.fixture
+def searched(monkeypatch) -> dict:
+    """Fills with the cell pairs that are left to tasks, and the pairs of vectors in each."""
+    noted, search = {}, embedding_dedup._search
+
+    def noting(points, pairs, threshold):
+        sizes = dict(points.groupBy("cell").count().collect())
+        noted.update({pair: sizes[pair.left] * sizes[pair.right] for pair in pairs.collect()})
+        return search(points, pairs, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "_search", noting)
+    return noted
+
+
 def test_levels_are_nested_covering_and_separated():
     points = unit_vectors(0, 400, 3)
     *levels, leaves = CoverTree(points, finest=0.1).levels
@@ -43,14 +58,7 @@ def test_dual_traversal_finds_exactly_the_close_pairs(width, threshold):
     assert sorted(zip(*found)) == sorted(zip(*np.nonzero(left @ right.T >= threshold)))
 
 
-def test_links_across_cells_are_found_and_distant_cells_are_pruned(table, monkeypatch):
-    searched, search = [], embedding_dedup._search
-
-    def noting(points, pairs, threshold):
-        searched.extend(pairs.collect())
-        return search(points, pairs, threshold)
-
-    monkeypatch.setattr(embedding_dedup, "_search", noting)
+def test_links_across_cells_are_found_and_distant_cells_are_pruned(table, searched):
     vectors = unit_vectors(3, 240, 3).tolist()
     rows = [(it, vector, 0) for it, vector in enumerate(vectors + [vectors[9]] * 120)]
     assert bag(embedding_groups(table(rows, EMBEDDINGS), max_cell=24)) == expected_groups(rows)
@@ -59,6 +67,25 @@ def test_links_across_cells_are_found_and_distant_cells_are_pruned(table, monkey
     assert len(searched) < 0.7 * n_cells**2 / 2
 
 
+def test_a_large_group_of_near_copies_is_linked_without_comparing_its_pairs(table, searched):
+    others = unit_vectors(4, 40, 8)
+    copies = others[0] + 0.005 * unit_vectors(5, 600, 8)
+    fringe = others[0] + 0.2 * unit_vectors(6, 10, 8)
+    vectors = np.vstack([others, copies, copies[:20], fringe]).tolist()
+    rows = [(it, vector, 0) for it, vector in enumerate(vectors)]
+    assert bag(embedding_groups(table(rows, EMBEDDINGS), max_cell=20)) == expected_groups(rows)
+    assert sum(searched.values()) < len(copies) ** 2 / 4
+
+
+def test_a_cell_covers_its_points_without_the_vector_that_it_was_formed_around(table):
+    gap = float(np.hypot(0.2, 0.6))
+    points = table(
+        [(1, 1, [0.8, 0.6], "a", "a", gap), (2, 1, [0.8, -0.6], "a", "a", gap)],
+        "node long, weight long, embedding array<double>, cell string, parent string, gap double",
+    )
+    assert embedding_dedup._cells(points, F.lit(False)).first().radius >= 1.2
+
+
 def test_odd_rows(table):
     unusable = [None, [], [0, 0, 0], [1, None, 0], [1, NAN, 0], [INF, 0, 0]]
     alone = [(it, vector, 1) for it, vector in enumerate(unusable * 2, start=20)]
