@@ -5,6 +5,7 @@ See Beygelzimer, Kakade and Langford, "Cover Trees for Nearest Neighbor" (2006),
 cosine does and obey the triangle inequality.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,9 @@ import numpy as np
 # Added to every bound, so that rounding in a chord near zero cannot prune a real pair.
 SLACK = 1e-6
 
+# A traversal holds a matrix of node pairs. For trees of this many points it stays in the CPU cache.
+TREE_POINTS = 512
+
 
 @dataclass(frozen=True)
 class Level:
@@ -35,8 +39,7 @@ class CoverTree:
     """
 
     def __init__(self, vectors: np.ndarray, finest: float) -> None:
-        # Scaling by a power of two is exact, and keeps squares from overflowing.
-        self.vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
+        self.vectors = _rescaled(vectors)
         self.squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
         self.levels: list[Level] = []
 
@@ -76,6 +79,24 @@ def close_pairs(left: CoverTree, right: CoverTree, threshold: float) -> tuple[np
     return rows[first], columns[second]
 
 
+def compact_blocks(vectors: np.ndarray, points: np.ndarray) -> Iterator[np.ndarray]:
+    """Divide ``points`` into blocks for one tree each, halving them across a long diameter."""
+    if len(points) > TREE_POINTS:
+        units = _rescaled(vectors[points])
+        units /= np.linalg.norm(units, axis=1)[:, None]
+        pole = units[np.argmin(units @ units[0])]
+        axis = pole - units[np.argmin(units @ pole)]
+        for half in np.array_split(points[np.argsort(units @ axis)], 2):
+            yield from compact_blocks(vectors, half)
+    elif len(points):
+        yield points
+
+
+def _rescaled(vectors: np.ndarray) -> np.ndarray:
+    """Scaling by a power of two is exact, and keeps squares from overflowing."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
+
+
 def _cover(units: np.ndarray, node_of: np.ndarray, radius: float) -> np.ndarray:
     """Cover each node's points greedily with balls, and return the centre for each point."""
     center_of = np.arange(len(units))

@@ -12,22 +12,22 @@ and the number of cell pairs grows with the square of a label's size. Memory sta
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import combinations_with_replacement, count, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.llm.components import spanning_links, with_component_id
-from lendloom.llm.cover_tree import SLACK, CoverTree, chord, close_pairs
+from lendloom.llm.components import LinkBuffer, with_component_id
+from lendloom.llm.cover_tree import SLACK, CoverTree, chord, close_pairs, compact_blocks
 from lendloom.llm.staging import regrouped, staged, staged_with
 
 _MAX_CHILDREN = 16
 
 
 def embedding_groups(
-    embeddings: DataFrame, threshold: float = 0.98, max_cell: int = 1536
+    embeddings: DataFrame, threshold: float = 0.98, max_cell: int = 4096
 ) -> DataFrame:
     """Link rows of equal ``label`` whose ``embedding`` has a cosine of at least ``threshold``.
 
@@ -201,20 +201,23 @@ def _traverse(members: pa.Table, threshold: float) -> pa.Table:
     flat = members["embedding"].combine_chunks().flatten().cast(pa.float64())
     vectors = flat.to_numpy().reshape(len(nodes), -1)
     finest = max(chord(threshold), 2.0**-10)
-    ours, theirs = np.flatnonzero(on_left), np.flatnonzero(~on_left)
-    tree = CoverTree(vectors[ours], finest)
-    if len(theirs):
-        first, second = close_pairs(tree, CoverTree(vectors[theirs], finest), threshold)
-        first, second = ours[first], theirs[second]
-    else:
-        first, second = close_pairs(tree, tree, threshold)
-        first, second = first[first < second], second[first < second]
-
-    n_links = np.zeros(len(nodes), np.int64)
-    np.add.at(n_links, first, weights[second])
-    np.add.at(n_links, second, weights[first])
+    ours, theirs = (
+        [(block, CoverTree(vectors[block], finest)) for block in compact_blocks(vectors, side)]
+        for side in (np.flatnonzero(on_left), np.flatnonzero(~on_left))
+    )
+    tree_pairs = product(ours, theirs) if theirs else combinations_with_replacement(ours, 2)
+
+    n_links, links = np.zeros(len(nodes), np.int64), LinkBuffer()
+    for (block, tree), (other_block, other_tree) in tree_pairs:
+        first, second = close_pairs(tree, other_tree, threshold)
+        if tree is other_tree:
+            first, second = first[first < second], second[first < second]
+        first, second = block[first], other_block[second]
+        np.add.at(n_links, first, weights[second])
+        np.add.at(n_links, second, weights[first])
+        links.add(first, second)
     parents = nodes.copy()
-    below, roots = spanning_links(first, second)
+    below, roots = links.spanning()
     parents[below] = nodes[roots]
     return pa.table({"node": nodes, "parent": parents, "n_links": n_links}).filter(n_links > 0)
 

@@ -1,12 +1,13 @@
 """Cover trees and embedding groups against the full matrix of cosines."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lendloom.llm import embedding_dedup, queries
-from lendloom.llm.cover_tree import CoverTree, close_pairs
+from lendloom.llm.cover_tree import TREE_POINTS, CoverTree, close_pairs
 from lendloom.llm.embedding_dedup import embedding_groups
 from tests.llm import brute_force
 from tests.llm.made_up import bag, with_clashing_columns
@@ -58,6 +59,18 @@ def test_dual_traversal_finds_exactly_the_close_pairs(width, threshold):
     assert sorted(zip(*found)) == sorted(zip(*np.nonzero(left @ right.T >= threshold)))
 
 
+@pytest.mark.parametrize("n_left", [TREE_POINTS + 1, 4 * TREE_POINTS])
+def test_cells_of_several_trees_count_each_link_once(n_left):
+    vectors, nodes = unit_vectors(7, 4 * TREE_POINTS, 4), np.arange(4 * TREE_POINTS)
+    on_left, weights = nodes < n_left, 1 + nodes % 3
+    members = {"node": nodes, "weight": weights, "on_left": on_left, "embedding": vectors.tolist()}
+    found = embedding_dedup._traverse(pa.table(members), 0.98)
+    compared = nodes[:, None] != nodes if on_left.all() else on_left[:, None] != on_left
+    n_links = (compared & (vectors @ vectors.T >= 0.98)) @ weights
+    assert found["node"].to_pylist() == nodes[n_links > 0].tolist()
+    assert found["n_links"].to_pylist() == n_links[n_links > 0].tolist()
+
+
 def test_links_across_cells_are_found_and_distant_cells_are_pruned(table, searched):
     vectors = unit_vectors(3, 240, 3).tolist()
     rows = [(it, vector, 0) for it, vector in enumerate(vectors + [vectors[9]] * 120)]
