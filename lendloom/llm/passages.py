@@ -39,6 +39,8 @@ _PLACE = (*DOCUMENT, "start")
 _PLACE_DDL = "rank bigint, tie bigint, start bigint"
 _GROUP = ("anchor", "share")
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+# Up to this window size, a passage's start, length and lead fit into one bigint.
+_MAX_WINDOW = 1 << 16
 
 # Runs of windows as three arrays: the passage's row, its first window and the one after its last.
 Runs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -110,6 +112,8 @@ class Windows:
     def __post_init__(self) -> None:
         if not 1 <= self.anchor <= self.size or self.max_group < 2:
             raise ValueError("An anchor must fit into a window, and a group must hold two.")
+        if self.size > _MAX_WINDOW:
+            raise ValueError(f"The shortest repeat to look for may be {_MAX_WINDOW} units at most.")
 
     @property
     def per_passage(self) -> int:
@@ -176,8 +180,7 @@ def find_anchors(
 def _grouped_passages(pieces: DataFrame, windows: Windows, anchor: int, seed: int) -> DataFrame:
     """The passages whose anchor is not unique, sorted into groups of bounded size."""
     task = partial(_list_anchors, unit=windows.unit, size=windows.size, anchor=anchor, seed=seed)
-    schema = f"anchor bigint, {_PLACE_DDL}, first int, length int, lead int"
-    anchors = map_batches(pieces, task, schema)
+    anchors = map_batches(pieces, task, f"anchor bigint, cut bigint, {_PLACE_DDL}")
     # They are needed twice. Those of the whole corpus are cheaper to find again than to store.
     anchors = staged(anchors) if seed else anchors
 
@@ -189,11 +192,11 @@ def _grouped_passages(pieces: DataFrame, windows: Windows, anchor: int, seed: in
     counted = anchors.groupBy("anchor").agg(rivals.alias("rivals"), F.ceil(shares).alias("shares"))
     shared = staged(counted.where("rivals > 1").selectExpr("anchor", "int(shares)"))
 
-    cuts = F.collect_set(F.struct("anchor", "first", "length", "lead", "shares"))
+    cuts = F.collect_set(F.struct("anchor", "cut", "shares"))
     wanted = staged(anchors.join(shared, "anchor").groupBy(*_PLACE).agg(cuts.alias("cuts")))
     passages = map_batches(
         pieces.dropDuplicates(list(_PLACE)).join(wanted, list(_PLACE)),
-        partial(_cut_passages, unit=windows.unit),
+        partial(_cut_passages, unit=windows.unit, size=windows.size),
         f"anchor bigint, {_PLACE_DDL}, lead int, shares int, body binary",
     )
     share = F.when(F.col("shares") > 1, F.pmod(F.xxhash64(F.lit(seed), *rival), "shares") + 1)
@@ -202,6 +205,7 @@ def _grouped_passages(pieces: DataFrame, windows: Windows, anchor: int, seed: in
 
 
 def _list_anchors(batches: Batches, unit, size: int, anchor: int, seed: int) -> Iterator[list]:
+    """These rows are the largest shuffle, so ``cut`` packs where a passage lies into one number."""
     for batch in batches:
         found, done = [], 0
         for part in by_bytes([batch], "body", unit.slice_bytes):
@@ -210,16 +214,19 @@ def _list_anchors(batches: Batches, unit, size: int, anchor: int, seed: int) ->
             found.append(columns)
             done += len(part)
             if len(found) == 32 or done == len(batch):
-                hashes, rows, *cuts = np.concatenate(found, axis=1)
-                yield [hashes, *(batch[name].take(rows) for name in _PLACE), *cuts]
+                hashes, rows, first, length, lead = np.concatenate(found, axis=1)
+                cuts = (first * size + length - size) * size + lead
+                yield [hashes, cuts, *(batch[name].take(rows) for name in _PLACE)]
                 found = []
 
 
-def _cut_passages(batches: Batches, unit) -> Iterator[list]:
+def _cut_passages(batches: Batches, unit, size: int) -> Iterator[list]:
     for batch in by_bytes(batches, "body", 1 << 20):
         rows = pc.list_parent_indices(batch["cuts"])
-        anchor, first, length, lead, shares = batch["cuts"].flatten().flatten()
-        starts, stops = first.to_numpy().tolist(), pc.add(first, length).to_numpy().tolist()
+        anchor, cuts, shares = batch["cuts"].flatten().flatten()
+        extent, lead = np.divmod(cuts.to_numpy(), size)
+        first, beyond = np.divmod(extent, size)
+        starts, stops = first.tolist(), (first + size + beyond).tolist()
         ranges = pairwise(offsets_of(batch["cuts"].value_lengths().to_numpy()))
         passages = [
             passage
