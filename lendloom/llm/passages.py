@@ -205,7 +205,7 @@ def _grouped_passages(pieces: DataFrame, windows: Windows, anchor: int, seed: in
 
 
 def _list_anchors(batches: Batches, unit, size: int, anchor: int, seed: int) -> Iterator[list]:
-    """These rows are the largest shuffle, so ``cut`` packs where a passage lies into one number."""
+    """No shuffle has more rows, so ``cut`` packs where a passage lies into one number."""
     for batch in batches:
         found, done = [], 0
         for part in by_bytes([batch], "body", unit.slice_bytes):
