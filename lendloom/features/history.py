@@ -97,20 +97,20 @@ def with_payment_behaviour(payments: DataFrame) -> DataFrame:
 
 def bureau_features(records: DataFrame, find_labels: bool = False) -> DataFrame:
     """Summarise outside credit records, with their delinquency profiles if they have them."""
-    return _record_features(records, "bureau", _status("bureau", records, find_labels))
+    return _record_features(records, "bureau", STATUSES["bureau"], find_labels)
 
 
 def previous_features(previous: DataFrame, find_labels: bool = False) -> DataFrame:
     """Summarise earlier applications, their credit ratios and their outcomes."""
-    status = _status("previous_application", previous, find_labels)
-    return _record_features(with_previous_ratios(previous), "previous", status)
+    status = STATUSES["previous_application"]
+    return _record_features(with_previous_ratios(previous), "previous", status, find_labels)
 
 
 def pos_cash_features(loan_months: DataFrame, find_labels: bool = False) -> DataFrame:
     """Summarise monthly snapshots of shop and cash loans."""
     measures = dict.fromkeys(POS_CASH_MEASURES, ALL_STATISTICS) | PAST_DUE_MEASURES
-    status = _status("pos_cash_balance", loan_months, find_labels)
-    return roll_up(loan_months, Rollup(APPLICANT, "pos_cash", measures, status=status))
+    rollup = Rollup(APPLICANT, "pos_cash", measures, status=STATUSES["pos_cash_balance"])
+    return roll_up(loan_months, rollup, find_labels)
 
 
 def card_features(card_months: DataFrame, find_labels: bool = False) -> DataFrame:
@@ -118,8 +118,8 @@ def card_features(card_months: DataFrame, find_labels: bool = False) -> DataFram
     rows = with_card_ratios(card_months)
     amounts = numeric_columns(rows, exclude=(*ID_COLUMNS, *PAST_DUE_MEASURES))
     measures = dict.fromkeys(amounts, ALL_STATISTICS) | PAST_DUE_MEASURES
-    status = _status("credit_card_balance", card_months, find_labels)
-    return roll_up(rows, Rollup(APPLICANT, "credit_card", measures, status=status))
+    rollup = Rollup(APPLICANT, "credit_card", measures, status=STATUSES["credit_card_balance"])
+    return roll_up(rows, rollup, find_labels)
 
 
 def installment_features(payments: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def history_features(
 
     ``bureau_balance`` has no entry of its own: months are rolled up to credit records, and enter
     the bureau features from there. With ``find_labels``, status labels beyond the listed ones get
-    columns too, at the price of a scan of each status column.
+    columns too, at the price of a scan of the status column in the two loan-month tables.
     """
     tables = dict(histories)
     if "bureau_balance" in tables:
@@ -160,7 +160,9 @@ def with_history_features(
     return attach(applicants, history_features(histories, find_labels).values(), APPLICANT)
 
 
-def _record_features(records: DataFrame, prefix: str, status: StatusPivot) -> DataFrame:
+def _record_features(
+    records: DataFrame, prefix: str, status: StatusPivot, find_labels: bool
+) -> DataFrame:
     rollup = Rollup(
         APPLICANT,
         prefix,
@@ -169,8 +171,4 @@ def _record_features(records: DataFrame, prefix: str, status: StatusPivot) -> Da
         status=status,
         record_count=True,
     )
-    return roll_up(records, rollup)
-
-
-def _status(table: str, rows: DataFrame, find_labels: bool) -> StatusPivot:
-    return STATUSES[table].with_labels_found_in(rows) if find_labels else STATUSES[table]
+    return roll_up(records, rollup, find_labels)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from lendloom.functions.scalar import status_label
 from lendloom.functions.sql import aliased, literal, quote, text_array
-from lendloom.operators.frames import aggregate, finite_values, to_long
+from lendloom.operators.frames import aggregate, finite_values, small_frame, to_long
 from lendloom.operators.ranking import top_per_group
 
 ALL_STATISTICS = ("mean", "min", "max", "sum", "std")
@@ -79,14 +79,17 @@ class Rollup:
     record_count: bool = False
 
 
-def roll_up(rows: DataFrame, rollup: Rollup) -> DataFrame:
+def roll_up(rows: DataFrame, rollup: Rollup, find_labels: bool = False) -> DataFrame:
     """One row of features per key, from one aggregation.
 
     For distinct counts, a narrow scan first learns each column's values, and a key then ticks off
     its own in a bitmap. Columns with too many values for that are counted, just as exactly, in a
-    second aggregation.
+    second aggregation. With ``find_labels``, statuses that the pivot does not list get columns too.
     """
     listed = _short_value_lists(rows, rollup.distinct)
+    if find_labels and rollup.status:
+        spellings = _values_of(rows, rollup.status.column, listed)
+        rollup = replace(rollup, status=rollup.status.with_labels_found_in(spellings))
     bitmaps = {f"{name}__distinct": _ticked_off(name, values) for name, values in listed.items()}
     totals = accumulate(rows, rollup, bitmaps)
     if others := [name for name in rollup.distinct if name not in listed]:
@@ -186,6 +189,14 @@ def _short_value_lists(rows: DataFrame, columns: Sequence[str]) -> dict[str, lis
     return {name: values for name, values in found.items() if len(values) <= MAX_BITMAP_VALUES}
 
 
+def _values_of(rows: DataFrame, column: str, listed: Mapping[str, Sequence[str]]) -> DataFrame:
+    """A frame with every value of a column. If they are ``listed``, it needs no further scan."""
+    if column not in listed:
+        return rows
+    values = [(value,) for value in listed[column]]
+    return small_frame(rows.sparkSession, values, f"{quote(column)} string")
+
+
 def _ticked_off(column: str, values: Sequence[str]) -> str:
     """An aggregate for how many of ``values`` occur. In each word, bit 0 stands for none."""
     text = quote(f"{column}__text")

@@ -85,3 +85,13 @@ def test_all_ways_to_join_keep_every_row(spark):
     assert_same_table(salted, expected)
     assert_same_table(lookup_join(rows, lookup, "key", spread_by="id"), expected)
     assert_same_table(attach_from_large(rows, lookup, "key"), expected)
+
+
+@pytest.mark.parametrize("distinct", [(), ("state",)])
+def test_unlisted_labels_get_columns_whether_or_not_the_values_were_listed(table, distinct):
+    rows = table([(1, "On hold"), (1, "ON HOLD"), (1, "Open"), (2, None)], "id int, state string")
+    recipe = Rollup("id", "loan", distinct=distinct, status=StatusPivot("state", "is", ("open",)))
+    found = rollup.roll_up(rows, recipe, find_labels=True)
+    counts = found.select("id", "is_on_hold_count", "is_open_count").orderBy("id").collect()
+    assert counts == [(1, 2, 1), (2, None, None)]
+    assert rollup.roll_up(rows.limit(0), recipe, find_labels=True).collect() == []
