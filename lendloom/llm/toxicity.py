@@ -7,22 +7,23 @@
 3. A logistic regression learns those labels from single terms. It also weighs terms that no voter
    knows, so it can go beyond the votes.
 
-A term counts once wherever it occurs, so abuse is not diluted by the length of a document.
+A term counts once wherever it occurs, so abuse is not diluted by the length of a document. A text
+counts once in training, however often it was copied, since a copy is no new evidence.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendloom.llm.batches import Batches, by_bytes, carried, map_batches
 from lendloom.llm.corpus import valid_utf8
@@ -30,99 +31,108 @@ from lendloom.llm.label_model import LabelModel, fit_label_model
 from lendloom.llm.staging import staged, staged_with
 from lendloom.llm.toxicity_voters import LEXICONS, PATTERNS, terms
 from lendloom.operators.frames import small_frame
+from lendloom.operators.ranking import with_rank
 
+_WRITTEN_VOTERS = (*PATTERNS, *LEXICONS)
 _DRAWN_LEXICONS = 6
 # The precision of a normal prior on each weight.
 _PENALTY = 0.05
 _TERMS_HELD = 1 << 19
 _TRAINING_ROWS_PER_TASK = 20_000
+# A term that every row is given, so that it outlasts the join with the cues and can be counted.
+_EVERY_ROW = ""
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier, with the voters (as cue numbers) and label model that trained it.
+    """A linear classifier, with the names of the voters and the label model that trained it.
 
-    ``cues`` names the weights: first the ``PATTERNS``, then terms.
+    ``cues`` is a table of each ``term``, its number ``cue``, its ``weight`` and its ``votes``, with
+    a bit for each voter. A pattern's term is its name in angle brackets. The table lasts until the
+    application ends.
     """
 
-    cues: list[str]
-    weights: list[float]
+    cues: DataFrame
     intercept: float
-    voters: dict[str, list[int]]
+    voters: list[str]
     label_model: LabelModel
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Score further documents as ``score_toxicity`` does, in one pass without a shuffle."""
+        """Score further documents as ``score_toxicity`` does."""
         return self.score_cues(_find_cues(documents, self.cues))
 
     def score_cues(self, found: DataFrame) -> DataFrame:
-        """Score rows of a ``doc_id`` and the numbers of the ``cues`` in its text."""
-        weights = F.expr(f"array({', '.join(f'{weight!r}D' for weight in self.weights)})")
-        log_odds = F.aggregate("cues", F.lit(self.intercept), lambda total, it: total + weights[it])
-        scored = found.select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"))
+        """Score documents by the numbers of the ``cues`` in their text, once for each repeat."""
+        # Adding in a fixed order gives equal texts exactly equal scores.
+        weights = F.sort_array(F.collect_list("weight")).alias("weights")
+        log_odds = F.aggregate("weights", F.lit(self.intercept), lambda total, it: total + it)
+        scored = (
+            _over_cues(found, self.cues, ["doc_id", "digest", "repeats"], weights)
+            .withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
+            .select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"))
+        )
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def score_toxicity(
-    documents: DataFrame,
-    labels: DataFrame | None = None,
-    max_labelled: int = 100_000,
-    max_terms: int = 1000,
+    documents: DataFrame, labels: DataFrame | None = None
 ) -> tuple[DataFrame, ToxicityModel]:
     """Train on the corpus, and return ``doc_id, score, predicted`` for each row and the model.
 
-    ``labels`` has a ``doc_id`` and ``toxic`` (0 or 1) for any of the documents. A hash sample of at
-    most ``max_labelled`` of them proposes up to ``max_terms`` terms and anchors the label model.
-    Votes and the classifier cover all documents. A score depends on the text alone.
+    ``labels`` has a ``doc_id`` and ``toxic`` (0 or 1) for any of the documents. They all propose
+    terms and anchor the label model, and every term that qualifies is kept. Votes and the
+    classifier cover all documents. A score depends on the text alone.
 
-    Null and empty texts have no cues and get the base score; long texts are read whole. Repeated
-    rows each get their score. Labels that are null, have no id or contradict each other are not
-    used. Without any label only the hand-written voters speak. No rows give no rows. Other columns
-    are ignored.
+    Null and empty texts have no cues and get the base score; long texts are read whole. Equal texts
+    with the same label are one example, but repeated rows each get their score. Labels that are
+    null, have no id or contradict each other are not used. Without any label only the hand-written
+    voters speak. No rows give no rows. Other columns are ignored.
     """
-    known = _sampled_labels(documents, labels, max_labelled)
-    written = [word for words in LEXICONS.values() for word in words.split()]
-    proposed = _propose_terms(documents.select("doc_id", "text").join(known, "doc_id"), max_terms)
-    cues = [*PATTERNS, *dict.fromkeys([*proposed, *written])]
+    spark = documents.sparkSession
+    known = _agreed_labels(documents, labels)
+    proposed = _propose_terms(documents.select("doc_id", "text").join(known, "doc_id"))
+    cues, n_cues = staged_with(_number_cues(proposed), F.count("*"))
     found = staged(_find_cues(documents, cues))
+    examples = found.join(known, "doc_id", "left").select("digest", "cues", "toxic").distinct()
     profiles, n_profiles = staged_with(
-        found.join(known, "doc_id", "left").groupBy("cues", "toxic").count(), F.count("*")
+        examples.groupBy("cues", "toxic").agg(
+            F.min("digest").alias("digest"), F.count("*").alias("count")
+        ),
+        F.count("*"),
     )
 
-    numbers = {cue: number for number, cue in enumerate(cues)}
-    voters = {name: [number] for number, name in enumerate(PATTERNS)}
-    voters |= {name: [numbers[it] for it in words.split()] for name, words in LEXICONS.items()}
-    voters |= _draw_lexicons(profiles, range(len(PATTERNS), len(PATTERNS) + len(proposed)))
-    label_model, labelled = _label(profiles, list(voters.values()))
-    weights, intercept = _fit_classifier(labelled, n_profiles, len(cues))
-    model = ToxicityModel(cues, weights, intercept, voters, label_model)
+    cues, drawn = _draw_lexicons(profiles, cues)
+    voters = [*_WRITTEN_VOTERS, *drawn]
+    label_model, labelled = _label(profiles, cues, len(voters))
+    weights, intercept = _fit_classifier(labelled, n_profiles, n_cues)
+    learned = spark.createDataFrame(pa.table({"cue": np.arange(n_cues), "weight": weights}))
+    weighted = staged(cues.join(learned, "cue").select("term", "cue", "weight", "votes"))
+    model = ToxicityModel(weighted, intercept, voters, label_model)
     return model.score_cues(found), model
 
 
-def _sampled_labels(documents: DataFrame, labels: DataFrame | None, most: int) -> DataFrame:
-    """At most ``most`` rows of ``doc_id, toxic``, which is the bound for broadcasting them."""
+def _agreed_labels(documents: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """One row of ``doc_id, toxic`` for each document whose labels agree."""
     if labels is None:
         labels = documents.select("doc_id", F.lit(0).alias("toxic")).limit(0)
     toxic = F.col("toxic").cast("int")
-    agreed = (
+    return staged(
         labels.where(F.col("doc_id").isNotNull() & toxic.isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min(toxic).alias("lowest"), F.max(toxic).alias("highest"))
         .where("lowest = highest")
         .selectExpr("doc_id", "lowest AS toxic")
     )
-    return F.broadcast(staged(agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)))
 
 
-def _propose_terms(labelled: DataFrame, most: int) -> list[str]:
-    """The terms that mostly occur in toxic examples, surest first."""
-    rows = labelled.select("toxic", valid_utf8().alias("body"))
+def _propose_terms(labelled: DataFrame) -> DataFrame:
+    """Each ``term`` that mostly occurs in toxic examples, with its ``sureness``."""
+    rows = labelled.select("toxic", valid_utf8().alias("body")).distinct()
     counts = map_batches(rows, _count_terms, "term string, toxic int, n bigint")
     hits, total = F.sum(F.col("toxic") * F.col("n")), F.sum("n")
     # The lower end of Wilson's interval for the toxic share, at two standard errors.
     sureness = (hits + 2 - 2 * F.sqrt(hits * (total - hits) / total + 1)) / (total + 4)
-    rated = counts.groupBy("term").agg(sureness.alias("sureness")).where("sureness > 0.3")
-    return [row.term for row in rated.orderBy(F.desc("sureness"), "term").limit(most).collect()]
+    return staged(counts.groupBy("term").agg(sureness.alias("sureness")).where("sureness > 0.3"))
 
 
 def _count_terms(batches: Batches) -> Iterator[list]:
@@ -141,73 +151,114 @@ def _count_terms(batches: Batches) -> Iterator[list]:
     yield from flush()
 
 
-def _find_cues(documents: DataFrame, cues: list[str]) -> DataFrame:
-    rows = documents.select("doc_id", valid_utf8().alias("body"))
-    numbers = {cue: number for number, cue in enumerate(cues) if number >= len(PATTERNS)}
-    task = partial(_match_cues, numbers=numbers)
-    return map_batches(rows, task, carried(rows, ["doc_id"], "cues array<int>"))
+def _number_cues(proposed: DataFrame) -> DataFrame:
+    """Proposed and hand-written terms with the written ``votes``, numbered from 0, surest first."""
+    term_lists = [[f"<{name}>"] for name in PATTERNS] + [it.split() for it in LEXICONS.values()]
+    rows = [(term, 1 << place) for place, listed in enumerate(term_lists) for term in listed]
+    written = small_frame(proposed.sparkSession, rows, "term string, votes int")
+    cues = (
+        proposed.unionByName(written, allowMissingColumns=True)
+        .groupBy("term")
+        .agg(F.max("sureness").alias("sureness"), _all_votes())
+    )
+    ranked = with_rank(cues, [F.desc("sureness"), "term"], name="cue")
+    return ranked.withColumn("cue", F.expr("int(cue - 1)"))
+
+
+def _find_cues(documents: DataFrame, cues: DataFrame) -> DataFrame:
+    """For each ``doc_id`` and ``digest`` of a text, its ``cues`` and its number of ``repeats``."""
+    body = valid_utf8()
+    rows = documents.select("doc_id", F.unhex(F.md5(body)).alias("digest"), body.alias("body"))
+    document = ["doc_id", "digest"]
+    listed = map_batches(rows, _list_terms, carried(rows, document, "terms array<string>"))
+    marker = small_frame(documents.sparkSession, [(_EVERY_ROW, None)], "term string, cue int")
+    return (
+        listed.select(*document, F.explode("terms").alias("term"))
+        .join(cues.select("term", "cue").union(marker), "term")
+        .groupBy(*document)
+        .agg(
+            F.sort_array(F.collect_set("cue")).alias("cues"),
+            F.count_if(F.isnull("cue")).alias("repeats"),
+        )
+    )
 
 
-def _match_cues(batches: Batches, numbers: dict[str, int]) -> Iterator[list]:
-    vocabulary = set(numbers)
-    for batch in by_bytes(batches, "body", 1 << 22):
+def _list_terms(batches: Batches) -> Iterator[list]:
+    for batch in by_bytes(batches, "body", 1 << 20):
         texts = batch["body"].cast(pa.string())
-        found = [list(map(numbers.get, terms(text) & vocabulary)) for text in texts.to_pylist()]
-        for number, pattern in enumerate(PATTERNS.values()):
+        found = [[_EVERY_ROW, *terms(text)] for text in texts.to_pylist()]
+        for name, pattern in PATTERNS.items():
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-                found[row].append(number)
-        yield [batch["doc_id"], list(map(sorted, found))]
+                found[row].append(f"<{name}>")
+        yield [batch["doc_id"], batch["digest"], found]
+
+
+def _over_cues(rows: DataFrame, cues: DataFrame, keys: list[str], aggregate: Column) -> DataFrame:
+    """For each row, which ``keys`` identify, an aggregate of what the table says about its cues."""
+    single = rows.select(*keys, F.explode_outer("cues").alias("cue"))
+    return single.join(cues, "cue", "left").groupBy(*keys).agg(aggregate)
+
 
+def _all_votes() -> Column:
+    return F.coalesce(F.bit_or("votes"), F.lit(0)).alias("votes")
 
-def _draw_lexicons(profiles: DataFrame, proposed: range) -> dict[str, list[int]]:
-    """Lexicons of the terms that are the surest one in at least two toxic examples.
 
-    This leaves out terms that only keep company with abuse.
+def _draw_lexicons(profiles: DataFrame, cues: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add the votes of drawn lexicons to the cues, and name those lexicons.
+
+    They hold the terms that are the surest one in at least two toxic examples. This leaves out
+    terms that only keep company with abuse.
     """
-    surest = F.array_min(F.filter("cues", lambda it: it.between(proposed.start, proposed.stop - 1)))
-    examples = profiles.where("toxic = 1").select(surest.alias("cue"), "count").dropna()
+    examples = profiles.where("toxic = 1").select(F.array_min("cues").alias("cue"), "count")
     credited = examples.groupBy("cue").agg(F.sum("count").alias("n")).where("n >= 2")
-    chosen = sorted(row.cue for row in credited.collect())
-    n_lexicons = min(_DRAWN_LEXICONS, len(chosen))
-    return {f"drawn_{number + 1}": chosen[number::n_lexicons] for number in range(n_lexicons)}
+    chosen = credited.join(cues.where("sureness IS NOT NULL"), "cue", "left_semi")
+    bit = f"shiftleft(1, {len(_WRITTEN_VOTERS)} + int((rank - 1) % {_DRAWN_LEXICONS}))"
+    dealt, n_chosen = staged_with(
+        with_rank(chosen, ["cue"]).selectExpr("cue", f"{bit} AS drawn"), F.count("*")
+    )
+    voting = cues.join(dealt, "cue", "left").withColumn("votes", F.expr("votes | nvl(drawn, 0)"))
+    names = [f"drawn_{number + 1}" for number in range(min(_DRAWN_LEXICONS, n_chosen))]
+    return staged(voting.drop("drawn")), names
 
 
-def _label(profiles: DataFrame, voters: Sequence[list[int]]) -> tuple[LabelModel, DataFrame]:
+def _label(profiles: DataFrame, cues: DataFrame, n_voters: int) -> tuple[LabelModel, DataFrame]:
     """Fit the label model and add its ``posterior``. There are at most 2 ** voters patterns."""
-    bits = (
-        f"IF(arrays_overlap(cues, array({', '.join(map(str, cues))})), {1 << place}, 0)"
-        for place, cues in enumerate(voters)
-    )
-    voted = profiles.withColumn("votes", F.expr(" + ".join(bits)))
+    voted = staged(profiles.join(_over_cues(profiles, cues, ["digest"], _all_votes()), "digest"))
     tally = voted.groupBy("votes", "toxic").agg(F.sum("count")).collect()
     table = np.unique(np.array(tally, float).reshape(-1, 3), axis=0)
     patterns = table[:, 0].astype(int)
-    votes = patterns[:, None] >> np.arange(len(voters)) & 1
+    votes = patterns[:, None] >> np.arange(n_voters) & 1
     model = fit_label_model(votes, counts=table[:, 2], known=table[:, 1])
     posteriors = dict(zip(patterns.tolist(), model.posterior(votes).tolist()))
     lookup = small_frame(profiles.sparkSession, posteriors.items(), "votes int, posterior double")
     return model, voted.join(F.broadcast(lookup), "votes")
 
 
-def _fit_classifier(labelled: DataFrame, n_rows: int, n_cues: int) -> tuple[list[float], float]:
+def _fit_classifier(labelled: DataFrame, n_rows: int, n_cues: int) -> tuple[np.ndarray, float]:
     """Weights and intercept of a logistic regression that sees each row in both classes."""
     toxic = F.col("count") * F.coalesce("toxic", "posterior")
     n_documents, share = labelled.agg(F.sum("count"), F.sum(toxic) / F.sum("count")).first()
     if n_rows < 2 or share in (0, 1):
         share = min(max(share or 0, 1e-9), 1 - 1e-9)
-        return [0.0] * n_cues, math.log(share / (1 - share))
+        return np.zeros(n_cues), math.log(share / (1 - share))
 
     def example(label: float, weight: Column) -> Column:
         return F.struct(F.lit(label).alias("label"), weight.alias("weight"))
 
     examples = labelled.repartition(math.ceil(n_rows / _TRAINING_ROWS_PER_TASK)).select(
-        F.col("cues").cast("array<string>"),
+        _cue_vector(n_cues).alias("features"),
         F.inline(F.array(example(1.0, toxic), example(0.0, F.col("count") - toxic))),
     )
-    numbers = list(map(str, range(n_cues)))
-    encoder = CountVectorizerModel.from_vocabulary(numbers, "cues", "features")
     learner = LogisticRegression(
         weightCol="weight", regParam=_PENALTY / n_documents, standardization=False, maxIter=60
     )
-    fitted = learner.fit(encoder.transform(examples))
-    return fitted.coefficients.toArray().tolist(), fitted.intercept
+    fitted = learner.fit(examples)
+    return fitted.coefficients.toArray(), fitted.intercept
+
+
+def _cue_vector(n_cues: int) -> Column:
+    """``cues`` as a sparse vector of ones. By way of JSON, Spark builds it without a vocabulary."""
+    ones = "array_repeat(1D, size(cues))"
+    sparse = f"named_struct('type', 0, 'size', {n_cues}, 'indices', cues, 'values', {ones})"
+    text = F.to_json(F.struct(F.expr(sparse).alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

@@ -74,3 +74,35 @@ def test_query_on_held_out_documents(spark, small_folder, monkeypatch):
     assert taught == set(rows.doc_id) - set(unseen.doc_id)
     assert (unseen.predicted == unseen.toxic).mean() > 0.9
     assert pairwise_auc(unseen.toxic, unseen.score) > 0.8
+
+
+def foreign_abuse(copies: int) -> tuple[list[tuple], list[tuple]]:
+    """Texts with abuse in two invented languages, copies of one long toxic text, and labels."""
+    endings = {0: " grokspit", 1: " жмырдык"}
+    rows = [document(it, prose(it, 20) + endings.get(it % 10, ""), "xx") for it in range(200)]
+    labels = [(it, int(it % 10 in endings)) for it in range(80)]
+    rant = " ".join([*(f"w{it}" for it in range(1500)), ABUSE[0]])
+    ids = range(1000, 1000 + copies)
+    return rows + [document(it, rant) for it in ids], labels + [(it, 1) for it in ids]
+
+
+def test_copies_of_a_long_toxic_text_count_once(corpus, table):
+    def scores_with(copies):
+        rows, labels = foreign_abuse(copies)
+        scores, _ = score_toxicity(corpus(rows), table(labels, "doc_id bigint, toxic int"))
+        return sorted(scores.collect())
+
+    crowded = scores_with(300)
+    assert [row.predicted for row in crowded] == [it % 10 < 2 for it in range(200)] + [1] * 300
+    alone = [row.score for row in scores_with(1)]
+    assert [row.score for row in crowded[:201]] == pytest.approx(alone, abs=1e-4)
+
+
+def test_a_term_is_kept_however_many_are_surer(corpus, table):
+    rows, labels = foreign_abuse(30)
+    rows[200:] = [document(it, f"{text} part{it}") for it, text, *_ in rows[200:]]
+    scores, model = score_toxicity(corpus(rows), table(labels, "doc_id bigint, toxic int"))
+    expected = [(it, it % 10 < 2 or it >= 1000) for it, *_ in rows]
+    assert bag(scores.select("doc_id", "predicted")) == bag(expected)
+    kept = {row.term for row in model.cues.collect()}
+    assert kept >= {"grokspit", "жмырдык", *(f"w{it}" for it in range(1500))}
