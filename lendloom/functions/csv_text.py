@@ -24,6 +24,11 @@ def split_fields(line: str) -> str:
     END"""
 
 
+def quote_parity(line: str) -> str:
+    """1 if a line has an odd number of quotes, else 0."""
+    return f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2"""
+
+
 def present(field: str) -> str:
     """The field, or null if it holds a missing-value token."""
     return f"CASE WHEN {field} NOT IN ({', '.join(map(literal, MISSING_TOKENS))}) THEN {field} END"

@@ -3,10 +3,12 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lendloom.functions import csv_text
 from lendloom.functions.sql import aliased, literal, quote
+from lendloom.sources.csv_records import read_records
 
 _DIALECT = {
     "header": True,
@@ -45,16 +47,19 @@ def read_csv(
     The types of all others are inferred in one extra pass. A record with the wrong number of
     fields or with broken quoting fails the job too, whichever columns are used.
 
-    Quoted text may hold line breaks, so each file is one task. Without ``multiline`` such breaks
-    are refused, and large files are split among tasks.
+    Large files are split among tasks, also if quoted text holds line breaks. Such records are put
+    together by way of the shared folder, or refused without ``multiline``.
     """
-    _check_quotes_close(spark, path, multiline)
-    reader = spark.read.options(**_DIALECT, **_STRICT, multiLine=multiline)
-    header = reader.csv(path).schema
+    by_line = _lines_are_records(spark, path, multiline)
+    header = spark.read.options(**_DIALECT, **_STRICT, multiLine=multiline).csv(path).schema
     first, *others = header.names
     names = others if first in _INDEX_NAMES else header.names
-    # Spark can compare each file's header with the first one only if all fields have names.
-    raw = reader.schema(header).option("enforceSchema", first == _UNNAMED).csv(path)
+    # Each file's header can be compared with the first one only if all fields have names.
+    if by_line:
+        reader = spark.read.options(**_DIALECT, **_STRICT, enforceSchema=first == _UNNAMED)
+        raw = reader.schema(header).csv(path)
+    else:
+        raw = read_records(spark, path, header.names, check_headers=first != _UNNAMED)
     texts = raw.selectExpr(aliased({name.lower(): csv_text.present(quote(name)) for name in names}))
 
     types = dict(types or {})
@@ -70,12 +75,19 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return _typed(texts, {field.name: field.dataType.simpleString() for field in schema})
 
 
-def _check_quotes_close(spark: SparkSession, path: str, multiline: bool) -> None:
-    """Count quotes in a parallel scan, since the parser lets an open one swallow all the rest."""
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    odd_lines = spark.read.text(path).where(f"({quotes}) % 2 = 1").groupBy("_metadata.file_path")
-    if broken := odd_lines.count().where("count % 2 = 1" if multiline else "true").first():
-        raise MalformedCsvError(f"{broken.file_path} has an unclosed quote.")
+def _lines_are_records(spark: SparkSession, path: str, multiline: bool) -> bool:
+    """Whether Spark can parse the files line by line, from a parallel scan for open quotes.
+
+    It would also skip lines of only white space, which are values in a table of one column.
+    """
+    odd, blank = csv_text.quote_parity("value"), literal(r"\A[\x00-\x20]++\z")
+    unusual = spark.read.text(path).where(f"{odd} = 1 OR {multiline} AND value RLIKE {blank}")
+    by_file = unusual.selectExpr("_metadata.file_path", f"{odd} AS odd").groupBy("file_path")
+    verdicts = by_file.agg(F.expr(f"sum(odd) % 2 = 1 OR NOT {multiline}").alias("broken"))
+    worst = verdicts.orderBy(F.desc("broken")).first()
+    if worst and worst.broken:
+        raise MalformedCsvError(f"{worst.file_path} has an unclosed quote.")
+    return worst is None
 
 
 def _typed(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -47,6 +47,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, uri: str, length: int) -> bytes:
+    """Up to ``length`` first bytes of a file that ``DataFrame.inputFiles`` has named."""
+    system, location = _locate(spark, unquote(uri))
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(length))
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears complete or not at all."""
     draft = join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")

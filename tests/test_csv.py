@@ -83,6 +83,45 @@ def test_a_broken_record_fails_whichever_columns_are_used(spark, tmp_path, line,
         read_table(spark, str(tmp_path), "bureau", multiline).select("sk_id_curr").collect()
 
 
+@pytest.mark.parametrize("line_end, gap", [("\n", " "), ("\r\n", "\n"), ("\r", "\r\n")])
+def test_one_file_is_parsed_by_many_tasks(spark, tmp_path, many_partitions, line_end, gap):
+    texts = ["plain", f'a "b"{gap}{gap}1,é', f'{gap}"', f"ID,NOTE{gap}ID,NOTE"]
+    rows = list(enumerate([*texts * 100, f"longer than a split{gap}" * 300, *texts * 100]))
+    with open(tmp_path / "t.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("ID", "NOTE"), (), *rows])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        frame = read_csv(spark, str(tmp_path / "t.csv"), {"id": "int", "note": "string"})
+        read = frame.selectExpr("*", "spark_partition_id() AS task").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [row[:2] for row in read] == rows
+    assert len({row.task for row in read}) > 4
+
+
+def test_files_with_line_breaks_keep_their_checks(spark, tmp_path):
+    def read_with(text):
+        (tmp_path / "b.csv").write_text(text)
+        return read_csv(spark, str(tmp_path), {"x": "string", "y": "string"})
+
+    (tmp_path / "a.csv").write_text('x,y\n1,"a\nb"\n')
+    assert read_with('\nX,Y\n2,a "b" c').collect() == [("1", "a\nb"), ("2", 'a "b" c')]
+    broken = {
+        "y,x\n1,2\n": "header does not conform",
+        'x,y\n1,"a\nb",3\n': "MALFORMED",
+        "x,y\n1\n": "MALFORMED",
+        'x,y\n1,5" disk\n2,3" disk\n': "unescaped quote",
+    }
+    for text, complaint in broken.items():
+        with pytest.raises(PySparkException, match=complaint):
+            read_with(text).count()
+
+
+def test_white_space_is_a_value_in_a_table_of_one_column(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("x\n \na\n")
+    assert read_csv(spark, str(tmp_path), {"x": "string"}).collect() == [(" ",), ("a",)]
+
+
 def test_tables_are_found_typed_and_checked(spark, tmp_path):
     (tmp_path / "Bureau_Balance.csv").write_text("SK_ID_BUREAU,STATUS\n1,0\n")
     (tmp_path / "bureau.csv").write_text("SK_ID_BUREAU\n1\n")
