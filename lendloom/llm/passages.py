@@ -6,18 +6,22 @@ neighbouring windows mostly share theirs; together those form a passage. Only ha
 counted over the whole corpus. Text is cut out and grouped only for the anchors that occur twice,
 and a judge then compares the real text inside each group. No repeat can be missed this way.
 
+Anchors far outnumber documents, so they are shuffled as arrays and not as rows. The corpus is dealt
+into slots of bounded size, a task each, and every slot is told which of its anchors occur twice.
+
 A group that would be too large is dealt into shares. A window that is the first in its share is
 still in doubt, and takes part in another pass with longer anchors; from the third pass on, each
 window is its own anchor. Each pass divides the copies of a window by the size of a share.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain, pairwise, repeat
-from math import isqrt
+from math import ceil, isqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -33,13 +37,21 @@ from lendloom.llm.batches import (
     whole_groups,
 )
 from lendloom.llm.corpus import DOCUMENT
-from lendloom.llm.staging import staged, staged_with
+from lendloom.llm.staging import staged_with
+
+# The text in one slot. Slots are smaller only to keep all cores busy.
+MAX_SLOT_BYTES = 32 << 20
+MIN_SLOT_BYTES = 256 << 10
+# How many anchors a task gathers before it adds them up.
+TALLY_ANCHORS = 1 << 19
 
 _PLACE = (*DOCUMENT, "start")
 _PLACE_DDL = "rank bigint, tie bigint, start bigint"
 _GROUP = ("anchor", "share")
+_TALLY = ("anchor", "owner", "count")
+_SHARED = ("anchor", "shares")
 _LOW_HALF = np.uint64(0xFFFFFFFF)
-# Up to this window size, a passage's start, length and lead fit into one bigint.
+# A judge holds a flag for every window of every passage in its batch.
 _MAX_WINDOW = 1 << 16
 
 # Runs of windows as three arrays: the passage's row, its first window and the one after its last.
@@ -179,62 +191,158 @@ def find_anchors(
 
 def _grouped_passages(pieces: DataFrame, windows: Windows, anchor: int, seed: int) -> DataFrame:
     """The passages whose anchor is not unique, sorted into groups of bounded size."""
-    task = partial(_list_anchors, unit=windows.unit, size=windows.size, anchor=anchor, seed=seed)
-    anchors = map_batches(pieces, task, f"anchor bigint, cut bigint, {_PLACE_DDL}")
-    # They are needed twice. Those of the whole corpus are cheaper to find again than to store.
-    anchors = staged(anchors) if seed else anchors
+    slots = _slot_count(pieces)
+    # Anchors are needed twice, and are cheaper to find again than to store.
+    find = partial(_anchors_in, unit=windows.unit, size=windows.size, anchor=anchor, seed=seed)
 
     # Rivals are what can repeat one another. If those are documents, each stays in one share with
-    # all its passages, and a share must hold several for the passes to come to an end.
+    # all its passages, and they are counted apart. Otherwise a count per slot is enough.
     rival = _PLACE if windows.within_documents else DOCUMENT
-    rivals = F.count("*") if windows.within_documents else F.count_distinct(F.xxhash64(*rival))
-    shares = F.least(F.count("*") / windows.max_group, rivals / max(2, isqrt(windows.max_group)))
-    counted = anchors.groupBy("anchor").agg(rivals.alias("rivals"), F.ceil(shares).alias("shares"))
-    shared = staged(counted.where("rivals > 1").selectExpr("anchor", "int(shares)"))
-
-    cuts = F.collect_set(F.struct("anchor", "cut", "shares"))
-    wanted = staged(anchors.join(shared, "anchor").groupBy(*_PLACE).agg(cuts.alias("cuts")))
+    slot = F.pmod(F.xxhash64(*rival), F.lit(slots))
+    owner = slot if windows.within_documents else F.xxhash64(*rival)
+    tallies = map_batches(
+        pieces.select(owner.alias("owner"), "body"),
+        partial(_tally_anchors, find=find, slots=slots),
+        _packed_ddl(_TALLY),
+    )
+    shared = map_batches(
+        tallies.repartitionById(slots, "slot"),
+        partial(_shared_anchors, windows=windows, slots=slots),
+        _packed_ddl(_SHARED),
+    )
+    slotted = (
+        pieces.withColumn("slot", slot.cast("int"))
+        .unionByName(shared, allowMissingColumns=True)
+        .repartitionById(slots, "slot")
+        .sortWithinPartitions(F.isnull("anchor"))
+    )
     passages = map_batches(
-        pieces.dropDuplicates(list(_PLACE)).join(wanted, list(_PLACE)),
-        partial(_cut_passages, unit=windows.unit, size=windows.size),
+        slotted,
+        partial(_cut_passages, find=find, unit=windows.unit),
         f"anchor bigint, {_PLACE_DDL}, lead int, shares int, body binary",
     )
     share = F.when(F.col("shares") > 1, F.pmod(F.xxhash64(F.lit(seed), *rival), "shares") + 1)
     dealt = passages.withColumn("share", share.otherwise(0)).drop("shares")
-    return dealt.repartition(*_GROUP).sortWithinPartitions(*_GROUP, *_PLACE)
+    return dealt.repartition(slots, *_GROUP).sortWithinPartitions(*_GROUP, *_PLACE)
+
+
+def _slot_count(pieces: DataFrame) -> int:
+    size = pieces.agg(F.sum(F.length("body"))).first()[0] or 1
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(size / MAX_SLOT_BYTES), min(cores, ceil(size / MIN_SLOT_BYTES)))
+
 
+def _anchors_in(batch: pa.RecordBatch, unit, size: int, anchor: int, seed: int) -> np.ndarray:
+    """``find_anchors`` for a batch of pieces, in slices that fit the processor's cache."""
+    found, done = [], 0
+    for part in by_bytes([batch], "body", unit.slice_bytes):
+        columns = np.stack(find_anchors(*unit.symbols(part["body"]), size, anchor, seed))
+        columns[1] += done
+        found.append(columns)
+        done += len(part)
+    return np.hstack(found)
 
-def _list_anchors(batches: Batches, unit, size: int, anchor: int, seed: int) -> Iterator[list]:
-    """No shuffle has more rows, so ``cut`` packs where a passage lies into one number."""
+
+def _tally_anchors(batches: Batches, find: Callable, slots: int) -> Iterator[list]:
+    """Count passages by anchor and owner. All counts of an anchor go to the same task."""
+
+    def listed(batch: pa.RecordBatch) -> np.ndarray:
+        anchors, rows, *_ = find(batch)
+        return np.stack([anchors, batch["owner"].to_numpy()[rows], np.ones_like(rows)])
+
+    for tally in map(_summed, _gathered(map(listed, by_bytes(batches, "body", 1 << 20)))):
+        yield _packed(tally[0] % slots, tally)
+
+
+def _shared_anchors(batches: Batches, windows: Windows, slots: int) -> Iterator[list]:
+    """Send each anchor that has rivals to the slots that hold it, with its number of shares."""
+    tally = np.empty((len(_TALLY), 0), np.int64)
+    for more in _gathered(_unpacked(batch, _TALLY) for batch in batches):
+        tally = _summed(np.hstack([tally, more]))
+    anchors, owners, counts = tally
+    which, _ = pd.factorize(anchors)
+    passages = np.bincount(which, counts)
+    rivals = passages if windows.within_documents else np.bincount(which)
+    # A share must hold several rivals for the passes to come to an end.
+    shares = np.minimum(passages / windows.max_group, rivals / max(2, isqrt(windows.max_group)))
+    shares = np.ceil(shares).astype(np.int64)
+    wanted = rivals[which] > 1
+    yield _packed(owners[wanted] % slots, [anchors[wanted], shares[which[wanted]]])
+
+
+def _cut_passages(batches: Batches, find: Callable, unit) -> Iterator[list]:
+    """A slot's shared anchors arrive first, then its pieces. Repeated rows are cut once."""
+    lists, shared, seen = [], None, set()
     for batch in batches:
-        found, done = [], 0
-        for part in by_bytes([batch], "body", unit.slice_bytes):
-            columns = np.stack(find_anchors(*unit.symbols(part["body"]), size, anchor, seed))
-            columns[1] += done
-            found.append(columns)
-            done += len(part)
-            if len(found) == 32 or done == len(batch):
-                hashes, rows, first, length, lead = np.concatenate(found, axis=1)
-                cuts = (first * size + length - size) * size + lead
-                yield [hashes, cuts, *(batch[name].take(rows) for name in _PLACE)]
-                found = []
-
-
-def _cut_passages(batches: Batches, unit, size: int) -> Iterator[list]:
-    for batch in by_bytes(batches, "body", 1 << 20):
-        rows = pc.list_parent_indices(batch["cuts"])
-        anchor, cuts, shares = batch["cuts"].flatten().flatten()
-        extent, lead = np.divmod(cuts.to_numpy(), size)
-        first, beyond = np.divmod(extent, size)
-        starts, stops = first.tolist(), (first + size + beyond).tolist()
-        ranges = pairwise(offsets_of(batch["cuts"].value_lengths().to_numpy()))
-        passages = [
-            passage
-            for body, (low, high) in zip(batch["body"].to_pylist(), ranges)
-            for passage in unit.cut(body, starts[low:high], stops[low:high])
-        ]
-        rank, tie, start = (batch[name].take(rows) for name in _PLACE)
-        yield [anchor, rank, tie, pc.add(start, first), lead, shares, passages]
+        n_lists = len(batch) - batch["anchor"].null_count
+        if n_lists:
+            lists.append(_unpacked(batch.slice(0, n_lists), _SHARED))
+        if not lists:
+            continue
+        for pieces in by_bytes([_unseen(batch.slice(n_lists), seen)], "body", 1 << 20):
+            if shared is None:
+                anchors, shares = np.hstack(lists)
+                anchors, once = np.unique(anchors, return_index=True)
+                shared, shares = pd.Index(anchors), shares[once]
+            found = find(pieces)
+            at = shared.get_indexer(found[0])
+            anchors, rows, first, length, lead = found[:, at >= 0]
+            starts, stops = first.tolist(), (first + length).tolist()
+            having, counts = np.unique(rows, return_counts=True)
+            bodies = pieces["body"].take(having).to_pylist()
+            passages = [
+                passage
+                for body, (low, high) in zip(bodies, pairwise(offsets_of(counts)))
+                for passage in unit.cut(body, starts[low:high], stops[low:high])
+            ]
+            rank, tie, start = (pieces[name].to_numpy()[rows] for name in _PLACE)
+            yield [anchors, rank, tie, start + first, lead, shares[at[at >= 0]], passages]
+
+
+def _unseen(pieces: pa.RecordBatch, seen: set[tuple]) -> pa.RecordBatch:
+    """The pieces whose place is not yet in ``seen``, to which it is added."""
+    is_new = np.zeros(len(pieces), bool)
+    for row, place in enumerate(zip(*(pieces[name].to_numpy().tolist() for name in _PLACE))):
+        is_new[row] = place not in seen
+        seen.add(place)
+    return pieces if is_new.all() else pieces.filter(is_new)
+
+
+def _gathered(tallies: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join consecutive tallies until they hold ``TALLY_ANCHORS`` entries."""
+    held, size = [], 0
+    for tally in tallies:
+        held.append(tally)
+        size += tally.shape[1]
+        if size >= TALLY_ANCHORS:
+            yield np.hstack(held)
+            held, size = [], 0
+    if size:
+        yield np.hstack(held)
+
+
+def _summed(tally: np.ndarray) -> np.ndarray:
+    """One entry per anchor and owner. Sorting by a mix of the two makes equal pairs neighbours."""
+    anchors, owners, counts = tally.take(np.argsort(tally[0] ^ tally[1]), axis=1)
+    changes = (anchors[1:] != anchors[:-1]) | (owners[1:] != owners[:-1])
+    first = np.flatnonzero(np.append(True, changes))
+    return np.stack([anchors[first], owners[first], np.add.reduceat(counts, first)])
+
+
+def _packed_ddl(names: Iterable[str]) -> str:
+    return ", ".join(["slot int", *(f"{name} array<bigint>" for name in names)])
+
+
+def _packed(slots: np.ndarray, columns: Iterable[np.ndarray]) -> list:
+    """One row per slot, with its entries of each column as an array."""
+    order = np.argsort(slots)
+    used, sizes = np.unique(slots, return_counts=True)
+    offsets = offsets_of(sizes).astype(np.int32)
+    return [used, *(pa.ListArray.from_arrays(offsets, column[order]) for column in columns)]
+
+
+def _unpacked(batch: pa.RecordBatch, names: Iterable[str]) -> np.ndarray:
+    return np.stack([batch[name].flatten().to_numpy() for name in names])
 
 
 def _judge_groups(batches: Batches, windows: Windows, judge: Judge) -> Iterator[list]:

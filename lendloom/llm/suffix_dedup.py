@@ -97,6 +97,25 @@ def without_repeated_bytes(documents: DataFrame, min_bytes: int = 100) -> DataFr
 
 def _repeated_windows(
     sorter: SuffixSorter, passages: pa.RecordBatch, group_starts: np.ndarray, windows: Windows
+) -> np.ndarray:
+    """Equal passages of a group enter its suffix arrays once: all but the first repeat it."""
+    group = np.repeat(np.arange(len(group_starts)), np.diff(group_starts, append=len(passages)))
+    bodies = passages["body"].dictionary_encode().indices.to_numpy()
+    contents = pd.DataFrame({"body": group << 32 | bodies, "lead": passages["lead"].to_numpy()})
+    is_copy = contents.duplicated().to_numpy()
+    n_copied = np.where(is_copy, Bytes.lengths(passages["body"]) - windows.size + 1, 0)
+    repeated = np.arange(windows.per_passage) < n_copied[:, None]
+
+    # A group that is left with one suffix needs no sorting.
+    rows = np.flatnonzero(~is_copy & (np.bincount(group[~is_copy])[group] > 1))
+    if len(rows):
+        starts = np.flatnonzero(np.diff(group[rows], prepend=-1))
+        repeated[rows] = _neighbouring_windows(sorter, passages.take(rows), starts, windows)
+    return repeated
+
+
+def _neighbouring_windows(
+    sorter: SuffixSorter, passages: pa.RecordBatch, group_starts: np.ndarray, windows: Windows
 ) -> np.ndarray:
     text, offsets = flat_bytes(passages["body"])
     lead = passages["lead"].to_numpy().astype(np.int64)

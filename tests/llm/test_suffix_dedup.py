@@ -6,11 +6,13 @@ from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lendloom.llm import queries
-from lendloom.llm.passages import find_anchors
+from lendloom.llm import queries, suffix_dedup
+from lendloom.llm.batches import map_batches
+from lendloom.llm.passages import Bytes, Windows, find_anchors
 from lendloom.llm.suffix_dedup import PIECE_BYTES, deduplicate_bytes, without_repeated_bytes
 from lendloom.llm.suffix_sort import SuffixSorter
 from tests.llm import brute_force
@@ -86,6 +88,39 @@ def test_hot_anchors_are_split_without_losing_a_repeat(corpus):
     assert_matches_brute_force(deduplicate_bytes(corpus(rows), 13, max_group=16), rows, 13)
 
 
+def test_anchors_travel_as_arrays_to_slots_that_follow_the_corpus_size(corpus, monkeypatch):
+    steps = []
+
+    def noting(frame, task, schema):
+        steps.append(map_batches(frame, task, schema))
+        return steps[-1]
+
+    monkeypatch.setattr("lendloom.llm.passages.map_batches", noting)
+    monkeypatch.setattr("lendloom.llm.passages.MAX_SLOT_BYTES", 40_000, raising=False)
+    texts = [random.Random(seed).randbytes(2000).hex() for seed in range(40)]
+    rows = [document(at, text + texts[at - 1][:500]) for at, text in enumerate(texts)]
+    rows += rows[:3]
+    assert_matches_brute_force(deduplicate_bytes(corpus(rows)), rows, 100)
+    tallies, *_, judged = steps
+    assert tallies.count() <= 5 * tallies.rdd.getNumPartitions()
+    assert judged.rdd.getNumPartitions() == 5
+
+
+def test_copies_of_a_passage_are_sorted_once():
+    sizes = []
+
+    class Noting(SuffixSorter):
+        def sort(self, text, starts, *rest):
+            sizes.append(len(starts))
+            return super().sort(text, starts, *rest)
+
+    group = pa.record_batch({"body": [b"xabcy", b"xabcz"] * 50, "lead": [1] * 100})
+    windows = Windows(Bytes, 4, 3, True, 1024)
+    repeated = suffix_dedup._repeated_windows(Noting(), group, np.array([0]), windows)
+    assert repeated.tolist() == [[False, False], [True, False]] + [[True, True]] * 98
+    assert sizes == [2, 2]
+
+
 def test_cutting_keeps_whole_characters_and_all_columns(corpus):
     shared = prose(9, 30)
     texts = [f"ä{shared}é", f"xŤ{shared}èy", f"{shared} ", None, ""]
