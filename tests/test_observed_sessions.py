@@ -17,3 +17,8 @@ def test_a_logistic_model_scores_and_keeps_its_summary(applicants):
     model = baselines.fit_logistic(applicants)
     assert model.transform(applicants).where("round(score) = target").count() > 380
     assert model.classifier.summary.totalIterations > 0
+
+
+def test_a_forest_scores(applicants):
+    model = baselines.fit_forest(applicants, trees=2)
+    assert model.transform(applicants).where("round(score) = target").count() > 380
