@@ -5,6 +5,8 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lendloom.ml import baselines
+from lendloom.ml.boosting import BoostingParams
+from lendloom.plans.baseline import compare_models
 
 
 @pytest.fixture(scope="module")
@@ -22,3 +24,9 @@ def test_a_logistic_model_scores_and_keeps_its_summary(applicants):
 def test_a_forest_scores(applicants):
     model = baselines.fit_forest(applicants, trees=2)
     assert model.transform(applicants).where("round(score) = target").count() > 380
+
+
+def test_the_model_families_are_compared(applicants, store):
+    ranking = compare_models(applicants, store, BoostingParams(1, num_leaves=2), forest_trees=2)
+    good = ranking.where("roc_auc > 0.9").collect()
+    assert sorted(row.model for row in good) == ["boosted", "forest", "logistic"]
