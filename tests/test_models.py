@@ -101,6 +101,15 @@ def test_the_partitions_of_a_fit_follow_from_its_size_and_not_from_the_cores(pla
     assert arranged_for_fitting(planted, 370_000, 10).rdd.getNumPartitions() == 37
 
 
+def test_a_forest_learns_from_all_rows_in_few_tasks(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(
+        "pyspark.ml.classification.RandomForestClassifier.fit", lambda _, rows: given.append(rows)
+    )
+    fit_forest(spark.range(370_000).selectExpr("id AS sk_id_curr", "1 AS x", "id % 2 AS target"))
+    assert (given[0].count(), given[0].rdd.getNumPartitions()) == (370_000, 12)
+
+
 def test_a_narrowed_table_equals_one_packed_from_fewer_columns(planted):
     fewer = planted.drop("ext_source_2", "occupation_type")
     narrowed = TrainingTable.of(planted).narrowed(FeatureLayout.of(fewer))
