@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from lendloom.ml.tree_input import FeatureLayout
 from lendloom.queries import applications, histories, inputs, score_quality
 from lendloom.sources.tables import across_cores
 from tests.support import physical_plan
@@ -62,3 +63,10 @@ def test_windows_over_scores_are_sliced(spark, tiny_folder, query):
     windows = re.findall(r"Window .*(?:_score|threshold)#.*", plan)
     assert windows
     assert all("_slice#" in window for window in windows)
+
+
+def test_features_are_narrowed_without_an_interpreted_loop(spark):
+    packed = spark.range(1).selectExpr("array(id, 1, 2, 3, 4) AS _numbers", "array('x') AS _texts")
+    narrowed = FeatureLayout(list("abcde"), ["t"]).narrow(packed, FeatureLayout(list("debac"), []))
+    assert "lambdafunction" not in physical_plan(narrowed)
+    assert narrowed.collect() == [([3, 4, 1, 0, 2], [])]
