@@ -17,7 +17,7 @@ from lendloom.queries import files
 from lendloom.sources.csv_tables import MalformedCsvError, read_csv, write_csv
 from lendloom.sources.deliveries import infer_file_types, read_delivered_lines
 from lendloom.sources.tables import read_table
-from tests.support import INF, assert_has, assert_same_table, by_key, values
+from tests.support import INF, assert_has, assert_same_table, by_key, physical_plan, values
 
 
 @pytest.fixture
@@ -99,6 +99,22 @@ def test_one_file_is_parsed_by_many_tasks(spark, tmp_path, many_partitions, line
     assert len({row.task for row in read}) > 4
 
 
+@pytest.mark.parametrize("block_bytes, most_blocks", [(7, 9001), (10_000, 20)])
+def test_text_with_line_breaks_is_shuffled_once_in_blocks(
+    spark, tmp_path, monkeypatch, block_bytes, most_blocks
+):
+    monkeypatch.setattr("lendloom.sources.csv_records.BLOCK_BYTES", block_bytes, raising=False)
+    rows = [(key, f'a\n"{key}"\nb') for key in range(3000)]
+    with open(tmp_path / "t.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *rows])
+    frame = read_csv(spark, str(tmp_path / "t.csv"), {"id": "int", "note": "string"})
+    plan = physical_plan(frame)
+    assert frame.collect() == rows
+    assert spark.read.parquet(*frame.inputFiles()).count() <= most_blocks
+    # The second one moves only the blocks' quote counts.
+    assert re.findall(r" Exchange (\w+)", plan) == ["rangepartitioning", "hashpartitioning"]
+
+
 def test_files_with_line_breaks_keep_their_checks(spark, tmp_path):
     def read_with(text):
         (tmp_path / "b.csv").write_text(text)
