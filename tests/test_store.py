@@ -135,3 +135,13 @@ def test_concurrent_steps_inherit_job_properties_and_raise(spark):
     assert runtime.map_concurrently(spark, context.getLocalProperty, ["owner"] * 3) == ["tests"] * 3
     with pytest.raises(ZeroDivisionError):
         runtime.run_concurrently(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_csv_that_one_task_wrote_is_read_by_several(spark, store, monkeypatch):
+    monkeypatch.setattr("lendloom.sources.store.MAX_CSV_FILE_CELLS", 200, raising=False)
+    rows = spark.range(1000, numPartitions=1).selectExpr("id", "concat(id, '\\n') AS note")
+    store.write_table("rows", rows, "csv")
+    read = store.read_table("rows")
+    assert len(read.inputFiles()) == 10
+    assert read.rdd.getNumPartitions() > 1
+    assert sorted(read.collect()) == rows.collect()
